@@ -91,7 +91,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     if isinstance(v, dict):
-        return ("m", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+        return ("l", tuple(_norm(x) for x in v.values()))
     if hasattr(v, "asDict"):
         return ("l", tuple(_norm(x) for x in v))
     return ("s", str(v))
