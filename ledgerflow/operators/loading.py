@@ -24,7 +24,6 @@ repeated ids, and the admitted set is checkpointed between passes.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,19 +31,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.operators.dedupe import earliest_per_key
+from ledgerflow.sources.paths import list_names, make_dirs, path_exists
 
 VALUE_COLUMNS = ["order_ts", "customer_id", "amount", "status"]
 KEY = "order_id"
 LEDGER = "_ledger"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 @dataclass
 class AppendTable:
     """An append-only Parquet table: ``base`` snapshot (may be None) plus ``loads`` folder."""
@@ -58,8 +51,8 @@ class AppendTable:
         parts = []
         if self.base:
             parts.append(spark.read.schema(self.schema).parquet(self.base).select(*cols))
-        if _exists(spark, self.loads) and any(
-            not n.startswith(("_", ".")) for n in _list_names(spark, self.loads)
+        if path_exists(spark, self.loads) and any(
+            not n.startswith(("_", ".")) for n in list_names(spark, self.loads)
         ):
             loaded = spark.read.parquet(self.loads)
             if exclude_load is not None:
@@ -74,7 +67,7 @@ class AppendTable:
 
     def ledger(self, spark: SparkSession) -> DataFrame | None:
         path = f"{self.loads}/{LEDGER}"
-        return spark.read.parquet(path) if _exists(spark, path) else None
+        return spark.read.parquet(path) if path_exists(spark, path) else None
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         rows.write.mode("overwrite").parquet(f"{self.loads}/load_id={load_id}")
@@ -83,21 +76,10 @@ class AppendTable:
         entries.write.mode("overwrite").parquet(f"{self.loads}/{LEDGER}/load_id={load_id}")
 
 
-def _list_names(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().getName() for s in fs.listStatus(hpath)]
-
-
 def create_if_absent(spark: SparkSession, loads: str) -> None:
     """Create the loads folder of a table when it does not exist yet."""
-    if "://" not in loads or loads.startswith("file:"):
-        os.makedirs(loads.removeprefix("file:"), exist_ok=True)
-    else:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(loads)
-        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+    if not path_exists(spark, loads):
+        make_dirs(spark, loads)
 
 
 def set_id(files: DataFrame) -> str:

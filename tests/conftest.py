@@ -1,112 +1,11 @@
-"""Shared fixtures: one local Spark session, test-data folders and a DuckDB comparer.
-
-``TEST_DATA_DIR`` names the folder that holds ``sf0.001``, ``sf0.01`` and
-``sf0.1`` (and ``odd``, a small copy of the tables with nulls, repeated rows and
-repeated keys).
-"""
+"""Session-wide fixtures for the library tests."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-import os
-import tempfile
-
 import pytest
-
-from ledgerflow.session import build_session
-
-TABLES = [
-    "order_feed", "order_store", "shop_customers", "shop_products", "shop_orders", "employees",
-    "student_signups", "school_students", "courses", "enrollments", "passengers",
-]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+from support import make_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="ledgerflow-tests-")
-    session = build_session(
-        "local[8]",
-        shuffle_partitions=8,
-        extra={
-            "spark.ui.enabled": "false",
-            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-            "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-            "spark.driver.memory": "8g",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return data_dir("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return data_dir("odd")
-
-
-def duck_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    import duckdb
-
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v):
-    if v is None:
-        return ("0", "")
-    if isinstance(v, bool):
-        return ("b", v)
-    if isinstance(v, decimal.Decimal):
-        return ("n", round(float(v), 6))
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("n", "nan")
-        return ("n", float(f"{v:.9g}"))
-    if isinstance(v, int):
-        return ("n", float(v))
-    if isinstance(v, dt.datetime):
-        return ("t", v.replace(tzinfo=None).isoformat())
-    if isinstance(v, dt.date):
-        return ("d", v.isoformat())
-    if isinstance(v, (list, tuple)):
-        return ("l", tuple(_norm(x) for x in v))
-    if isinstance(v, dict):
-        return ("l", tuple(_norm(x) for x in v.values()))
-    if hasattr(v, "asDict"):
-        return ("l", tuple(_norm(x) for x in v))
-    return ("s", str(v))
-
-
-def normalise(rows) -> list:
-    return sorted(tuple(_norm(v) for v in r) for r in rows)
-
-
-def assert_same_rows(df, base_dir: str, sql: str) -> None:
-    """The Spark result equals the DuckDB result as a multiset, column by column."""
-    cols, expected = duck_rows(base_dir, sql)
-    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    got = normalise(df.collect())
-    want = normalise(expected)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)
+    return make_session()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_dir, duck_rows
+from support import assert_same_rows, data_dir, duck_rows
 
 from ledgerflow.plans import feed
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from support import assert_same_rows
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import sales
@@ -29,7 +29,7 @@ CASES = [
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, fn, sql, which):
-    from conftest import data_dir
+    from support import data_dir
 
     base = data_dir(which)
     assert_same_rows(fn(spark, base), base, sql)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_dir
+from support import assert_same_rows, data_dir
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.bands import age_band, experience_band, first_token, salary_band

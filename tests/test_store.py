@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
-from conftest import assert_same_rows, data_dir, duck_rows
+from support import assert_same_rows, data_dir, duck_rows
 
 from ledgerflow.operators.loading import AppendTable, load_pending_files
 from ledgerflow.operators.order_lines import parse_order_lines

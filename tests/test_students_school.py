@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_dir
+from support import assert_same_rows, data_dir
 
 from ledgerflow.plans import passengers, school, students
 from ledgerflow.sources import catalog
