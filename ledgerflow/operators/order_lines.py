@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import MAX_STATUS_LENGTH, lenient_timestamp, parse_amount
-from ledgerflow.operators.dedupe import earliest_per_key
 
 # Rules of the order table, in the order a line is checked against them.
 RULE_ORDER = ("order_ts", "customer_id", "amount", "status")
@@ -62,8 +61,17 @@ def counted_orders(parsed: DataFrame) -> DataFrame:
     An order counts once, with the values of its line in the smallest batch
     file where both the time and the amount read; orders without such a line
     are left out. The customer may be NULL.
+
+    Readability leads the ordering inside the aggregate (unreadable lines sort
+    last) and is filtered on the result, so the parse runs once per line
+    instead of once in a pushed-down filter and again in the projection.
     """
-    readable = parsed.where(F.col("order_ts").isNotNull() & F.col("amount").isNotNull())
-    return earliest_per_key(
-        readable, "order_id", "batch_file", ["order_ts", "amount", "customer_id", "status"]
+    unreadable = (F.col("order_ts").isNull() | F.col("amount").isNull()).alias("_unreadable")
+    pick = F.min(
+        F.struct(unreadable, "batch_file", "order_ts", "amount", "customer_id", "status")
+    ).alias("_pick")
+    first = parsed.groupBy("order_id").agg(pick).where(~F.col("_pick._unreadable"))
+    return first.select(
+        "order_id",
+        *[F.col(f"_pick.{c}").alias(c) for c in ("batch_file", "order_ts", "amount", "customer_id", "status")],
     )

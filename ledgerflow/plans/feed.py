@@ -23,14 +23,14 @@ from ledgerflow.operators.aggregates import top_k
 from ledgerflow.operators.order_lines import counted_orders, invalid_lines, parse_order_lines, valid_lines
 from ledgerflow.session import run_dir
 from ledgerflow.sources.csv import read_csv_typed, write_csv
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, spread
 
 LATE_AFTER_SECONDS = 3600
 MICROS = 1_000_000
 
 
 def feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "order_feed")
+    return spread(read_table(spark, base_dir, "order_feed"), "order_id")
 
 
 def parsed_feed(spark: SparkSession, base_dir: str) -> DataFrame:
