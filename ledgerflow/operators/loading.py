@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -90,26 +91,28 @@ def set_id(files: DataFrame) -> str:
     return f"{row['n']}-{abs(int(row['h'] or 0)) % (1 << 62):x}"
 
 
-def admit_files(lines: DataFrame, target_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def admit_files(lines: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Decide which files load, in file-name order, against a target holding ``target_ids``.
 
     ``lines``: parsed lines with order_id, the value columns, batch_file and
-    reason (NULL when valid). Returns ``(files, per_file_id)`` where ``files``
-    has batch_file, rows_read, admitted, and ``per_file_id`` has one row per
-    (batch_file, order_id) for ids not in the target, with its line count.
+    reason (NULL when valid). Returns one row per file: batch_file, rows_read
+    and admitted.
     """
     files = lines.groupBy("batch_file").agg(
         F.count(F.lit(1)).alias("rows_read"), F.count("reason").alias("bad_lines")
     )
     new_lines = lines.join(target_ids, KEY, "left_anti")
-    per_file_id = (
-        new_lines.groupBy("batch_file", KEY).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    # Reused by every pass; recomputable from the immutable input, so persisted, not copied.
+    per_file_id = new_lines.groupBy("batch_file", KEY).agg(F.count(F.lit(1)).alias("n")).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
     clean = files.where(F.col("bad_lines") == 0).select("batch_file")
     repeats = per_file_id.where(F.col("n") >= 2).select("batch_file", KEY)
     repeat_ids = repeats.select(KEY).distinct()
     # Only ids repeated somewhere can block a file; their occurrences are the only data iterated.
-    occurrences = per_file_id.join(repeat_ids, KEY, "left_semi").select("batch_file", KEY).checkpoint(eager=True)
+    occurrences = per_file_id.join(repeat_ids, KEY, "left_semi").select("batch_file", KEY).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     admitted = clean.join(repeats.select("batch_file").distinct(), "batch_file", "left_anti").checkpoint(eager=True)
     size = admitted.count()
     while True:
@@ -128,10 +131,11 @@ def admit_files(lines: DataFrame, target_ids: DataFrame) -> tuple[DataFrame, Dat
         if nxt_size == size:
             break
         size = nxt_size
-    decided = files.join(admitted.withColumn("admitted", F.lit(True)), "batch_file", "left").select(
+    occurrences.unpersist()
+    per_file_id.unpersist()
+    return files.join(admitted.withColumn("admitted", F.lit(True)), "batch_file", "left").select(
         "batch_file", "rows_read", F.coalesce("admitted", F.lit(False)).alias("admitted")
     )
-    return decided, per_file_id
 
 
 def insert_only_file_load(lines: DataFrame, target_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -141,7 +145,7 @@ def insert_only_file_load(lines: DataFrame, target_ids: DataFrame) -> tuple[Data
     rows_inserted, outcome ('loaded' / 'rejected'); inserts has the order
     table's columns.
     """
-    decided, _ = admit_files(lines, target_ids)
+    decided = admit_files(lines, target_ids)
     admitted = decided.where("admitted").select("batch_file")
     candidates = (
         lines.where(F.col("reason").isNull())
@@ -166,7 +170,6 @@ def load_pending_files(spark: SparkSession, table: AppendTable, lines: DataFrame
     create_if_absent(spark, table.loads)
     ledger = table.ledger(spark)
     pending = lines if ledger is None else lines.join(ledger.select("batch_file"), "batch_file", "left_anti")
-    pending = pending.checkpoint(eager=True)
     load_id = set_id(pending.select("batch_file").distinct())
     current = table.read(spark, exclude_load=load_id)
     report, inserts = insert_only_file_load(pending, current.select(KEY))

@@ -217,6 +217,15 @@ def sales_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Returns every line as ``(report, line_no, line)``.
     """
+    lines = report_lines(spark, base_dir)
+    out = run_dir(spark, "sales_reports")
+    for report in ("summary", "detail"):
+        write_report(lines.where(F.col("report") == report), f"{out}/{report}")
+    return lines
+
+
+def report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of the summary and detail reports, computed once (checkpointed)."""
     summary = sales_summary(spark, base_dir)
     head = labelled_lines(
         summary,
@@ -254,12 +263,12 @@ def sales_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     # Number the detail lines by (section, key) with a distributed sort: a
     # range-partitioned sort plus per-partition offsets, no single-task window.
     detail = number_lines(detail, ["section", "k"])
-    out = run_dir(spark, "sales_reports")
-    write_report(head, f"{out}/summary")
-    write_report(detail, f"{out}/detail")
-    return head.select(F.lit("summary").alias("report"), "line_no", "line").unionByName(
-        detail.select(F.lit("detail").alias("report"), "line_no", "line")
+    lines = (
+        head.select(F.lit("summary").alias("report"), "line_no", "line")
+        .unionByName(detail.select(F.lit("detail").alias("report"), "line_no", "line"))
+        .checkpoint(eager=True)
     )
+    return lines
 
 
 def number_lines(df: DataFrame, order: list[str]) -> DataFrame:
@@ -374,7 +383,7 @@ def run_sales_etl(spark: SparkSession, base_dir: str, out_dir: str, strict: bool
     loaded = customer_orders(valid, customers, sales_products(spark, base_dir))
     write_csv(loaded, f"{out_dir}/enriched")
     loaded.write.mode("overwrite").parquet(f"{out_dir}/customer_orders")
-    lines = sales_report_lines(spark, base_dir)
+    lines = report_lines(spark, base_dir)
     for report in ("summary", "detail"):
         write_report(lines.where(F.col("report") == report), f"{out_dir}/reports/{report}")
     return spark.read.parquet(f"{out_dir}/customer_orders")

@@ -30,7 +30,6 @@ from ledgerflow.operators.loading import (
     VALUE_COLUMNS,
     AppendTable,
     create_if_absent,
-    earliest_valid_values,
     load_pending_files,
     row_level_inserts,
     set_id,
@@ -192,8 +191,12 @@ def order_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def store_feed_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored orders whose values differ from their first valid landed line."""
     parsed = feed_plans.parsed_feed(spark, base_dir)
-    first = earliest_valid_values(parsed.where(F.col("reason").isNull())).select(
-        "order_id", *[F.col(c).alias(f"f_{c}") for c in VALUE_COLUMNS]
+    # Valid lines sort first inside the aggregate; lines of one order in one file are copies.
+    invalid = F.col("reason").isNotNull().alias("_invalid")
+    pick = F.min(F.struct(invalid, "batch_file", *VALUE_COLUMNS)).alias("p")
+    first = (
+        parsed.groupBy("order_id").agg(pick).where(~F.col("p._invalid"))
+        .select("order_id", *[F.col(f"p.{c}").alias(f"f_{c}") for c in VALUE_COLUMNS])
     )
     joined = order_store(spark, base_dir).join(first, "order_id")
     differs = F.filter(
