@@ -98,9 +98,10 @@ def admit_files(lines: DataFrame, target_ids: DataFrame) -> DataFrame:
     reason (NULL when valid). Returns one row per file: batch_file, rows_read
     and admitted.
     """
+    # One row per file, read by every pass.
     files = lines.groupBy("batch_file").agg(
         F.count(F.lit(1)).alias("rows_read"), F.count("reason").alias("bad_lines")
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     new_lines = lines.join(target_ids, KEY, "left_anti")
     # Reused by every pass; recomputable from the immutable input, so persisted, not copied.
     per_file_id = new_lines.groupBy("batch_file", KEY).agg(F.count(F.lit(1)).alias("n")).persist(
@@ -170,12 +171,15 @@ def load_pending_files(spark: SparkSession, table: AppendTable, lines: DataFrame
     create_if_absent(spark, table.loads)
     ledger = table.ledger(spark)
     pending = lines if ledger is None else lines.join(ledger.select("batch_file"), "batch_file", "left_anti")
+    # Only the files of this load: parsed once, read by the decision passes and the insert.
+    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
     load_id = set_id(pending.select("batch_file").distinct())
     current = table.read(spark, exclude_load=load_id)
     report, inserts = insert_only_file_load(pending, current.select(KEY))
     report = report.checkpoint(eager=True)
     table.append(inserts.select(KEY, *VALUE_COLUMNS), load_id)
     table.record(report, load_id)
+    pending.unpersist()
     return report
 
 
