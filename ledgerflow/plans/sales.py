@@ -98,78 +98,45 @@ def _by_name(per_id: DataFrame, names: DataFrame, id_col: str, name_col: str) ->
     )
 
 
-def customer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def customer_totals_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer name: revenue, number of non-null amounts and orders."""
-    per_id = _per_customer(sales_orders(spark, base_dir))
-    return _by_name(per_id, sales_customers(spark, base_dir), "customer_id", "name")
+    return _by_name(_per_customer(orders), customers, "customer_id", "name")
 
 
-def product_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders = sales_orders(spark, base_dir)
+def product_totals_of(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product name: revenue, number of non-null amounts and orders."""
     per_id = orders.groupBy("product_id").agg(
         F.sum("amount").alias("revenue"),
         F.count("amount").alias("amounts"),
         F.count(F.lit(1)).alias("orders"),
     )
-    products = bounded_broadcast(sales_products(spark, base_dir), PRODUCT_BROADCAST_ROWS)
-    return _by_name(per_id, products, "product_id", "product_name")
-
-
-def revenue_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Revenue and order count per customer name (namesakes merge)."""
-    return customer_totals(spark, base_dir).select("name", "revenue", "orders")
+    return _by_name(per_id, bounded_broadcast(products, PRODUCT_BROADCAST_ROWS), "product_id", "product_name")
 
 
-def revenue_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Revenue and order count per product name (products sharing a name merge)."""
-    return product_totals(spark, base_dir).select("product_name", "revenue", "orders")
-
-
-def customer_mean_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean of the non-null amounts per customer name."""
-    totals = customer_totals(spark, base_dir)
+def customer_means_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    totals = customer_totals_of(orders, customers)
     mean = F.when(F.col("amounts") > 0, F.col("revenue").cast("double") / F.col("amounts"))
     return totals.select("name", mean.alias("mean_amount"))
 
 
-def monthly_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Number of orders per calendar month ``yyyy-MM``."""
-    orders = sales_orders(spark, base_dir).where(F.col("order_date").isNotNull())
-    return orders.groupBy(month_text("order_date").alias("order_month")).agg(
-        F.count(F.lit(1)).alias("orders")
-    )
-
-
-def category_month_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Orders and revenue per product category and month."""
-    orders = sales_orders(spark, base_dir).where(F.col("order_date").isNotNull())
-    monthly = orders.groupBy("product_id", month_text("order_date").alias("order_month")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue")
-    )
-    products = bounded_broadcast(
-        sales_products(spark, base_dir).select("product_id", "category"), PRODUCT_BROADCAST_ROWS
-    )
-    joined = monthly.join(products, "product_id", "left")
-    return joined.groupBy("category", "order_month").agg(
-        F.sum("orders").cast("bigint").alias("orders"), money_sum("revenue").alias("revenue")
-    )
+def monthly_of(orders: DataFrame) -> DataFrame:
+    dated = orders.where(F.col("order_date").isNotNull())
+    return dated.groupBy(month_text("order_date").alias("order_month")).agg(F.count(F.lit(1)).alias("orders"))
 
 
-def top_orders(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+def top_orders_of(orders: DataFrame, customers: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` largest orders by amount (ties: smaller order id), with names.
 
     The top rows are chosen from the orders alone (a distributed top-k) and
     only those few rows are joined to customers and products.
     """
-    orders = sales_orders(spark, base_dir).where(F.col("amount").isNotNull())
-    top = orders.orderBy(F.desc("amount"), F.asc("order_id")).limit(n)
+    with_amount = orders.where(F.col("amount").isNotNull())
+    top = with_amount.orderBy(F.desc("amount"), F.asc("order_id")).limit(n)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("amount"), F.asc("order_id"))).cast("int")
     )
-    customers = sales_customers(spark, base_dir).select("customer_id", "name")
-    products = sales_products(spark, base_dir).select("product_id", "product_name")
-    joined = F.broadcast(ranked).join(customers, "customer_id", "left").join(
-        products, "product_id", "left"
+    joined = F.broadcast(ranked).join(customers.select("customer_id", "name"), "customer_id", "left").join(
+        products.select("product_id", "product_name"), "product_id", "left"
     )
     return joined.select("rank", "order_id", "order_date", "name", "product_name", "amount")
 
@@ -182,9 +149,14 @@ def _top_by(totals: DataFrame, name_col: str, prefix: str) -> DataFrame:
     )
 
 
-def sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+SUMMARY_COLUMNS = [
+    "total_orders", "total_revenue", "avg_order_value", "unique_customers", "unique_products", "total_products",
+    "top_customer", "top_customer_spending", "top_product", "top_product_spending",
+]
+
+
+def summary_of(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One-row sales summary with the best customer and best-selling product."""
-    orders = sales_orders(spark, base_dir)
     totals = orders.agg(
         F.count(F.lit(1)).alias("total_orders"),
         money_sum("amount").alias("total_revenue"),
@@ -193,42 +165,17 @@ def sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("product_id").alias("unique_products"),
         F.count("product_id").alias("total_products"),
     )
-    top_c = _top_by(customer_totals(spark, base_dir), "name", "top_customer")
-    top_p = _top_by(product_totals(spark, base_dir), "product_name", "top_product")
+    top_c = _top_by(customer_totals_of(orders, customers), "name", "top_customer")
+    top_p = _top_by(product_totals_of(orders, products), "product_name", "top_product")
     # Three one-row tables side by side: stack them and take each column's only value.
     stacked = totals.unionByName(top_c, allowMissingColumns=True).unionByName(top_p, allowMissingColumns=True)
-    cols = [
-        "total_orders",
-        "total_revenue",
-        "avg_order_value",
-        "unique_customers",
-        "unique_products",
-        "total_products",
-        "top_customer",
-        "top_customer_spending",
-        "top_product",
-        "top_product_spending",
-    ]
-    return stacked.agg(*[F.max(c).alias(c) for c in cols])
+    return stacked.agg(*[F.max(c).alias(c) for c in SUMMARY_COLUMNS])
 
 
-def sales_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The sales summary and detail sections, written as two text reports.
-
-    Returns every line as ``(report, line_no, line)``.
-    """
-    lines = report_lines(spark, base_dir)
-    out = run_dir(spark, "sales_reports")
-    for report in ("summary", "detail"):
-        write_report(lines.where(F.col("report") == report), f"{out}/{report}")
-    return lines
-
-
-def report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines of the summary and detail reports, computed once (checkpointed)."""
-    summary = sales_summary(spark, base_dir)
+def report_lines_of(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines ``(report, line_no, line)`` of the summary and detail reports, computed once (checkpointed)."""
     head = labelled_lines(
-        summary,
+        summary_of(orders, customers, products),
         [
             ("Total orders", F.col("total_orders")),
             ("Total revenue", two_decimals(F.col("total_revenue"))),
@@ -242,15 +189,15 @@ def report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
             ("Top product revenue", two_decimals(F.col("top_product_spending"))),
         ],
     )
-    top = top_orders(spark, base_dir).select(
+    top = top_orders_of(orders, customers, products).select(
         F.col("rank").cast("bigint").alias("k"),
         F.format_string("Top order %d: id %d, %s, %s", "rank", "order_id", F.coalesce("name", F.lit("n/a")),
                         two_decimals(F.col("amount"))).alias("line"),
     )
-    months = monthly_orders(spark, base_dir).select(
+    months = monthly_of(orders).select(
         F.col("order_month").alias("k"), F.format_string("Orders in %s: %d", "order_month", "orders").alias("line")
     )
-    means = customer_mean_order(spark, base_dir).select(
+    means = customer_means_of(orders, customers).select(
         F.col("name").alias("k"),
         F.concat(F.lit("Mean order of "), F.col("name"), F.lit(": "),
                  F.coalesce(two_decimals(F.col("mean_amount")), F.lit("n/a"))).alias("line"),
@@ -263,11 +210,82 @@ def report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     # Number the detail lines by (section, key) with a distributed sort: a
     # range-partitioned sort plus per-partition offsets, no single-task window.
     detail = number_lines(detail, ["section", "k"])
-    lines = (
+    return (
         head.select(F.lit("summary").alias("report"), "line_no", "line")
         .unionByName(detail.select(F.lit("detail").alias("report"), "line_no", "line"))
         .checkpoint(eager=True)
     )
+
+
+def write_sales_reports(lines: DataFrame, out_dir: str) -> None:
+    for report in ("summary", "detail"):
+        write_report(lines.where(F.col("report") == report), f"{out_dir}/{report}")
+
+
+def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return sales_orders(spark, base_dir), sales_customers(spark, base_dir), sales_products(spark, base_dir)
+
+
+def customer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customer_totals_of(sales_orders(spark, base_dir), sales_customers(spark, base_dir))
+
+
+def product_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return product_totals_of(sales_orders(spark, base_dir), sales_products(spark, base_dir))
+
+
+def revenue_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue and order count per customer name (namesakes merge)."""
+    return customer_totals(spark, base_dir).select("name", "revenue", "orders")
+
+
+def revenue_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue and order count per product name (products sharing a name merge)."""
+    return product_totals(spark, base_dir).select("product_name", "revenue", "orders")
+
+
+def customer_mean_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean of the non-null amounts per customer name."""
+    return customer_means_of(sales_orders(spark, base_dir), sales_customers(spark, base_dir))
+
+
+def monthly_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of orders per calendar month ``yyyy-MM``."""
+    return monthly_of(sales_orders(spark, base_dir))
+
+
+def category_month_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and revenue per product category and month."""
+    orders = sales_orders(spark, base_dir).where(F.col("order_date").isNotNull())
+    monthly = orders.groupBy("product_id", month_text("order_date").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue")
+    )
+    products = bounded_broadcast(
+        sales_products(spark, base_dir).select("product_id", "category"), PRODUCT_BROADCAST_ROWS
+    )
+    joined = monthly.join(products, "product_id", "left")
+    return joined.groupBy("category", "order_month").agg(
+        F.sum("orders").cast("bigint").alias("orders"), money_sum("revenue").alias("revenue")
+    )
+
+
+def top_orders(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` largest orders by amount (ties: smaller order id), with names."""
+    return top_orders_of(*_inputs(spark, base_dir), n=n)
+
+
+def sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row sales summary with the best customer and best-selling product."""
+    return summary_of(*_inputs(spark, base_dir))
+
+
+def sales_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sales summary and detail sections, written as two text reports.
+
+    Returns every line as ``(report, line_no, line)``.
+    """
+    lines = report_lines_of(*_inputs(spark, base_dir))
+    write_sales_reports(lines, run_dir(spark, "sales_reports"))
     return lines
 
 
@@ -364,9 +382,10 @@ def customer_orders(orders: DataFrame, customers: DataFrame, products: DataFrame
 def run_sales_etl(spark: SparkSession, base_dir: str, out_dir: str, strict: bool = True) -> DataFrame:
     """Validate, quarantine, extract, enrich, load and report.
 
-    Writes under ``out_dir``: staged copies (``extract/``), invalid orders
-    (``quarantine/``), the enriched CSV (``enriched/``), the typed
-    ``customer_orders`` table (``customer_orders/``) and two text reports
+    Writes under ``out_dir``: staged copies and their row counts
+    (``extract/``), invalid orders (``quarantine/``), the enriched CSV
+    (``enriched/``), the typed ``customer_orders`` table
+    (``customer_orders/``) and two text reports over the valid orders
     (``reports/``). Returns the loaded table.
     """
     from ledgerflow.operators.quality import ensure_passed
@@ -375,18 +394,25 @@ def run_sales_etl(spark: SparkSession, base_dir: str, out_dir: str, strict: bool
     raw_orders = read_table(spark, base_dir, "shop_orders")
     if strict:
         ensure_passed(run_checks(raw_customers, []).unionByName(run_checks(raw_orders, [])))
-    customers = extract(raw_customers, f"{out_dir}/extract/customers").dropDuplicates(["customer_id"])
-    orders = extract(raw_orders, f"{out_dir}/extract/orders").dropDuplicates(["order_id"])
+    staged_customers = extract(raw_customers, f"{out_dir}/extract/customers")
+    staged_orders = extract(raw_orders, f"{out_dir}/extract/orders")
+    counts = staged_customers.agg(F.lit("customers").alias("dataset"), F.count(F.lit(1)).alias("rows")).unionByName(
+        staged_orders.agg(F.lit("orders").alias("dataset"), F.count(F.lit(1)).alias("rows"))
+    )
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/extract/counts")
+    customers = raw_customers.dropDuplicates(["customer_id"])
+    orders = raw_orders.dropDuplicates(["order_id"])
+    products = sales_products(spark, base_dir)
     rules = order_rules()
     offending_rows(orders, rules).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     valid = passing_rows(orders, rules)
-    loaded = customer_orders(valid, customers, sales_products(spark, base_dir))
+    loaded = customer_orders(valid, customers, products)
     write_csv(loaded, f"{out_dir}/enriched")
     loaded.write.mode("overwrite").parquet(f"{out_dir}/customer_orders")
-    lines = report_lines(spark, base_dir)
-    for report in ("summary", "detail"):
-        write_report(lines.where(F.col("report") == report), f"{out_dir}/reports/{report}")
-    return spark.read.parquet(f"{out_dir}/customer_orders")
+    stored = spark.read.parquet(f"{out_dir}/customer_orders")
+    reported = stored.select(*ORDER_COLUMNS)
+    write_sales_reports(report_lines_of(reported, customers, products), f"{out_dir}/reports")
+    return stored
 
 
 def sales_etl(spark: SparkSession, base_dir: str) -> DataFrame:
