@@ -250,6 +250,29 @@ def feed_revenue_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def feed_unknown_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed orders whose customer is missing from the customer master, per customer id.
+
+    Each order counts once (as in the other order-level reports). Orders are
+    summed per customer id before the anti-join with the master's keys.
+    """
+    per = _per_customer(spark, base_dir).select("customer_id", "orders", "revenue")
+    master = read_table(spark, base_dir, "shop_customers").select("customer_id")
+    return per.join(master, "customer_id", "left_anti")
+
+
+def status_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How raw status spellings map onto clean statuses (trimmed, upper case).
+
+    One row per clean status: the number of distinct raw spellings and of lines.
+    """
+    lines = feed(spark, base_dir).where(F.col("status").isNotNull())
+    per_raw = lines.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    return per_raw.groupBy(F.upper(F.trim("status")).alias("clean_status")).agg(
+        F.count(F.lit(1)).alias("variants"), F.sum("n").cast("bigint").alias("lines")
+    )
+
+
 # --- approximate reports ------------------------------------------------------------------------
 
 
@@ -408,3 +431,15 @@ k AS (SELECT DISTINCT * FROM shop_customers)
 SELECT k.name, sum(c.amt)::DECIMAL(22,2) AS revenue, count(*)::BIGINT AS orders
 FROM c JOIN k USING (customer_id) WHERE k.name IS NOT NULL GROUP BY k.name
 """
+
+FEED_UNKNOWN_CUSTOMERS_SQL = PARSED_FEED_SQL + """
+SELECT customer_id, count(*)::BIGINT AS orders, sum(amt)::DECIMAL(22,2) AS revenue
+FROM c WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)
+GROUP BY customer_id
+"""
+
+STATUS_VARIANTS_SQL = """
+SELECT upper(trim(status)) AS clean_status, count(DISTINCT status)::BIGINT AS variants, count(*)::BIGINT AS lines
+FROM order_feed WHERE status IS NOT NULL GROUP BY 1
+"""

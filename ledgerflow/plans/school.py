@@ -54,6 +54,19 @@ def enrollment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def course_grade_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrollment rows per course and grade letter (trimmed, upper case; missing grades form their own row).
+
+    Enrollments whose course is not in the course table are left out.
+    """
+    enrollments = read_table(spark, base_dir, "enrollments").where(F.col("course_id").isNotNull())
+    per = enrollments.groupBy("course_id", F.upper(F.trim("grade")).alias("grade")).agg(
+        F.count(F.lit(1)).alias("enrollments")
+    )
+    courses = bounded_broadcast(read_table(spark, base_dir, "courses").select("course_id"), COURSE_BROADCAST_ROWS)
+    return per.join(courses, "course_id", "left_semi").select("course_id", "grade", "enrollments")
+
+
 # --- reference SQL (DuckDB, over the input tables as views) -------------------------------------
 
 ORPHAN_KEYS_SQL = """
@@ -79,3 +92,8 @@ SELECT c.course_id, c.course_name, count(e.course_id)::BIGINT AS enrollments,
        count(DISTINCT e.student_id)::BIGINT AS students, count(e.grade)::BIGINT AS graded
 FROM courses c LEFT JOIN enrollments e USING (course_id) GROUP BY c.course_id, c.course_name
 """
+
+COURSE_GRADE_COUNTS_SQL = """
+SELECT e.course_id, upper(trim(e.grade)) AS grade, count(*)::BIGINT AS enrollments
+FROM enrollments e WHERE e.course_id IN (SELECT course_id FROM courses) GROUP BY 1, 2
+"""

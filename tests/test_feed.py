@@ -24,6 +24,8 @@ CASES = [
     (feed.customer_order_history, feed.CUSTOMER_ORDER_HISTORY_SQL),
     (feed.top_feed_customers, feed.TOP_FEED_CUSTOMERS_SQL),
     (feed.feed_revenue_by_name, feed.FEED_REVENUE_BY_NAME_SQL),
+    (feed.feed_unknown_customers, feed.FEED_UNKNOWN_CUSTOMERS_SQL),
+    (feed.status_variants, feed.STATUS_VARIANTS_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (students.student_report, students.STUDENT_REPORT_SQL),
     (school.orphan_keys, school.ORPHAN_KEYS_SQL),
     (school.enrollment_summary, school.ENROLLMENT_SUMMARY_SQL),
+    (school.course_grade_counts, school.COURSE_GRADE_COUNTS_SQL),
 ]
 
 
