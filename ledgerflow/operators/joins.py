@@ -44,3 +44,36 @@ def anti_join(left: DataFrame, right: DataFrame, key: str | list[str]) -> DataFr
 def semi_join(left: DataFrame, right: DataFrame, key: str | list[str]) -> DataFrame:
     keys = [key] if isinstance(key, str) else list(key)
     return left.join(right.select(*keys), keys, "left_semi")
+
+
+def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
+    """Keys holding at least ``share`` of the rows of ``df`` (non-null keys only).
+
+    At most ``1 / share`` keys can qualify, so the result is small by
+    construction. Counting combines map-side, so a hot key costs one partial
+    count per task.
+    """
+    keyed = df.where(F.col(key).isNotNull())
+    per_key = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = keyed.agg(F.count(F.lit(1)).alias("_total"))
+    return per_key.join(F.broadcast(total), F.col("_n") >= F.col("_total") * F.lit(share)).select(key)
+
+
+def skew_split_left_join(
+    left: DataFrame, right: DataFrame, key: str, columns: list[str], share: float = 0.01
+) -> DataFrame:
+    """Left join of a dimension that has one row per key, safe for keys that hold a large
+    share of ``left``.
+
+    Rows of hot keys (see :func:`hot_keys`) are joined by broadcasting the
+    matching right rows (at most ``1 / share`` of them); the remaining rows take
+    an ordinary shuffle join, where no partition is dominated by one key. The
+    column order of ``left`` is kept, followed by ``columns``.
+    """
+    hot = F.broadcast(hot_keys(left, key, share).persist())
+    side = right.select(key, *columns)
+    hot_side = F.broadcast(side.join(hot, key, "left_semi"))
+    hot_rows = left.join(hot, key, "left_semi").join(hot_side, key, "left")
+    cold_rows = left.join(hot, key, "left_anti").join(side, key, "left")
+    out = [*left.columns, *columns]
+    return hot_rows.select(*out).unionByName(cold_rows.select(*out))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import month_number, month_text
 from ledgerflow.operators.dedupe import distinct_by_key
-from ledgerflow.operators.joins import bounded_broadcast
+from ledgerflow.operators.joins import bounded_broadcast, skew_split_left_join
 from ledgerflow.operators.quality import Rule, at_least, not_null, offending_rows, passing_rows, run_checks
 from ledgerflow.session import run_dir
 from ledgerflow.sources.csv import read_csv_typed, write_csv
@@ -47,13 +47,22 @@ def money_sum(c: str = "amount") -> F.Column:
     return F.coalesce(F.sum(c), F.lit(0).cast("decimal(22,2)")).cast("decimal(22,2)")
 
 
+HOT_CUSTOMER_SHARE = 0.01
+
+
 def enrich(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Each order with its customer's and product's fields; unmatched ids give NULLs."""
-    cust = customers.select("customer_id", "name", "email", "join_date")
+    """Each order with its customer's and product's fields; unmatched ids give NULLs.
+
+    Customers holding at least 1% of the orders are joined by broadcast of
+    their (few) rows, the rest by a shuffle join (see ``skew_split_left_join``).
+    """
     prod = bounded_broadcast(
         products.select("product_id", "product_name", "category", "base_price"), PRODUCT_BROADCAST_ROWS
     )
-    joined = orders.join(cust, "customer_id", "left").join(prod, "product_id", "left")
+    with_customer = skew_split_left_join(
+        orders, customers, "customer_id", ["name", "email", "join_date"], HOT_CUSTOMER_SHARE
+    )
+    joined = with_customer.join(prod, "product_id", "left")
     return joined.select(
         *ORDER_COLUMNS,
         "name",

@@ -98,3 +98,16 @@ def test_csv_keeps_awkward_text(spark, tmp_path):
         back = sorted(read_csv_typed(spark, path, df.schema, sep=sep).collect())
         assert back == sorted(df.collect())
     assert F is not None
+
+
+def test_skew_split_join_matches_plain_join(spark):
+    from ledgerflow.operators.joins import hot_keys, skew_split_left_join
+
+    # Key 1 holds half the rows; key 9 has no dimension row; NULL keys stay unmatched.
+    left = spark.createDataFrame([(i, 1 if i % 2 == 0 else (i % 7 if i % 5 else 9)) for i in range(400)]
+                                 + [(1000, None)], "order_id bigint, customer_id bigint")
+    right = spark.createDataFrame([(k, f"c{k}") for k in range(0, 7)], "customer_id bigint, name string")
+    assert sorted(r.customer_id for r in hot_keys(left, "customer_id", 0.3).collect()) == [1]
+    got = sorted(skew_split_left_join(left, right, "customer_id", ["name"], 0.3).collect())
+    want = sorted(left.join(right, "customer_id", "left").select("order_id", "customer_id", "name").collect())
+    assert got == want
