@@ -166,23 +166,34 @@ def insert_only_file_load(lines: DataFrame, target_ids: DataFrame) -> tuple[Data
     return report, inserts.select(KEY, *VALUE_COLUMNS, "batch_file")
 
 
-def load_pending_files(spark: SparkSession, table: AppendTable, lines: DataFrame) -> DataFrame:
-    """Load the files of ``lines`` that the table's ledger has not seen; returns the ledger entries of this load."""
+def pending_lines(spark: SparkSession, table: AppendTable, lines: DataFrame) -> DataFrame:
+    """Lines of the files the table's ledger has not seen yet."""
     create_if_absent(spark, table.loads)
     ledger = table.ledger(spark)
-    pending = lines if ledger is None else lines.join(ledger.select("batch_file"), "batch_file", "left_anti")
-    # Only the files of this load: parsed once, read by the decision passes and the insert.
-    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+    return lines if ledger is None else lines.join(ledger.select("batch_file"), "batch_file", "left_anti")
+
+
+def load_files(spark: SparkSession, table: AppendTable, pending: DataFrame) -> DataFrame:
+    """Load pending parsed lines (see :func:`pending_lines`); returns the ledger entries of this load."""
     load_id = set_id(pending.select("batch_file").distinct())
     current = table.read(spark, exclude_load=load_id)
     report, inserts = insert_only_file_load(pending, current.select(KEY))
     report = report.checkpoint(eager=True)
     table.append(inserts.select(KEY, *VALUE_COLUMNS), load_id)
     table.record(report, load_id)
-    pending.unpersist()
     return report
 
 
+def load_pending_files(spark: SparkSession, table: AppendTable, lines: DataFrame) -> DataFrame:
+    """Load the files of ``lines`` that the table's ledger has not seen; returns the ledger entries of this load."""
+    # Only the files of this load: parsed once, read by the decision passes and the insert.
+    pending = pending_lines(spark, table, lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return load_files(spark, table, pending)
+    finally:
+        pending.unpersist()
+
+
 def latest_valid_values(valid: DataFrame) -> DataFrame:
     """Per order id: values from its greatest file, and whether that file's lines disagree."""
     per_file = valid.groupBy(KEY, "batch_file").agg(

@@ -102,22 +102,27 @@ def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return per.where(F.col("lines") >= 2)
 
 
-def preview_batch(spark: SparkSession, base_dir: str, rows: int = 5) -> DataFrame:
-    """The first ``rows`` lines of every file by order id, values as stored.
+def first_lines(lines: DataFrame, rows: int = 5) -> DataFrame:
+    """The first ``rows`` lines of every file by order id, with their position.
 
     A per-file top-k: the row-number filter lets Spark keep only ``rows`` lines
     per file in each task before the shuffle.
     """
     w = Window.partitionBy("batch_file").orderBy("order_id")
-    lines = feed(spark, base_dir).withColumn("pos", F.row_number().over(w).cast("int"))
-    return lines.where(F.col("pos") <= rows).select(
+    numbered = lines.withColumn("pos", F.row_number().over(w).cast("int"))
+    return numbered.where(F.col("pos") <= rows)
+
+
+def preview_batch(spark: SparkSession, base_dir: str, rows: int = 5) -> DataFrame:
+    """The first ``rows`` lines of every landed file by order id, values as stored."""
+    return first_lines(feed(spark, base_dir), rows).select(
         "batch_file", "pos", "order_id", "order_ts", "customer_id", "amount", "status"
     )
 
 
-def timestamp_range(spark: SparkSession, base_dir: str) -> DataFrame:
+def time_range(parsed: DataFrame) -> DataFrame:
     """Per file: lines, lines whose time reads, earliest and latest time."""
-    return parsed_feed(spark, base_dir).groupBy("batch_file").agg(
+    return parsed.groupBy("batch_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("order_ts").alias("parsed"),
         F.min("order_ts").alias("first_ts"),
@@ -125,6 +130,11 @@ def timestamp_range(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def timestamp_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file: lines, lines whose time reads, earliest and latest time."""
+    return time_range(parsed_feed(spark, base_dir))
+
+
 def numeric_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """count, mean, std, min, exact quartiles and max of order_id, customer_id and amount over all lines."""
     return exact_profile(parsed_feed(spark, base_dir), ["order_id", "customer_id", "amount"])

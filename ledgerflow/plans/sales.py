@@ -415,10 +415,9 @@ def run_sales_etl(spark: SparkSession, base_dir: str, out_dir: str, strict: bool
     rules = order_rules()
     offending_rows(orders, rules).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     valid = passing_rows(orders, rules)
-    loaded = customer_orders(valid, customers, products)
-    write_csv(loaded, f"{out_dir}/enriched")
-    loaded.write.mode("overwrite").parquet(f"{out_dir}/customer_orders")
+    customer_orders(valid, customers, products).write.mode("overwrite").parquet(f"{out_dir}/customer_orders")
     stored = spark.read.parquet(f"{out_dir}/customer_orders")
+    write_csv(stored, f"{out_dir}/enriched")
     reported = stored.select(*ORDER_COLUMNS)
     write_sales_reports(report_lines_of(reported, customers, products), f"{out_dir}/reports")
     return stored

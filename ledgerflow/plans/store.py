@@ -30,13 +30,15 @@ from ledgerflow.operators.loading import (
     VALUE_COLUMNS,
     AppendTable,
     create_if_absent,
+    load_files,
     load_pending_files,
+    pending_lines,
     row_level_inserts,
     set_id,
     upsert,
 )
 from ledgerflow.operators.order_lines import ORDER_COLUMNS, parse_order_lines
-from ledgerflow.operators.quality import RESULT_SCHEMA, status_of
+from ledgerflow.operators.quality import RESULT_SCHEMA
 from ledgerflow.plans import feed as feed_plans
 from ledgerflow.session import run_dir
 from ledgerflow.sources.tables import read_table, table_path
@@ -251,19 +253,31 @@ def incremental_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_order_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Create the target if absent, preview the files, load them in name order, report.
+    """Create the target if absent, preview the new files, load them in name order, report.
 
-    Writes ``preview/`` (first lines, numeric profile, time range per file),
+    Only files the target's ledger has not seen are previewed and loaded; they
+    are parsed once and shared by the previews and the load. Writes
+    ``preview/`` (first lines, numeric profile, time range per file),
     ``orders/`` (the append-only target with its ledger) and returns the final
     target.
     """
-    preview = f"{out_dir}/preview"
-    feed_plans.preview_batch(spark, base_dir).write.mode("overwrite").parquet(f"{preview}/first_lines")
-    feed_plans.numeric_profile(spark, base_dir).write.mode("overwrite").parquet(f"{preview}/profile")
-    feed_plans.timestamp_range(spark, base_dir).write.mode("overwrite").parquet(f"{preview}/time_range")
+    from pyspark import StorageLevel
+
+    from ledgerflow.operators.aggregates import numeric_profile
+
     table = store_table(spark, base_dir, f"{out_dir}/orders")
-    lines = parse_order_lines(feed_plans.feed(spark, base_dir))
-    load_pending_files(spark, table, lines)
+    raw = pending_lines(spark, table, feed_plans.feed(spark, base_dir))
+    pending = parse_order_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        preview = f"{out_dir}/preview"
+        feed_plans.first_lines(raw).write.mode("overwrite").parquet(f"{preview}/first_lines")
+        numeric_profile(pending, ["order_id", "customer_id", "amount"]).write.mode("overwrite").parquet(
+            f"{preview}/profile"
+        )
+        feed_plans.time_range(pending).write.mode("overwrite").parquet(f"{preview}/time_range")
+        load_files(spark, table, pending)
+    finally:
+        pending.unpersist()
     return table.read(spark).select(*ORDER_COLUMNS)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import landed_at, lenient_timestamp, parse_amount
 from ledgerflow.operators.aggregates import exact_quantiles, numeric_profile
@@ -97,7 +96,6 @@ def test_csv_keeps_awkward_text(spark, tmp_path):
         path = write_csv(df, str(tmp_path / f"csv{ord(sep)}"), sep=sep)
         back = sorted(read_csv_typed(spark, path, df.schema, sep=sep).collect())
         assert back == sorted(df.collect())
-    assert F is not None
 
 
 def test_skew_split_join_matches_plain_join(spark):

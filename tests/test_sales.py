@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from support import assert_same_rows
-from pyspark.sql import functions as F
 
 from ledgerflow.plans import sales
 
@@ -137,4 +136,3 @@ def test_order_checks_null_amount_fails(spark):
     got = {r.check: r.violations for r in run_checks(orders, sales.order_rules()).collect()}
     assert got["amount_at_least_one"] == 1
     assert got["has_rows"] == 0
-    assert F is not None

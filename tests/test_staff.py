@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from support import assert_same_rows, data_dir
-from pyspark.sql import functions as F
 
 from ledgerflow.functions.bands import age_band, experience_band, first_token, salary_band
 from ledgerflow.plans import staff
@@ -56,7 +55,6 @@ def test_summary_bands_sum_to_rows(spark):
     assert s.high_salary_count + s.medium_salary_count + s.low_salary_count == s.total_records
     assert s.young_count + s.middle_aged_count + s.senior_count == s.total_records
     assert len(s.top_cities) <= 5
-    assert F is not None
 
 
 def test_report_lines_are_numbered(spark):
