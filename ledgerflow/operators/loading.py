@@ -71,7 +71,8 @@ class AppendTable:
         return spark.read.parquet(path) if path_exists(spark, path) else None
 
     def append(self, rows: DataFrame, load_id: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.loads}/load_id={load_id}")
+        # Sorted by key within each file, so Parquet row-group statistics bound each group's keys.
+        rows.sortWithinPartitions(KEY).write.mode("overwrite").parquet(f"{self.loads}/load_id={load_id}")
 
     def record(self, entries: DataFrame, load_id: str) -> None:
         entries.write.mode("overwrite").parquet(f"{self.loads}/{LEDGER}/load_id={load_id}")
@@ -83,6 +84,20 @@ def create_if_absent(spark: SparkSession, loads: str) -> None:
         make_dirs(spark, loads)
 
 
+def keys_in_range(existing: DataFrame, batch: DataFrame, key: str = KEY) -> DataFrame:
+    """Keys of ``existing`` that could collide with ``batch``: those within the batch's key range.
+
+    The range is two scalars from one small aggregate; as a literal filter it
+    reaches the Parquet scan, whose row-group statistics skip everything
+    outside it. Order ids grow with time, so a new batch touches a narrow range
+    of a large table.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return existing.select(key).limit(0)
+    return existing.select(key).where(F.col(key).between(low, high))
+
+
 def set_id(files: DataFrame) -> str:
     """A deterministic id for a set of file names: count and an order-free hash sum (one small aggregate)."""
     row = files.agg(
@@ -176,8 +191,8 @@ def pending_lines(spark: SparkSession, table: AppendTable, lines: DataFrame) ->
 def load_files(spark: SparkSession, table: AppendTable, pending: DataFrame) -> DataFrame:
     """Load pending parsed lines (see :func:`pending_lines`); returns the ledger entries of this load."""
     load_id = set_id(pending.select("batch_file").distinct())
-    current = table.read(spark, exclude_load=load_id)
-    report, inserts = insert_only_file_load(pending, current.select(KEY))
+    current = keys_in_range(table.read(spark, exclude_load=load_id), pending)
+    report, inserts = insert_only_file_load(pending, current)
     report = report.checkpoint(eager=True)
     table.append(inserts.select(KEY, *VALUE_COLUMNS), load_id)
     table.record(report, load_id)

@@ -31,6 +31,7 @@ from ledgerflow.operators.loading import (
     AppendTable,
     create_if_absent,
     load_files,
+    keys_in_range,
     load_pending_files,
     pending_lines,
     row_level_inserts,
@@ -224,8 +225,8 @@ def ingest_rows(spark: SparkSession, table: AppendTable, lines: DataFrame, quara
     create_if_absent(spark, table.loads)
     parsed = parse_order_lines(lines).checkpoint(eager=True)
     load_id = set_id(parsed.select("batch_file").distinct())
-    current = table.read(spark, exclude_load=load_id)
-    inserts, rejected = row_level_inserts(parsed, current.select("order_id"))
+    current = keys_in_range(table.read(spark, exclude_load=load_id), parsed)
+    inserts, rejected = row_level_inserts(parsed, current)
     rejected.write.mode("overwrite").parquet(f"{quarantine}/load_id={load_id}")
     table.append(inserts, load_id)
     return table.read(spark)

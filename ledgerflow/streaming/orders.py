@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerflow.operators.dedupe import earliest_per_key
-from ledgerflow.operators.loading import VALUE_COLUMNS, AppendTable, create_if_absent
+from ledgerflow.operators.loading import VALUE_COLUMNS, AppendTable, create_if_absent, keys_in_range
 from ledgerflow.operators.order_lines import parse_order_lines
 from ledgerflow.sources.paths import list_names, path_exists
 
@@ -77,7 +77,7 @@ def start_order_ingest(
         parsed.where(F.col("reason").isNotNull()).select("order_id", "batch_file", "reason").write.mode(
             "overwrite"
         ).parquet(f"{quarantine_dir}/load_id={tag}")
-        present = table.read(batch.sparkSession, exclude_load=tag).select("order_id")
+        present = keys_in_range(table.read(batch.sparkSession, exclude_load=tag), parsed)
         valid = parsed.where(F.col("reason").isNull()).join(present, "order_id", "left_anti")
         inserts = earliest_per_key(valid, "order_id", "batch_file", VALUE_COLUMNS).select("order_id", *VALUE_COLUMNS)
         table.append(inserts, tag)
@@ -131,9 +131,11 @@ def start_hourly_revenue(
         readable = parsed.where(F.col("order_ts").isNotNull() & F.col("amount").isNotNull())
         first = earliest_per_key(readable, "order_id", "batch_file", ["order_ts", "amount"])
         if path_exists(session, counted) and any(n.startswith("load_id=") for n in list_names(session, counted)):
-            seen = session.read.parquet(counted).where(F.col("load_id") != tag).select("order_id")
+            seen = keys_in_range(session.read.parquet(counted).where(F.col("load_id") != tag), first)
             first = first.join(seen, "order_id", "left_anti")
-        first.select("order_id", "order_ts", "amount").write.mode("overwrite").parquet(f"{counted}/load_id={tag}")
+        first.select("order_id", "order_ts", "amount").sortWithinPartitions("order_id").write.mode(
+            "overwrite"
+        ).parquet(f"{counted}/load_id={tag}")
         new = session.read.parquet(f"{counted}/load_id={tag}")
         delta = new.groupBy(F.date_trunc("hour", "order_ts").cast("timestamp_ntz").alias("hour_start")).agg(
             F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(22,2)").alias("revenue")
