@@ -107,3 +107,27 @@ def read_csv_inferred(
 def all_text_schema(names: list[str]) -> StructType:
     """Schema that reads every column as text, for loads that cast afterwards."""
     return StructType([StructField(n, StringType(), True) for n in names])
+
+
+def cast_to_schema(df: DataFrame, schema: StructType, strict: bool = True) -> DataFrame:
+    """Columns of ``df`` bound by position to ``schema``'s names and types.
+
+    With ``strict`` the casts follow ANSI rules, so one value that does not fit
+    fails the job that materialises it; otherwise such values become NULL.
+    """
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"expected {len(schema.fields)} columns, found {len(df.columns)}")
+    cols = []
+    for src, field in zip(df.columns, schema.fields):
+        c = F.col(f"`{src}`")
+        cols.append((c.cast(field.dataType) if strict else c.try_cast(field.dataType)).alias(field.name))
+    return df.select(*cols)
+
+
+def strict_typed_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+    """Strict load of a header CSV: columns bind by position, every value is read as text
+    and cast to ``schema``; a malformed line or a value that does not cast fails the load
+    when it is written or counted."""
+    names = [f"c{i}" for i in range(len(schema.fields))]
+    text = read_csv_typed(spark, path, all_text_schema(names), sep=sep, strict=True)
+    return cast_to_schema(text, schema, strict=True)

@@ -109,3 +109,24 @@ def test_skew_split_join_matches_plain_join(spark):
     got = sorted(skew_split_left_join(left, right, "customer_id", ["name"], 0.3).collect())
     want = sorted(left.join(right, "customer_id", "left").select("order_id", "customer_id", "name").collect())
     assert got == want
+
+
+def test_strict_typed_csv_fails_on_a_bad_value(spark, tmp_path):
+    import pytest
+
+    from ledgerflow.sources.csv import read_csv_inferred, strict_typed_csv
+
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "a.csv").write_text("id,amount,ts\n1,2.50,2024-01-01 10:00:00\n2,,2024-01-02 00:00:00\n", encoding="utf-8")
+    st = spark.createDataFrame([], "id bigint, amount decimal(12,2), ts timestamp_ntz").schema
+    rows = strict_typed_csv(spark, str(good), st).collect()
+    assert [(r.id, r.amount) for r in sorted(rows)] == [(1, D("2.50")), (2, None)]
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "a.csv").write_text("id,amount,ts\n1,2.50,2024-01-01 10:00:00\n2,n/a,2024-01-02 00:00:00\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        strict_typed_csv(spark, str(bad), st).write.format("noop").mode("overwrite").save()
+    inferred = read_csv_inferred(spark, str(bad), null_tokens=("n/a",))
+    assert dict(inferred.dtypes)["id"] == "int"
+    assert inferred.where("amount IS NULL").count() == 1
