@@ -321,7 +321,7 @@ def approx_top_customers(spark: SparkSession, base_dir: str, share: float = 0.05
     return hot.select("customer_id", "lines_est")
 
 
-# --- reference SQL (DuckDB, over the input tables as views) -------------------------------------
+# --- the same results stated in SQL (DuckDB, over the input tables as views) ---------------------
 
 PARSED_FEED_SQL = r"""
 WITH p AS (

@@ -51,7 +51,7 @@ def passenger_crosstab(
     return spark.table(result_table)
 
 
-# --- reference SQL (DuckDB, over the input tables as views) -------------------------------------
+# --- the same results stated in SQL (DuckDB, over the input tables as views) ---------------------
 
 PASSENGERS_SQL = "SELECT * FROM passengers"
 

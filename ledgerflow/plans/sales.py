@@ -427,7 +427,7 @@ def sales_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_sales_etl(spark, base_dir, run_dir(spark, "sales_etl"))
 
 
-# --- reference SQL (DuckDB, over the input tables as views) -------------------------------------
+# --- the same results stated in SQL (DuckDB, over the input tables as views) ---------------------
 
 _DISTINCT_SALES = """
 WITH o AS (SELECT DISTINCT * FROM shop_orders),

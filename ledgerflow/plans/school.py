@@ -67,7 +67,7 @@ def course_grade_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return per.join(courses, "course_id", "left_semi").select("course_id", "grade", "enrollments")
 
 
-# --- reference SQL (DuckDB, over the input tables as views) -------------------------------------
+# --- the same results stated in SQL (DuckDB, over the input tables as views) ---------------------
 
 ORPHAN_KEYS_SQL = """
 SELECT 'shop_orders.customer_id->shop_customers' AS relation, customer_id AS child_key, count(*)::BIGINT AS rows

@@ -215,7 +215,7 @@ def employee_processing(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_employee_processing(spark, base_dir, run_dir(spark, "employee_processing"))
 
 
-# --- reference SQL (DuckDB, over the input tables as views) -------------------------------------
+# --- the same results stated in SQL (DuckDB, over the input tables as views) ---------------------
 
 _BANDED_SQL = r"""
 WITH b AS (

@@ -286,7 +286,7 @@ def order_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_order_ingest(spark, base_dir, run_dir(spark, "order_ingest"))
 
 
-# --- reference SQL (DuckDB, over the input tables as views) -------------------------------------
+# --- the same results stated in SQL (DuckDB, over the input tables as views) ---------------------
 
 BAD_AMOUNTS_SQL = "SELECT * FROM order_store WHERE amount < 0.01"
 

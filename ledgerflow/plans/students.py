@@ -158,7 +158,7 @@ def student_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_csv_typed(spark, path, REPORT_SCHEMA, sep=";")
 
 
-# --- reference SQL (DuckDB, over the input tables as views) -------------------------------------
+# --- the same results stated in SQL (DuckDB, over the input tables as views) ---------------------
 
 SIGNUPS_SQL = "SELECT * FROM student_signups"
 

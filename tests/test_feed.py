@@ -1,4 +1,4 @@
-"""Order-feed reports, checks and staging against reference SQL."""
+"""Order-feed reports, checks and staging against SQL statements of the same results."""
 
 from __future__ import annotations
 
@@ -31,13 +31,13 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, fn, sql, which):
+def test_matches_sql_statement(spark, fn, sql, which):
     base = data_dir(which)
     assert_same_rows(fn(spark, base), base, sql)
 
 
 def test_preview_batch(spark):
-    """Ties among identical lines make the reference rows ambiguous only in order, so compare as sets per file."""
+    """Ties among identical lines make the expected rows ambiguous only in order, so compare as sets per file."""
     base = data_dir("odd")
     assert_same_rows(feed.preview_batch(spark, base), base, feed.PREVIEW_BATCH_SQL)
 

@@ -1,4 +1,4 @@
-"""Sales queries against reference SQL, on the regular and the odd tables."""
+"""Sales queries against SQL statements of the same results, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, fn, sql, which):
+def test_matches_sql_statement(spark, fn, sql, which):
     from support import data_dir
 
     base = data_dir(which)

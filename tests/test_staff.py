@@ -1,4 +1,4 @@
-"""Staff checks, bands, summary and cross-tab against reference SQL, plus band edge cases."""
+"""Staff checks, bands, summary and cross-tab against SQL statements of the same results, plus band edge cases."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, fn, sql, which):
+def test_matches_sql_statement(spark, fn, sql, which):
     base = data_dir(which)
     assert_same_rows(fn(spark, base), base, sql)
 

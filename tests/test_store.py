@@ -1,4 +1,4 @@
-"""Order-table audits, comparisons and loads: reference SQL, brute force and edge cases."""
+"""Order-table audits, comparisons and loads: SQL statements, brute force and edge cases."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, fn, sql, which):
+def test_matches_sql_statement(spark, fn, sql, which):
     base = data_dir(which)
     assert_same_rows(fn(spark, base), base, sql)
 
