@@ -60,7 +60,12 @@ def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
 
 
 def skew_split_left_join(
-    left: DataFrame, right: DataFrame, key: str, columns: list[str], share: float = 0.01
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    columns: list[str],
+    share: float = 0.01,
+    hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Left join of a dimension that has one row per key, safe for keys that hold a large
     share of ``left``.
@@ -69,8 +74,12 @@ def skew_split_left_join(
     matching right rows (at most ``1 / share`` of them); the remaining rows take
     an ordinary shuffle join, where no partition is dominated by one key. The
     column order of ``left`` is kept, followed by ``columns``.
+
+    ``hot_from`` may name a cheaper table to find hot keys in (for example the
+    raw rows before de-duplication); the result is exact for any choice of hot
+    keys, only the balance of the work depends on it.
     """
-    hot = F.broadcast(hot_keys(left, key, share).persist())
+    hot = F.broadcast(hot_keys(left if hot_from is None else hot_from, key, share).persist())
     side = right.select(key, *columns)
     hot_side = F.broadcast(side.join(hot, key, "left_semi"))
     hot_rows = left.join(hot, key, "left_semi").join(hot_side, key, "left")

@@ -50,7 +50,9 @@ def money_sum(c: str = "amount") -> F.Column:
 HOT_CUSTOMER_SHARE = 0.01
 
 
-def enrich(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def enrich(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, hot_from: DataFrame | None = None
+) -> DataFrame:
     """Each order with its customer's and product's fields; unmatched ids give NULLs.
 
     Customers holding at least 1% of the orders are joined by broadcast of
@@ -60,7 +62,7 @@ def enrich(orders: DataFrame, customers: DataFrame, products: DataFrame) -> Data
         products.select("product_id", "product_name", "category", "base_price"), PRODUCT_BROADCAST_ROWS
     )
     with_customer = skew_split_left_join(
-        orders, customers, "customer_id", ["name", "email", "join_date"], HOT_CUSTOMER_SHARE
+        orders, customers, "customer_id", ["name", "email", "join_date"], HOT_CUSTOMER_SHARE, hot_from
     )
     joined = with_customer.join(prod, "product_id", "left")
     return joined.select(
@@ -78,7 +80,10 @@ def enrich(orders: DataFrame, customers: DataFrame, products: DataFrame) -> Data
 
 def enriched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich(
-        sales_orders(spark, base_dir), sales_customers(spark, base_dir), sales_products(spark, base_dir)
+        sales_orders(spark, base_dir),
+        sales_customers(spark, base_dir),
+        sales_products(spark, base_dir),
+        hot_from=read_table(spark, base_dir, "shop_orders"),
     )
 
 
@@ -370,9 +375,11 @@ CUSTOMER_ORDERS_COLUMNS = [
 ]
 
 
-def customer_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def customer_orders(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, hot_from: DataFrame | None = None
+) -> DataFrame:
     """Valid orders in the typed shape of the ``customer_orders`` table."""
-    rich = enrich(orders, customers, products)
+    rich = enrich(orders, customers, products, hot_from)
     return rich.select(
         "order_id",
         "customer_id",
@@ -415,7 +422,9 @@ def run_sales_etl(spark: SparkSession, base_dir: str, out_dir: str, strict: bool
     rules = order_rules()
     offending_rows(orders, rules).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     valid = passing_rows(orders, rules)
-    customer_orders(valid, customers, products).write.mode("overwrite").parquet(f"{out_dir}/customer_orders")
+    customer_orders(valid, customers, products, hot_from=raw_orders).write.mode("overwrite").parquet(
+        f"{out_dir}/customer_orders"
+    )
     stored = spark.read.parquet(f"{out_dir}/customer_orders")
     write_csv(stored, f"{out_dir}/enriched")
     reported = stored.select(*ORDER_COLUMNS)
