@@ -35,3 +35,15 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base_dir, n) for n in names]
+
+
+def register_views(spark: SparkSession, base_dir: str, names: list[str]) -> None:
+    """Make each table of ``base_dir`` queryable by name in Spark SQL (session-scoped views)."""
+    for name in names:
+        read_table(spark, base_dir, name).createOrReplaceTempView(name)
+
+
+def run_sql(spark: SparkSession, base_dir: str, query: str, names: list[str]) -> DataFrame:
+    """Run a Spark SQL query over the named tables of ``base_dir``; Catalyst plans it like any DataFrame."""
+    register_views(spark, base_dir, names)
+    return spark.sql(query)

@@ -130,3 +130,17 @@ def test_strict_typed_csv_fails_on_a_bad_value(spark, tmp_path):
     inferred = read_csv_inferred(spark, str(bad), null_tokens=("n/a",))
     assert dict(inferred.dtypes)["id"] == "int"
     assert inferred.where("amount IS NULL").count() == 1
+
+
+def test_sql_over_registered_tables(spark):
+    from support import assert_same_rows, data_dir
+
+    from ledgerflow.sources.tables import run_sql
+
+    base = data_dir("odd")
+    query = """
+        SELECT 'student_count' AS total, CAST(COUNT(name) AS DECIMAL(38,2)) AS `values` FROM student_signups
+        UNION ALL
+        SELECT 'rows', CAST(COUNT(*) AS DECIMAL(38,2)) FROM student_signups"""
+    got = run_sql(spark, base, query, ["student_signups"])
+    assert_same_rows(got, base, query.replace("`values`", '"values"'))
