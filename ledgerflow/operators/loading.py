@@ -103,7 +103,8 @@ def set_id(files: DataFrame) -> str:
     row = files.agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("batch_file").cast("decimal(38,0)")).alias("h")
     ).first()
-    return f"{row['n']}-{abs(int(row['h'] or 0)) % (1 << 62):x}"
+    # A letter first, so the folder value ``load_id=...`` is always read back as text.
+    return f"files{row['n']}h{abs(int(row['h'] or 0)) % (1 << 62):x}"
 
 
 def admit_files(lines: DataFrame, target_ids: DataFrame) -> DataFrame:
