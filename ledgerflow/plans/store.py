@@ -39,7 +39,7 @@ from ledgerflow.operators.loading import (
     upsert,
 )
 from ledgerflow.operators.order_lines import ORDER_COLUMNS, parse_order_lines
-from ledgerflow.operators.quality import RESULT_SCHEMA
+from ledgerflow.operators.quality import RESULT_SCHEMA, verdict
 from ledgerflow.plans import feed as feed_plans
 from ledgerflow.session import run_dir
 from ledgerflow.sources.tables import read_table, table_path
@@ -180,9 +180,8 @@ def audit_order_table(spark: SparkSession, path: str, out_dir: str) -> DataFrame
     else:
         add("no_duplicate_ids", None, False)
         add("amount_at_least_cent", None, False)
-    not_passed = sum(1 for _, s, _ in results if s != "passed")
-    results.append(("summary", "passed" if not_passed == 0 else "failed", not_passed))
-    out = spark.createDataFrame(results, RESULT_SCHEMA)
+    checks = spark.createDataFrame(results, RESULT_SCHEMA)
+    out = checks.unionByName(verdict(checks))
     out.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/summary")
     return spark.read.parquet(f"{out_dir}/summary")
 
