@@ -119,6 +119,30 @@ def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     return stats.join(quarts, "column", "left").select(*PROFILE_COLUMNS)
 
 
+def grouped_numeric_profile(df: DataFrame, group: str, columns: list[str]) -> DataFrame:
+    """The numeric profile per value of ``group`` (for example per landed file).
+
+    Exact quartiles per group come from ``percentile``, whose state grows with
+    the group's distinct values; use it where each group has a bounded size,
+    such as the lines of one file. Output: ``group``, then the profile columns.
+    """
+    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
+    stacked = df.select(group, F.inline(entries))
+    v = F.col("value")
+    prof = stacked.groupBy(group, "column").agg(
+        F.count(v).alias("count"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"),
+        F.percentile(v, list(QUARTILES)).alias("_q"),
+        F.max(v).alias("max"),
+    )
+    return prof.select(
+        group, "column", "count", "mean", "std", "min",
+        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
+    )
+
+
 def approx_numeric_profile(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:
     """As :func:`numeric_profile`, with quartiles from bounded-size sketches (rank error about 1/accuracy)."""
     aggs = []

@@ -263,7 +263,7 @@ def run_order_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     """
     from pyspark import StorageLevel
 
-    from ledgerflow.operators.aggregates import numeric_profile
+    from ledgerflow.operators.aggregates import grouped_numeric_profile
 
     table = store_table(spark, base_dir, f"{out_dir}/orders")
     raw = pending_lines(spark, table, feed_plans.feed(spark, base_dir))
@@ -271,9 +271,9 @@ def run_order_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     try:
         preview = f"{out_dir}/preview"
         feed_plans.first_lines(raw).write.mode("overwrite").parquet(f"{preview}/first_lines")
-        numeric_profile(pending, ["order_id", "customer_id", "amount"]).write.mode("overwrite").parquet(
-            f"{preview}/profile"
-        )
+        grouped_numeric_profile(pending, "batch_file", ["order_id", "customer_id", "amount"]).write.mode(
+            "overwrite"
+        ).parquet(f"{preview}/profile")
         feed_plans.time_range(pending).write.mode("overwrite").parquet(f"{preview}/time_range")
         load_files(spark, table, pending)
     finally:

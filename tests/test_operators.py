@@ -144,3 +144,22 @@ def test_sql_over_registered_tables(spark):
         SELECT 'rows', CAST(COUNT(*) AS DECIMAL(38,2)) FROM student_signups"""
     got = run_sql(spark, base, query, ["student_signups"])
     assert_same_rows(got, base, query.replace("`values`", '"values"'))
+
+
+def test_grouped_profile_matches_sql(spark):
+    from support import data_dir, duck_rows
+
+    from ledgerflow.operators.aggregates import grouped_numeric_profile
+    from ledgerflow.plans import feed
+
+    base = data_dir("odd")
+    got = grouped_numeric_profile(feed.parsed_feed(spark, base), "batch_file", ["order_id", "amount"])
+    _, rows = duck_rows(base, feed.PARSED_FEED_SQL + """
+        SELECT batch_file, 'amount', count(amt), quantile_cont(amt::DOUBLE, 0.25), quantile_cont(amt::DOUBLE, 0.75)
+        FROM p GROUP BY batch_file""")
+    want = {r[0]: r[2:] for r in rows}
+    have = {r.batch_file: (r["count"], r.q25, r.q75) for r in got.where("column = 'amount'").collect()}
+    assert set(have) == set(want)
+    for k, (n, q25, q75) in want.items():
+        assert have[k][0] == n
+        assert abs(have[k][1] - q25) < 1e-9 and abs(have[k][2] - q75) < 1e-9
