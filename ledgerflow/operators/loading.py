@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.operators.dedupe import earliest_per_key
-from ledgerflow.sources.paths import list_names, make_dirs, path_exists
+from ledgerflow.sources.paths import read_parquet_if_present
 
 VALUE_COLUMNS = ["order_ts", "customer_id", "amount", "status"]
 KEY = "order_id"
@@ -52,10 +52,8 @@ class AppendTable:
         parts = []
         if self.base:
             parts.append(spark.read.schema(self.schema).parquet(self.base).select(*cols))
-        if path_exists(spark, self.loads) and any(
-            not n.startswith(("_", ".")) for n in list_names(spark, self.loads)
-        ):
-            loaded = spark.read.parquet(self.loads)
+        loaded = read_parquet_if_present(spark, self.loads)
+        if loaded is not None and "load_id" in loaded.columns:
             if exclude_load is not None:
                 loaded = loaded.where(F.col("load_id") != exclude_load)
             parts.append(loaded.select(*[F.col(c).cast(self.schema[c].dataType) for c in cols]))
@@ -68,7 +66,7 @@ class AppendTable:
 
     def ledger(self, spark: SparkSession) -> DataFrame | None:
         path = f"{self.loads}/{LEDGER}"
-        return spark.read.parquet(path) if path_exists(spark, path) else None
+        return read_parquet_if_present(spark, path)
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         # Sorted by key within each file, so Parquet row-group statistics bound each group's keys.
@@ -78,10 +76,11 @@ class AppendTable:
         entries.write.mode("overwrite").parquet(f"{self.loads}/{LEDGER}/load_id={load_id}")
 
 
-def create_if_absent(spark: SparkSession, loads: str) -> None:
-    """Create the loads folder of a table when it does not exist yet."""
-    if not path_exists(spark, loads):
-        make_dirs(spark, loads)
+def create_if_absent(spark: SparkSession, table: AppendTable) -> None:
+    """Create the table's loads folder with an empty, typed first load when it does not exist."""
+    cols = [f.name for f in table.schema.fields]
+    empty = spark.createDataFrame([], table.schema).select(*cols)
+    empty.write.mode("ignore").parquet(f"{table.loads}/load_id=created")
 
 
 def keys_in_range(existing: DataFrame, batch: DataFrame, key: str = KEY) -> DataFrame:
@@ -184,7 +183,7 @@ def insert_only_file_load(lines: DataFrame, target_ids: DataFrame) -> tuple[Data
 
 def pending_lines(spark: SparkSession, table: AppendTable, lines: DataFrame) -> DataFrame:
     """Lines of the files the table's ledger has not seen yet."""
-    create_if_absent(spark, table.loads)
+    create_if_absent(spark, table)
     ledger = table.ledger(spark)
     return lines if ledger is None else lines.join(ledger.select("batch_file"), "batch_file", "left_anti")
 

@@ -221,7 +221,7 @@ def store_table(spark: SparkSession, base_dir: str, loads: str) -> AppendTable:
 
 def ingest_rows(spark: SparkSession, table: AppendTable, lines: DataFrame, quarantine: str) -> DataFrame:
     """Row-level load: append each new id with a valid line, quarantine the rest; rerun-safe."""
-    create_if_absent(spark, table.loads)
+    create_if_absent(spark, table)
     parsed = parse_order_lines(lines).checkpoint(eager=True)
     load_id = set_id(parsed.select("batch_file").distinct())
     current = keys_in_range(table.read(spark, exclude_load=load_id), parsed)

@@ -1,27 +1,14 @@
-"""Folder checks on any Hadoop-compatible file system (local, HDFS, object stores)."""
+"""Reading folders that may not exist yet, through the public reader API only."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly inside folder ``path``."""
-    hpath, fs = _fs(spark, path)
-    return [s.getPath().getName() for s in fs.listStatus(hpath)]
-
-
-def make_dirs(spark: SparkSession, path: str) -> None:
-    hpath, fs = _fs(spark, path)
-    fs.mkdirs(hpath)
+def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None when the folder is missing or holds no data files."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None

@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 from ledgerflow.operators.dedupe import earliest_per_key
 from ledgerflow.operators.loading import VALUE_COLUMNS, AppendTable, create_if_absent, keys_in_range
 from ledgerflow.operators.order_lines import parse_order_lines
-from ledgerflow.sources.paths import list_names, path_exists
+from ledgerflow.sources.paths import read_parquet_if_present
 
 FEED_DDL = "order_id bigint, order_ts string, customer_id bigint, amount string, status string, batch_file string"
 
@@ -69,7 +69,7 @@ def start_order_ingest(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Continuously load landed files into ``table``; invalid lines go to ``quarantine_dir``."""
-    create_if_absent(spark, table.loads)
+    create_if_absent(spark, table)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         tag = _batch_tag(batch_id)
@@ -90,14 +90,15 @@ HOURLY_COLUMNS = ["hour_start", "orders", "revenue"]
 
 
 def _latest_snapshot(spark: SparkSession, folder: str, before: str) -> DataFrame | None:
-    if not path_exists(spark, folder):
+    """The newest ``batch=<tag>`` snapshot under ``folder`` with a tag below ``before``."""
+    snaps = read_parquet_if_present(spark, folder)
+    if snaps is None or "batch" not in snaps.columns:
         return None
-    tags = sorted(
-        n.split("=", 1)[1] for n in list_names(spark, folder) if n.startswith("batch=") and n.split("=", 1)[1] < before
-    )
-    if not tags:
+    earlier = snaps.where(F.col("batch") < before)
+    latest = earlier.agg(F.max("batch")).first()[0]
+    if latest is None:
         return None
-    return spark.read.parquet(f"{folder}/batch={tags[-1]}")
+    return earlier.where(F.col("batch") == latest).drop("batch")
 
 
 def read_hourly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -130,8 +131,9 @@ def start_hourly_revenue(
         parsed = parse_order_lines(batch)
         readable = parsed.where(F.col("order_ts").isNotNull() & F.col("amount").isNotNull())
         first = earliest_per_key(readable, "order_id", "batch_file", ["order_ts", "amount"])
-        if path_exists(session, counted) and any(n.startswith("load_id=") for n in list_names(session, counted)):
-            seen = keys_in_range(session.read.parquet(counted).where(F.col("load_id") != tag), first)
+        already = read_parquet_if_present(session, counted)
+        if already is not None and "load_id" in already.columns:
+            seen = keys_in_range(already.where(F.col("load_id") != tag), first)
             first = first.join(seen, "order_id", "left_anti")
         first.select("order_id", "order_ts", "amount").sortWithinPartitions("order_id").write.mode(
             "overwrite"
