@@ -125,6 +125,27 @@ def student_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return student_counts(spark, table)
 
 
+# Column limits of the student sample table: (rule, column, maximum length).
+SIGNUP_LENGTH_LIMITS = [("name_max_100", "name", 100), ("email_max_100", "email", 100), ("phone_max_15", "phone", 15)]
+
+
+def signup_constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signup rows that would break each constraint of the student sample table.
+
+    One row per rule, every rule present: ``name_not_null`` and the text length
+    limits of name, email and phone (NULL passes a length limit). One scan,
+    map-side partial counts.
+    """
+    from ledgerflow.operators.quality import Rule, not_null, rule_counts
+
+    rules = [not_null("name")] + [
+        Rule(rule, F.coalesce(F.length(column) > limit, F.lit(False))) for rule, column, limit in SIGNUP_LENGTH_LIMITS
+    ]
+    counts = rule_counts(signups(spark, base_dir), rules, with_has_rows=False)
+    entries = F.array(*[F.struct(F.lit(r.name).alias("rule"), F.col(r.name).alias("rows")) for r in rules])
+    return counts.select(F.inline(entries))
+
+
 REPORT_SCHEMA = StructType([StructField("total", StringType()), StructField("values", DecimalType(38, 2))])
 
 
@@ -193,3 +214,10 @@ SELECT 'mean_age', CASE WHEN count(age) > 0 THEN
   (sign(sum(age)) * floor((abs(sum(age)) * 200 + count(age)) / (2 * count(age))) / 100)::DECIMAL(38,2) END
 FROM student_signups
 """
+
+SIGNUP_CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'name_not_null' AS rule, count(*) FILTER (WHERE name IS NULL)::BIGINT AS rows FROM student_signups
+UNION ALL SELECT 'name_max_100', count(*) FILTER (WHERE length(name) > 100) FROM student_signups
+UNION ALL SELECT 'email_max_100', count(*) FILTER (WHERE length(email) > 100) FROM student_signups
+UNION ALL SELECT 'phone_max_15', count(*) FILTER (WHERE length(phone) > 15) FROM student_signups
+"""

@@ -17,6 +17,7 @@ CASES = [
     (students.truncate_reload, students.SIGNUPS_SQL),
     (students.student_load, students.STUDENT_LOAD_SQL),
     (students.student_report, students.STUDENT_REPORT_SQL),
+    (students.signup_constraint_violations, students.SIGNUP_CONSTRAINT_VIOLATIONS_SQL),
     (school.orphan_keys, school.ORPHAN_KEYS_SQL),
     (school.enrollment_summary, school.ENROLLMENT_SUMMARY_SQL),
     (school.course_grade_counts, school.COURSE_GRADE_COUNTS_SQL),
