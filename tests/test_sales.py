@@ -53,6 +53,7 @@ def test_eight_order_golden(spark, tmp_path):
     import datetime as d
     from decimal import Decimal as D
 
+    # Made-up customers, products and orders for the test.
     customers = [
         (1, "Alice Johnson", "alice@example.com", d.date(2023, 1, 15)),
         (2, "Bob Smith", "bob@example.com", d.date(2023, 2, 20)),

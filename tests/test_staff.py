@@ -27,6 +27,7 @@ def test_matches_sql_statement(spark, fn, sql, which):
 
 
 def test_band_edges(spark):
+    # Made-up salaries, ages and addresses for the test.
     df = spark.createDataFrame(
         [(49999, 29, 2, "  New York 5"), (50000, 30, 3, "   "), (69999, 49, 6, None), (70000, 50, 7, "Тверь ул. 1"),
          (None, None, None, "\tOslo")],
