@@ -30,11 +30,13 @@ MICROS = 1_000_000
 
 
 def feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "order_feed"), "order_id")
+    return read_table(spark, base_dir, "order_feed")
 
 
 def parsed_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parse_order_lines(feed(spark, base_dir))
+    """Typed lines. Parsing is the expensive step, so input with fewer splits than the
+    cluster's parallelism is spread by order id first (a no-op on large inputs)."""
+    return parse_order_lines(spread(feed(spark, base_dir), "order_id"))
 
 
 def orders_of_feed(spark: SparkSession, base_dir: str) -> DataFrame:
