@@ -24,7 +24,7 @@ the same rows instead of adding them twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -46,6 +46,24 @@ def feed_stream(spark: SparkSession, landing_dir: str, schema: StructType | str
     return reader.parquet(landing_dir)
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wall_time_instant(c: Column) -> Column:
+    """A zoneless time as the instant with the same UTC reading (watermarks need zoned times).
+
+    Independent of the session time zone, so hour windows stay aligned to
+    wall-clock hours.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), c))
+
+
+def instant_wall_time(c: Column) -> Column:
+    """The inverse of :func:`wall_time_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
+
+
 def _batch_tag(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
@@ -171,14 +189,14 @@ def start_late_window_revenue(
     """
     lines = parse_order_lines(feed_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger))
     readable = lines.where(F.col("order_ts").isNotNull() & F.col("amount").isNotNull())
-    timed = readable.select("order_id", F.col("order_ts").cast("timestamp").alias("event_time"), "amount")
+    timed = readable.select("order_id", wall_time_instant(F.col("order_ts")).alias("event_time"), "amount")
     once = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["order_id"])
     hourly = once.groupBy(F.window("event_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(22,2)").alias("revenue")
     )
     out = hourly.select(
-        F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-        F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+        instant_wall_time(F.col("window.start")).alias("hour_start"),
+        instant_wall_time(F.col("window.end")).alias("hour_end"),
         "orders",
         "revenue",
     )

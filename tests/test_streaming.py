@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
+
 from ledgerflow.operators.loading import AppendTable
 from ledgerflow.plans.store import ORDER_SCHEMA
 from ledgerflow.streaming.orders import (
@@ -24,7 +26,16 @@ def line(order_id, ts, amount="1.00", file="f1", customer=1, status="NEW"):
     return (order_id, ts, customer, amount, status, file)
 
 
-def test_late_window_drops_lines_beyond_allowance(spark, tmp_path):
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
+def test_late_window_drops_lines_beyond_allowance(spark, tmp_path, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _late_window_case(spark, tmp_path)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def _late_window_case(spark, tmp_path):
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     land(spark, landing, [line(1, "2024-01-01 10:05:00"), line(2, "2024-01-01 10:20:00"),
                           line(3, "2024-01-01 11:10:00"), line(4, "2024-01-01 13:30:00")])
@@ -38,6 +49,7 @@ def test_late_window_drops_lines_beyond_allowance(spark, tmp_path):
     got = {r.hour_start.hour: r.orders for r in spark.read.parquet(out).collect()}
     assert got[10] == 2 and got[11] == 1 and got[12] == 1
     assert 18 not in got
+    assert all(r.hour_start.minute == 0 for r in spark.read.parquet(out).collect())
 
 
 def test_ingest_survives_restarts_without_duplicates(spark, tmp_path):
