@@ -38,7 +38,8 @@ def generate_orders(
     base_ms = int(now.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) if now.tzinfo is None else int(
         now.timestamp() * 1000
     )
-    end = F.lit(now.replace(tzinfo=None)).cast("timestamp_ntz")
+    # From text, so neither the process's nor the session's time zone shifts the wall time.
+    end = F.lit(now.replace(tzinfo=None).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     ids = spark.range(0, rows, 1, partitions)
     rid = F.col("id")
     ts = F.timestamp_add("SECOND", -rid, end)
