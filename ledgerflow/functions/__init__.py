@@ -1,0 +1 @@
+"""Column expressions: parsing of landed text, bands, reproducible random draws."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: checks, picks per key, joins, keys, profiles, loads."""
