@@ -137,3 +137,13 @@ def test_order_checks_null_amount_fails(spark):
     got = {r.check: r.violations for r in run_checks(orders, sales.order_rules()).collect()}
     assert got["amount_at_least_one"] == 1
     assert got["has_rows"] == 0
+
+
+def test_staged_copies_hold_the_input_rows(spark, tmp_path):
+    from support import data_dir
+
+    base = data_dir("odd")
+    for name in ("shop_customers", "shop_orders"):
+        source = spark.read.parquet(f"{base}/{name}.parquet")
+        staged = sales.extract(source, str(tmp_path / name))
+        assert sorted(staged.collect()) == sorted(source.collect())

@@ -70,3 +70,11 @@ def test_keys_follow_order_on_many_partitions(spark):
     df = spark.range(0, 5000, numPartitions=7).selectExpr("id", "(id * 7919) % 5000 AS k")
     got = consecutive_numbers(df, ["k", "id"], "n", start=10).collect()
     assert sorted((r.k, r.n) for r in got) == [(k, k + 11) for k in range(5000)]
+
+
+def test_surrogate_keys_continue_after_start(spark):
+    base = data_dir("odd")
+    got = students.assign_surrogate_keys(spark, base, start=500).collect()
+    rows = sorted(students.signups(spark, base).select("created_at", "id").collect())
+    order = {r.id: k for k, r in enumerate(rows, start=501)}
+    assert {r.id: r.new_id for r in got} == order
