@@ -197,3 +197,13 @@ def test_spread_leaves_split_input_alone(spark):
     spread_out = spread(few, "id")
     assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+
+
+def test_offending_rows_name_every_broken_rule(spark):
+    from ledgerflow.operators.quality import in_range, not_null, offending_rows, passing_rows
+
+    df = spark.createDataFrame([(1, "a", 20), (2, None, 15), (3, "c", None), (4, None, 30)], "id int, name string, age int")
+    rules = [not_null("name"), in_range("age", 16, 100, "age_in_range")]
+    got = {r.id: sorted(r.broken_rules) for r in offending_rows(df, rules).collect()}
+    assert got == {2: ["age_in_range", "name_not_null"], 3: ["age_in_range"], 4: ["name_not_null"]}
+    assert [r.id for r in passing_rows(df, rules).collect()] == [1]
