@@ -128,11 +128,16 @@ def grouped_numeric_profile(df: DataFrame, group: str, columns: list[str]) -> Da
     """
     entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
     stacked = df.select(group, F.inline(entries))
+    # Moments of large values with a small spread (ids near 1e12) lose digits in double precision;
+    # they are taken on values shifted by the group's minimum, which the window computes in the
+    # same partitioning the aggregation then reuses.
+    shift = F.min("value").over(Window.partitionBy(group, "column"))
+    shifted = stacked.withColumn("_shift", shift).withColumn("_d", F.col("value") - F.col("_shift"))
     v = F.col("value")
-    prof = stacked.groupBy(group, "column").agg(
+    prof = shifted.groupBy(group, "column").agg(
         F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
+        (F.first("_shift", ignorenulls=True) + F.avg("_d")).alias("mean"),
+        F.stddev_samp("_d").alias("std"),
         F.min(v).alias("min"),
         F.percentile(v, list(QUARTILES)).alias("_q"),
         F.max(v).alias("max"),

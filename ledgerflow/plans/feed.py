@@ -147,6 +147,18 @@ def approx_numeric_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_profile(parsed_feed(spark, base_dir), ["order_id", "customer_id", "amount"])
 
 
+def file_numeric_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The numeric profile of each landed file (the preview a load shows per file).
+
+    Per file and column (order_id, customer_id, amount): count, mean, sample
+    std, min, exact quartiles (linear interpolation) and max; one group is one
+    file, so each exact-quartile state is bounded by a file's size.
+    """
+    from ledgerflow.operators.aggregates import grouped_numeric_profile
+
+    return grouped_numeric_profile(parsed_feed(spark, base_dir), "batch_file", ["order_id", "customer_id", "amount"])
+
+
 # --- validation and staging ---------------------------------------------------------------------
 
 
@@ -455,3 +467,12 @@ STATUS_VARIANTS_SQL = """
 SELECT upper(trim(status)) AS clean_status, count(DISTINCT status)::BIGINT AS variants, count(*)::BIGINT AS lines
 FROM order_feed WHERE status IS NOT NULL GROUP BY 1
 """
+
+FILE_NUMERIC_PROFILE_SQL = PARSED_FEED_SQL + """,
+l AS (SELECT batch_file, 'order_id' AS col, order_id::DOUBLE AS x FROM p UNION ALL
+      SELECT batch_file, 'customer_id', customer_id::DOUBLE FROM p UNION ALL
+      SELECT batch_file, 'amount', amt::DOUBLE FROM p)
+SELECT batch_file, col AS "column", count(x)::BIGINT AS count, avg(x) AS mean, stddev_samp(d) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max
+FROM (SELECT *, x - min(x) OVER (PARTITION BY batch_file, col) AS d FROM l) GROUP BY batch_file, col
+"""

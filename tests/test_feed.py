@@ -26,6 +26,7 @@ CASES = [
     (feed.feed_revenue_by_name, feed.FEED_REVENUE_BY_NAME_SQL),
     (feed.feed_unknown_customers, feed.FEED_UNKNOWN_CUSTOMERS_SQL),
     (feed.status_variants, feed.STATUS_VARIANTS_SQL),
+    (feed.file_numeric_profile, feed.FILE_NUMERIC_PROFILE_SQL),
 ]
 
 
