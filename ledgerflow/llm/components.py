@@ -1,0 +1,45 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerflow.session import checkpointed
+
+
+def _smallest_neighbour(edges: DataFrame) -> DataFrame:
+    """For each vertex ``u``, the smallest vertex ``m`` among itself and its neighbours ``v``."""
+    return edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` for every vertex of ``edges (a, b)``; ``component`` is its smallest vertex.
+
+    Alternates two steps until nothing changes: every vertex links its larger
+    neighbours to its smallest one, then its smaller neighbours. The number of
+    edges never grows, and the number of passes grows with the logarithm of the
+    number of vertices. Each pass is checkpointed. Loops and repeated edges are
+    harmless; an edge with a null end is ignored.
+    """
+    stars = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    stars = checkpointed(stars)
+    before = None
+    while True:
+        both = stars.union(stars.select(F.col("v"), F.col("u")))
+        large = both.join(_smallest_neighbour(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = large.where("u <> v").distinct()
+        least = _smallest_neighbour(large)
+        small = (
+            large.join(least, "u")
+            .where("v <> m")
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .union(least.select("u", F.col("m").alias("v")))
+            .distinct()
+        )
+        stars = checkpointed(small)
+        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if state == before:
+            roots = stars.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+            return stars.select(F.col("u").alias("id"), F.col("v").alias("component")).union(roots)
+        before = state
