@@ -4,11 +4,12 @@ Two documents link when their shingle sets have at least ``percent`` % of their
 union in common. The join never lists all pairs of a group of copies:
 
 1. Documents with equal sets collapse into one set, by a digest.
-2. Index lists are skipped by position. Shingles are ordered from rare to
-   common by how often their hash bucket occurs in all documents. Two linked
-   sets must share one of their first ``size - ceil(percent * size) + 1``
-   shingles, so only these positions are indexed. Sets that meet in a list,
-   directly or through others, form a family; links exist only inside families.
+2. Sets that may link meet in an index of min-wise hashes, several to a band. Sets that
+   share a band, directly or through others, form a family. There are so many bands that two
+   sets just alike enough share none with a probability of :data:`MISS`; that
+   is of the order of a chance collision of the hashes themselves.
+   (An index of the rarest shingles would never miss, but rare phrases that
+   unlike texts share by chance tie most of a large corpus into one family.)
 3. Inside a family, one set's overlaps with all others are counted from the index. Sets
    similar to it derive their overlaps from those counts, by adding and
    subtracting the lists of the few shingles in which they differ.
@@ -28,10 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.shingles import shingle_set
+from ledgerflow.llm.shingles import MULTIPLIER, shingle_set
 from ledgerflow.session import checkpointed
 
-BUCKET_BITS = 18
+MISS = 1e-10
 
 
 def _digest(tokens: np.ndarray) -> bytes:
@@ -64,48 +65,40 @@ def _signatures(documents: DataFrame, words: int) -> DataFrame:
     )
 
 
-def _bucket_counts(documents: DataFrame, words: int) -> np.ndarray:
-    """How often each of ``2 ** BUCKET_BITS`` hash buckets occurs among the shingles of all documents."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(1 << BUCKET_BITS, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                buckets = shingle_set(text, words) >> np.uint64(64 - BUCKET_BITS)
-                np.add.at(seen, buckets.astype(np.int64), 1)
-        used = np.flatnonzero(seen)
-        yield pd.DataFrame({"bucket": used, "n": seen[used]})
-
-    rows = documents.select("text").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    counts = np.zeros(1 << BUCKET_BITS, np.int64)
-    table = rows.toPandas()
-    counts[table["bucket"].to_numpy(np.int64)] = table["n"].to_numpy(np.int64)
-    return counts
+def band_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set, of which two sets alike by ``percent`` % share one with probability ``1 - MISS``."""
+    alike = min(percent / 100, 0.99)
+    width = max(1, round(np.log(0.45) / np.log(alike)))
+    bands = int(np.ceil(np.log(MISS) / np.log1p(-(alike**width))))
+    factors = np.random.default_rng(1).integers(1 << 63, size=(bands * width, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    least = np.full(bands * width, np.iinfo(np.uint64).max)
+    for start in range(0, len(tokens), 4096):
+        least = np.minimum(least, (tokens[start : start + 4096] * factors).min(axis=1))
+    keys = np.arange(bands, dtype=np.uint64)
+    for part in least.reshape(bands, width).T:
+        keys = (keys ^ part ^ (part >> np.uint64(31))) * MULTIPLIER
+        keys ^= keys >> np.uint64(32)
+    return keys.view(np.int64)
 
 
 def _postings(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(token, family)``: the indexed shingles of each set, which starts as a family of its own."""
-    counts = documents.sparkSession.sparkContext.broadcast(_bucket_counts(documents, words))
+    """``(band, family)``: the band keys of each set, which starts as a family of its own."""
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            tokens, families = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for text in batch["text"]:
-                found = shingle_set(text, words)
-                if len(found):
-                    frequency = counts.value[(found >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
-                    positions = len(found) + percent * len(found) // -100 + 1
-                    tokens.append(found[np.lexsort((found, frequency))[:positions]].view(np.int64))
-                    families.append(np.full(positions, _family(_digest(found))))
-            yield pd.DataFrame({"token": np.concatenate(tokens), "family": np.concatenate(families)})
+            sets = [s for s in (shingle_set(t, words) for t in batch["text"]) if len(s)]
+            keys = [band_keys(s, percent) for s in sets]
+            families = [np.full(len(k), _family(_digest(s))) for s, k in zip(sets, keys)]
+            none = [np.empty(0, np.int64)]
+            yield pd.DataFrame({"band": np.concatenate(none + keys), "family": np.concatenate(none + families)})
 
-    return documents.select("text").mapInPandas(index, "token long, family long")
+    return documents.select("text").mapInPandas(index, "band long, family long")
 
 
 def _families(postings: DataFrame) -> DataFrame:
-    """``(id, component)`` of the sets that share an indexed shingle with another set."""
-    shared = postings.groupBy("token").agg(F.min("family").alias("a"), F.max("family").alias("b")).where("a <> b")
-    met = postings.join(shared.select("token", "a"), "token").select("a", F.col("family").alias("b"))
+    """``(id, component)`` of the sets that share a band with another set."""
+    shared = postings.groupBy("band").agg(F.min("family").alias("a"), F.max("family").alias("b")).where("a <> b")
+    met = postings.join(shared.select("band", "a"), "band").select("a", F.col("family").alias("b"))
     return connected_components(met)
 
 
