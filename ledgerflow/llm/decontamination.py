@@ -1,6 +1,6 @@
 """Benchmark questions in documents, also where their numbers, names or units were exchanged.
 
-Texts become templates: numbers, names and units turn into typed placeholders,
+Texts become templates: numbers, units and capitalised words turn into typed placeholders,
 and case and punctuation are dropped. Windows of a template are joined by hash
 with those of the benchmark items. The values behind the placeholders must then
 agree: each value of the item has to stand for the same value throughout the
@@ -13,49 +13,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNITS = [
-    "mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "hours", "minutes", "seconds", "days",
-    "meters", "metres", "kilometers", "miles", "feet", "inches", "grams", "kilograms", "pounds", "liters", "litres",
-    "dollars", "euros", "cents", "percent", "degrees",
+    "mm", "cm", "km", "mg", "kg", "ml", "min", "hours", "minutes", "seconds", "days", "meters", "metres", "kilometers",
+    "miles", "feet", "inches", "grams", "kilograms", "pounds", "liters", "litres", "dollars", "euros", "cents",
+    "percent", "degrees",
 ]
-WORD_BREAK = r"[\x20\x09-\x0D]+"
-PUNCTUATION = ".,;:!?\"'()[]{}<>*#$%&|/-_=+~^`\u00a1\u00bf\u00ab\u00bb\u201c\u201d\u201e\u2018\u2019\u2026"
 
 
-def _plain(word: Column) -> Column:
-    return F.lower(F.btrim(word, F.lit(PUNCTUATION)))
+def _words(text: Column) -> Column:
+    return F.split(text, r"[^\p{L}\p{N}]+")
 
 
-def _slot_type(word: Column, previous: Column) -> Column:
-    """1 for a number, 2 for a unit after a number, 3 for a name, null for a literal word.
-
-    A name is a capitalised word that doesn't follow the end of a sentence.
-    """
+def _slot_type(word: Column) -> Column:
+    """1 for a number, 2 for a unit, 3 for a capitalised word, null for a literal word."""
     first, second = F.substring(word, 1, 1), F.substring(word, 2, 1)
-    after_number = F.substring(previous, 1, 1).between("0", "9")
-    capitalised = (first != F.lower(first)) & (second != F.upper(second))
     return (
         F.when(first.between("0", "9"), 1)
-        .when(after_number & F.btrim(word, F.lit(PUNCTUATION)).isin(UNITS), 2)
-        .when(capitalised & ~F.substring(previous, -1, 1).isin(".", "!", "?", ""), 3)
+        .when((first != F.lower(first)) & (second != F.upper(second)), 3)
+        .when(word.isin(UNITS), 2)
         .cast("long")
     )
 
 
 def template_windows(table: DataFrame, key: str, window: int) -> DataFrame:
-    """``key``, ``hash`` and ``slots`` of each run of ``window`` words (a power of two) in ``text``.
-
-    ``slots`` holds the words behind placeholders, and null for literal words. Windows in which
-    placeholders outnumber literal words say too little and are left out.
-    """
-    words = table.select(key, F.split(F.btrim("text", F.lit(" \t\r\n\f\x0b")), WORD_BREAK).alias("words"))
-    typed = words.withColumn(
-        "types", F.transform("words", lambda w, i: _slot_type(w, F.when(i > 0, F.get("words", i - 1)).otherwise("")))
-    )
-    runs = typed.select(
-        key,
-        F.zip_with("words", "types", lambda w, t: F.coalesce(t, F.xxhash64(_plain(w)))).alias("hashes"),
-        F.zip_with("words", "types", lambda w, t: F.when(t.isNotNull(), _plain(w))).alias("values"),
-    )
+    """``key``, ``position`` (from 0) and ``hash`` of each run of ``window`` words (a power of two) in ``text``."""
+    hashed = F.transform(_words(F.col("text")), lambda w: F.coalesce(_slot_type(w), F.xxhash64(F.lower(w))))
+    runs = table.select(key, hashed.alias("hashes"))
     length = 1
     while length < window:
         # A run's hash comes from two runs of half its length; runs that reach past the end stay null.
@@ -63,11 +45,8 @@ def template_windows(table: DataFrame, key: str, window: int) -> DataFrame:
         doubled = F.zip_with("hashes", later, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
         runs = runs.withColumn("hashes", doubled)
         length *= 2
-    found = F.transform(
-        "hashes", lambda h, i: F.struct(h.alias("hash"), F.slice("values", i + 1, window).alias("slots"))
-    )
-    literal = F.size(F.filter("slots", lambda v: v.isNull()))
-    return runs.select(key, F.inline(found)).where(F.col("hash").isNotNull() & (literal * 2 >= window))
+    # Not posexplode: the optimiser would add a check for empty arrays and work out all of the above once more for it.
+    return runs.select(key, F.posexplode_outer("hashes").alias("position", "hash")).where("hash IS NOT NULL")
 
 
 def find_benchmark_items(
@@ -76,31 +55,46 @@ def find_benchmark_items(
     """The benchmark items that documents contain, one row per ``doc_id`` and ``item_id``.
 
     An item counts as contained when a document has at least ``min_share`` of
-    its windows (column ``share``) and at most ``max_conflicts`` of its slot values stand for more than
-    one value there. ``changed_slots`` counts the slot values that differ
-    from the item's. Null and short texts (fewer than ``window`` words) match nothing,
-    and repeated rows of either table add nothing.
+    its windows (column ``share``) and at most a share of ``max_conflicts`` of its
+    slot values stand for more than one value there. ``changed_slots`` counts the slot values that
+    differ from the item's. Windows in which placeholders outnumber literal words say too little
+    and don't count. Null and short texts (fewer than ``window`` words) match nothing, and repeated
+    rows of either table add nothing.
     """
-    items = template_windows(benchmark, "item_id", window)
-    totals = items.groupBy("item_id").agg(F.count_distinct("hash").alias("windows"))
-    found = template_windows(documents, "doc_id", window).select("doc_id", "hash", F.col("slots").alias("values"))
-    pairs = F.filter(
-        F.zip_with("slots", "values", lambda ours, theirs: F.struct(ours.alias("item"), theirs.alias("document"))),
-        lambda p: p["item"].isNotNull(),
+    items = benchmark.where("text IS NOT NULL").select("item_id", F.col("text").alias("item_text")).dropDuplicates(["item_id"])
+    literal = F.size(F.filter(F.slice(_words(F.col("item_text")), F.col("position") + 1, window), lambda w: _slot_type(w).isNull()))
+    windows = (
+        template_windows(items.withColumnRenamed("item_text", "text"), "item_id", window)
+        .join(items, "item_id")
+        .where(literal * 2 >= window)
+        .select("item_id", F.col("position").alias("item_at"), "hash")
     )
+    totals = windows.groupBy("item_id").agg(F.count_distinct("hash").alias("windows"))
     matched = (
-        found.join(items, "hash")
+        template_windows(documents, "doc_id", window)
+        .join(windows, "hash")
         .groupBy("doc_id", "item_id")
-        .agg(
-            F.count_distinct("hash").alias("found"),
-            F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
-        )
+        .agg(F.count_distinct("hash").alias("found"), F.collect_set(F.struct("position", "item_at")).alias("places"))
+        .join(totals, "item_id")
+        .withColumn("share", F.col("found") / F.col("windows"))
+        .where(F.col("share") >= min_share)
+        .join(items, "item_id")
+    )
+    # Few documents are left here; only their words are looked at again.
+    both = documents.select("doc_id", "text").join(matched, "doc_id").select(
+        "doc_id", "item_id", "share", "places", _words(F.col("text")).alias("words"), _words(F.col("item_text")).alias("item_words")
     )
+
+    def slots(place: Column) -> Column:
+        pairs = F.zip_with(
+            F.slice("item_words", place["item_at"] + 1, window),
+            F.slice("words", place["position"] + 1, window),
+            lambda ours, theirs: F.struct(ours.alias("item"), theirs.alias("document")),
+        )
+        return F.filter(pairs, lambda p: _slot_type(p["item"]).isNotNull())
+
+    compared = both.withColumn("pairs", F.array_distinct(F.flatten(F.transform("places", slots))))
     values = F.size(F.array_distinct(F.col("pairs.item")))
     changed = F.size(F.filter("pairs", lambda p: p["item"] != p["document"]))
-    return (
-        matched.join(totals, "item_id")
-        .withColumn("share", F.col("found") / F.col("windows"))
-        .where((F.col("share") >= min_share) & (F.size("pairs") - values <= max_conflicts * values))
-        .select("doc_id", "item_id", "share", changed.alias("changed_slots"))
-    )
+    agree = F.size("pairs") - values <= max_conflicts * values
+    return compared.where(agree).select("doc_id", "item_id", "share", changed.alias("changed_slots")).distinct()

@@ -27,7 +27,8 @@ def test_verbatim_and_reparameterised_items(spark):
     )
     assert sorted(rows) == [(0, 0), (1, 0), (6, 0), (7, 0)]
     assert rows[0, 0].changed_slots == 0 and rows[0, 0].share > 0.9
-    assert rows[1, 0].changed_slots == 4
+    # The name, the unit and 300 changed once each; "1,450" is two words, and 120 stands for either.
+    assert rows[1, 0].changed_slots == 5
 
 
 def test_empty_tables(spark):
