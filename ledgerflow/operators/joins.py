@@ -1,11 +1,7 @@
-"""Join helpers.
+"""Join helpers for keys that hold a large share of the rows.
 
-Broadcasting is only safe for a side whose size is known to be bounded.
-``bounded_broadcast`` proves the bound by counting at most ``max_rows + 1``
-rows of the side (cheap: Parquet footers or a short scan) and falls back to a
-shuffle join otherwise. Unbounded dimensions are left to adaptive execution,
-which converts a join to a broadcast only after measuring the shuffled side,
-and splits skewed partitions of the probe side.
+How other joins run is left to Spark, which broadcasts a side below its own
+size threshold and splits skewed partitions at run time.
 """
 
 from __future__ import annotations
@@ -13,38 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def left_enrich(
-    left: DataFrame, right: DataFrame, key: str, columns: list[str], broadcast_rows: int | None = None
-) -> DataFrame:
-    """Left join ``right``'s ``columns`` onto ``left`` by ``key``, keeping ``left``'s column order.
-
-    Unmatched left rows keep NULLs. ``broadcast_rows`` enables a checked broadcast.
-    """
-    side = right.select(key, *columns)
-    if broadcast_rows is not None:
-        side = bounded_broadcast(side, broadcast_rows)
-    return left.join(side, key, "left").select(*left.columns, *columns)
-
-
-def anti_join(left: DataFrame, right: DataFrame, key: str | list[str]) -> DataFrame:
-    """Rows of ``left`` whose key does not occur in ``right``."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return left.join(right.select(*keys), keys, "left_anti")
-
-
-def semi_join(left: DataFrame, right: DataFrame, key: str | list[str]) -> DataFrame:
-    keys = [key] if isinstance(key, str) else list(key)
-    return left.join(right.select(*keys), keys, "left_semi")
-
 
 def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     """Keys holding at least ``share`` of the rows of ``df`` (non-null keys only).
@@ -83,6 +47,10 @@ def skew_split_left_join(
     side = right.select(key, *columns)
     hot_side = F.broadcast(side.join(hot, key, "left_semi"))
     hot_rows = left.join(hot, key, "left_semi").join(hot_side, key, "left")
-    cold_rows = left.join(hot, key, "left_anti").join(side, key, "left")
+    cold_rows = left.where(F.col(key).isNotNull()).join(hot, key, "left_anti").join(side, key, "left")
     out = [*left.columns, *columns]
-    return hot_rows.select(*out).unionByName(cold_rows.select(*out))
+    # A null key matches nothing; its rows stay out of the join, where they would all share one partition.
+    unkeyed = left.where(F.col(key).isNull()).select(
+        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in columns]
+    )
+    return hot_rows.select(*out).unionByName(cold_rows.select(*out)).unionByName(unkeyed)

@@ -52,11 +52,6 @@ def at_least(column: str, low, name: str | None = None) -> Rule:
     return Rule(name or f"{column}_at_least", ~F.coalesce(F.col(column) >= low, F.lit(False)))
 
 
-def below(column: str, bound, name: str | None = None) -> Rule:
-    """Rows whose value is below ``bound``; a NULL value passes."""
-    return Rule(name or f"{column}_below", F.coalesce(F.col(column) < bound, F.lit(False)))
-
-
 def status_of(violations: Column) -> Column:
     return F.when(violations == 0, F.lit("passed")).otherwise(F.lit("failed"))
 

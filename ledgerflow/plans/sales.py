@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import month_number, month_text
 from ledgerflow.operators.dedupe import distinct_by_key
-from ledgerflow.operators.joins import bounded_broadcast, skew_split_left_join
+from ledgerflow.operators.joins import skew_split_left_join
 from ledgerflow.operators.quality import Rule, at_least, not_null, offending_rows, passing_rows, run_checks
-from ledgerflow.session import run_dir
+from ledgerflow.session import checkpointed, run_dir
 from ledgerflow.sources.csv import read_csv_typed, write_csv
 from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.text import labelled_lines, two_decimals, write_report
 
-PRODUCT_BROADCAST_ROWS = 1_000_000
 ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "amount", "order_date"]
 
 
@@ -58,9 +57,7 @@ def enrich(
     Customers holding at least 1% of the orders are joined by broadcast of
     their (few) rows, the rest by a shuffle join (see ``skew_split_left_join``).
     """
-    prod = bounded_broadcast(
-        products.select("product_id", "product_name", "category", "base_price"), PRODUCT_BROADCAST_ROWS
-    )
+    prod = products.select("product_id", "product_name", "category", "base_price")
     with_customer = skew_split_left_join(
         orders, customers, "customer_id", ["name", "email", "join_date"], HOT_CUSTOMER_SHARE, hot_from
     )
@@ -124,7 +121,7 @@ def product_totals_of(orders: DataFrame, products: DataFrame) -> DataFrame:
         F.count("amount").alias("amounts"),
         F.count(F.lit(1)).alias("orders"),
     )
-    return _by_name(per_id, bounded_broadcast(products, PRODUCT_BROADCAST_ROWS), "product_id", "product_name")
+    return _by_name(per_id, products, "product_id", "product_name")
 
 
 def customer_means_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -141,17 +138,19 @@ def monthly_of(orders: DataFrame) -> DataFrame:
 def top_orders_of(orders: DataFrame, customers: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` largest orders by amount (ties: smaller order id), with names.
 
-    The top rows are chosen from the orders alone (a distributed top-k) and
-    only those few rows are joined to customers and products.
+    The top rows are chosen from the orders alone (a distributed top-k).
+    Customers and products are first reduced to the few ids among them, so
+    that neither table is shuffled.
     """
     with_amount = orders.where(F.col("amount").isNotNull())
     top = with_amount.orderBy(F.desc("amount"), F.asc("order_id")).limit(n)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("amount"), F.asc("order_id"))).cast("int")
     )
-    joined = F.broadcast(ranked).join(customers.select("customer_id", "name"), "customer_id", "left").join(
-        products.select("product_id", "product_name"), "product_id", "left"
-    )
+    ranked = checkpointed(ranked)  # n rows
+    named = customers.select("customer_id", "name").join(F.broadcast(ranked), "customer_id", "left_semi")
+    sold = products.select("product_id", "product_name").join(F.broadcast(ranked), "product_id", "left_semi")
+    joined = ranked.join(named, "customer_id", "left").join(sold, "product_id", "left")
     return joined.select("rank", "order_id", "order_date", "name", "product_name", "amount")
 
 
@@ -274,9 +273,7 @@ def category_month_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     monthly = orders.groupBy("product_id", month_text("order_date").alias("order_month")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue")
     )
-    products = bounded_broadcast(
-        sales_products(spark, base_dir).select("product_id", "category"), PRODUCT_BROADCAST_ROWS
-    )
+    products = sales_products(spark, base_dir).select("product_id", "category")
     joined = monthly.join(products, "product_id", "left")
     return joined.groupBy("category", "order_month").agg(
         F.sum("orders").cast("bigint").alias("orders"), money_sum("revenue").alias("revenue")
@@ -399,7 +396,7 @@ def run_sales_etl(spark: SparkSession, base_dir: str, out_dir: str, strict: bool
     """Validate, quarantine, extract, enrich, load and report.
 
     Writes under ``out_dir``: staged copies and their row counts
-    (``extract/``), invalid orders (``quarantine/``), the enriched CSV
+    (``extract/``), invalid orders and those too large for the table (``quarantine/``), the enriched CSV
     (``enriched/``), the typed ``customer_orders`` table
     (``customer_orders/``) and two text reports over the valid orders
     (``reports/``). Returns the loaded table.
@@ -419,7 +416,8 @@ def run_sales_etl(spark: SparkSession, base_dir: str, out_dir: str, strict: bool
     customers = raw_customers.dropDuplicates(["customer_id"])
     orders = raw_orders.dropDuplicates(["order_id"])
     products = sales_products(spark, base_dir)
-    rules = order_rules()
+    too_large = F.coalesce(F.abs("amount") >= 100_000_000, F.lit(False))
+    rules = [*order_rules(), Rule("amount_fits_table", too_large)]
     offending_rows(orders, rules).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     valid = passing_rows(orders, rules)
     customer_orders(valid, customers, products, hot_from=raw_orders).write.mode("overwrite").parquet(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import bounded_broadcast
 from ledgerflow.sources.tables import read_table
 
 # Foreign-key relations checked by ``orphan_keys``: (child table, key column, parent table).
@@ -15,7 +14,6 @@ RELATIONS = [
     ("enrollments", "student_id", "school_students"),
     ("enrollments", "course_id", "courses"),
 ]
-COURSE_BROADCAST_ROWS = 1_000_000
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str, relation: str) -> DataFrame:
@@ -46,7 +44,7 @@ def enrollment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("student_id").alias("students"),
         F.count("grade").alias("graded"),
     )
-    courses = bounded_broadcast(read_table(spark, base_dir, "courses").select("course_id", "course_name"), COURSE_BROADCAST_ROWS)
+    courses = read_table(spark, base_dir, "courses").select("course_id", "course_name")
     joined = courses.join(per_course, "course_id", "left")
     return joined.select(
         "course_id", "course_name",
@@ -63,7 +61,7 @@ def course_grade_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     per = enrollments.groupBy("course_id", F.upper(F.trim("grade")).alias("grade")).agg(
         F.count(F.lit(1)).alias("enrollments")
     )
-    courses = bounded_broadcast(read_table(spark, base_dir, "courses").select("course_id"), COURSE_BROADCAST_ROWS)
+    courses = read_table(spark, base_dir, "courses").select("course_id")
     return per.join(courses, "course_id", "left_semi").select("course_id", "grade", "enrollments")
 
 

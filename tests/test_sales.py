@@ -48,48 +48,44 @@ def _tables(spark, tmp_path, orders, customers, products):
     return str(base)
 
 
-def test_eight_order_golden(spark, tmp_path):
-    """The small sales example: totals, best customer and product, ties and rounding."""
+def test_summary_of_a_small_shop(spark, tmp_path):
+    """Totals, best customer and product, a mean that ends in .125, a repeat customer and two months."""
     import datetime as d
     from decimal import Decimal as D
 
     # Made-up customers, products and orders for the test.
-    customers = [
-        (1, "Alice Johnson", "alice@example.com", d.date(2023, 1, 15)),
-        (2, "Bob Smith", "bob@example.com", d.date(2023, 2, 20)),
-        (3, "Charlie Brown", "charlie@example.com", d.date(2023, 3, 10)),
-        (4, "Diana Prince", "diana@example.com", d.date(2023, 4, 5)),
-        (5, "Eve Wilson", "eve@example.com", d.date(2023, 5, 12)),
-    ]
-    products = [
-        (201, "Laptop", "Electronics", D("1200")), (202, "Monitor", "Electronics", D("300")),
-        (203, "Keyboard", "Accessories", D("80")), (204, "Mouse", "Accessories", D("25")),
-        (205, "Tablet", "Electronics", D("400")), (206, "Headphones", "Audio", D("100")),
-    ]
+    customers = [(11, "Ines Okafor", None, None), (12, "Tomas Lindqvist", None, None), (13, "Yuki Farah", None, None)]
+    products = [(71, "Kettle", "Kitchen", D("40")), (72, "Lamp", "Light", D("55")), (73, "Rug", None, D("210"))]
+    spring, later = d.date(2024, 3, 30), d.date(2024, 4, 2)
     orders = [
-        (101, 1, 201, D("1200"), d.date(2023, 10, 1)), (102, 2, 202, D("300"), d.date(2023, 10, 2)),
-        (103, 1, 203, D("80"), d.date(2023, 10, 3)), (104, 3, 204, D("25"), d.date(2023, 10, 4)),
-        (105, 4, 205, D("400"), d.date(2023, 10, 5)), (106, 5, 206, D("100"), d.date(2023, 10, 6)),
-        (107, 2, 202, D("305"), d.date(2023, 9, 6)), (108, 3, 204, D("23"), d.date(2023, 9, 15)),
+        (1, 11, 71, D("40.50"), spring), (2, 11, 72, D("60"), later), (3, 12, 73, D("210"), later), (4, 13, 71, D("41"), later),
+        (5, 11, 73, D("199.50"), later), (6, 13, 72, D("55"), spring), (7, 12, 71, D("39"), later), (8, 13, 71, D("44"), later),
     ]
     base = _tables(spark, tmp_path, orders, customers, products)
     s = sales.sales_summary(spark, base).first()
-    assert (s.total_orders, s.total_revenue, s.avg_order_value) == (8, D("2433.00"), 304.125)
-    assert (s.unique_customers, s.unique_products, s.total_products) == (5, 6, 8)
-    assert (s.top_customer, s.top_customer_spending) == ("Alice Johnson", D("1280.00"))
-    assert (s.top_product, s.top_product_spending) == ("Laptop", D("1200.00"))
-    top = [(r.order_id, r.amount) for r in sales.top_orders(spark, base).orderBy("rank").collect()]
-    assert top == [(101, D("1200.00")), (105, D("400.00")), (107, D("305.00"))]
-    months = {r.order_month: r.orders for r in sales.monthly_orders(spark, base).collect()}
-    assert months == {"2023-09": 2, "2023-10": 6}
-    means = {r.name: r.mean_amount for r in sales.customer_mean_order(spark, base).collect()}
-    assert means == {"Alice Johnson": 640.0, "Bob Smith": 302.5, "Charlie Brown": 24.0,
-                     "Diana Prince": 400.0, "Eve Wilson": 100.0}
+    assert (s.total_orders, s.total_revenue, s.avg_order_value) == (8, D("689.00"), 86.125)
+    assert (s.unique_customers, s.unique_products, s.total_products) == (3, 3, 8)
+    assert (s.top_customer, s.top_customer_spending) == ("Ines Okafor", D("300.00"))
+    assert (s.top_product, s.top_product_spending) == ("Rug", D("409.50"))
+    top = [(r.order_id, r.name, r.product_name) for r in sales.top_orders(spark, base).orderBy("rank").collect()]
+    assert top == [(3, "Tomas Lindqvist", "Rug"), (5, "Ines Okafor", "Rug"), (2, "Ines Okafor", "Lamp")]
+    assert {r.order_month: r.orders for r in sales.monthly_orders(spark, base).collect()} == {"2024-03": 2, "2024-04": 6}
     lines = [r.line for r in sales.sales_report_lines(spark, base).where("report = 'summary'").orderBy("line_no").collect()]
-    assert "Average order value: 304.12" in lines
+    assert "Average order value: 86.12" in lines
     assert sorted(r.route for r in sales.quality_gate(spark, base).collect()) == ["customers", "orders"]
 
 
+def test_orders_too_large_for_the_table_are_quarantined(spark, tmp_path):
+    from decimal import Decimal as D
+
+    orders = [(1, 1, 10, D("250000000.00"), None), (2, 1, 10, D("99999999.99"), None), (3, None, 10, D("5"), None)]
+    base = _tables(spark, tmp_path, orders, [(1, "n", None, None)], [(10, "p", None, D("1"))])
+    loaded = sales.run_sales_etl(spark, base, str(tmp_path / "out"))
+    assert [r.order_id for r in loaded.collect()] == [2]
+    aside = spark.read.parquet(str(tmp_path / "out/quarantine")).collect()
+    assert {r.order_id: r.broken_rules for r in aside} == {1: ["amount_fits_table"], 3: ["customer_id_not_null"]}
+
+
 def test_ties_unknown_customers_and_gate(spark, tmp_path):
     import datetime as d
     from decimal import Decimal as D
