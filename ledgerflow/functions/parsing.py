@@ -24,8 +24,6 @@ NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 BATCH_FILE_NAME = r"^orders_([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})[.]csv\z"
 
 MONEY = "decimal(12,2)"
-# Wide enough to read any amount that could fit MONEY after rounding, exactly.
-WIDE_NUMBER = "decimal(38,18)"
 MAX_STATUS_LENGTH = 50
 
 
@@ -42,13 +40,33 @@ def lenient_timestamp(c: Column | str) -> Column:
     )
 
 
+def _without_exponent(c: Column) -> Column:
+    """A number with exponent as plain digits with up to three decimals; NULL from 10**30 on."""
+    digits = F.concat(F.regexp_extract(c, r"^[+-]?([0-9]*)", 1), F.regexp_extract(c, r"[.]([0-9]*)", 1))
+    whole = F.length(F.regexp_extract(c, r"^[+-]?([0-9]*)", 1))
+    exponent = F.regexp_extract(c, r"[eE]([+-]?[0-9]+)\z", 1)
+    # An exponent too long for an int is as good as an endless one.
+    far = F.when(exponent.startswith("-"), -1_000_000_000).otherwise(1_000_000_000)
+    significant = F.ltrim(digits, F.lit("0"))
+    point = whole - (F.length(digits) - F.length(significant)) + F.coalesce(exponent.try_cast("int").cast("bigint"), far)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), F.least(-point, F.lit(3)).cast("int")), significant.substr(1, 3))
+    at = F.least(point, F.lit(30)).cast("int")
+    large = F.concat(
+        F.rpad(F.substring(significant, F.lit(1), at), at, "0"), F.lit("."), F.substring(significant, at + 1, F.lit(3))
+    )
+    plain = F.when(significant == "", "0").when(point <= 0, small).when(point <= 30, large)
+    return F.concat(F.when(c.startswith("-"), "-").otherwise(""), plain)
+
+
 def parse_amount(c: Column | str, money_type: str = MONEY) -> Column:
-    """Text to money rounded half away from zero; NULL when unreadable or too wide."""
+    """Text to money rounded half away from zero; NULL when unreadable or too wide.
+
+    Only the third decimal decides the rounding, so further ones are cut off, not rounded first.
+    """
     c = _col(c)
-    return F.when(
-        c.rlike(NUMBER_TEXT),
-        F.round(c.try_cast(WIDE_NUMBER), 2).try_cast(money_type),
-    )
+    plain = F.when(c.rlike("[eE]"), _without_exponent(c)).otherwise(c)
+    three_decimals = F.regexp_replace(plain, r"([.][0-9]{3})[0-9]+\z", "$1")
+    return F.when(c.rlike(NUMBER_TEXT), F.round(three_decimals.try_cast("decimal(38,3)"), 2).try_cast(money_type))
 
 
 def landed_at(c: Column | str) -> Column:

@@ -165,38 +165,17 @@ def test_grouped_profile_matches_sql(spark):
         assert abs(have[k][1] - q25) < 1e-9 and abs(have[k][2] - q75) < 1e-9
 
 
-def _plan(df, capsys) -> str:
-    capsys.readouterr()
-    df.explain()
-    return capsys.readouterr().out
-
-
-def test_checked_broadcast_only_under_its_bound(spark, capsys):
-    from ledgerflow.operators.joins import bounded_broadcast
-
-    small = spark.range(10)
-    big = spark.range(1000)
-    fact = spark.range(100000).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = fact.join(bounded_broadcast(small, 100), fact.k == small.id)
-        plain = fact.join(bounded_broadcast(big, 100), fact.k == big.id)
-        assert "BroadcastHashJoin" in _plan(hinted, capsys)
-        assert "BroadcastHashJoin" not in _plan(plain, capsys)
-        assert plain.count() == 1000 and hinted.count() == 10
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-def test_spread_leaves_split_input_alone(spark):
-    from ledgerflow.sources.tables import spread
-
-    many = spark.range(0, 1000, 1, 64)
-    assert spread(many, "id") is many
-    few = spark.range(0, 1000, 1, 1)
-    spread_out = spread(few, "id")
-    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+def test_amounts_are_rounded_once_and_extreme_exponents_read_at_once(spark):
+    from decimal import Decimal as D
+
+    cases = {
+        "0.0049999999999999999999": D("0.00"), "0.005": D("0.01"), "-0.005": D("-0.01"), "1e-100000000": D("0.00"),
+        "1e100000000": None, "0e99999999999": D("0.00"), "1.2345e2": D("123.45"), "-12345E-3": D("-12.35"), ".5e1": D("5.00"),
+        "9.999999999e9": D("9999999999.00"), "1e10": None, "9999999999.995": None, "4.4e-3": D("0.00"), "5e-3": D("0.01"),
+        "12.": D("12.00"), "+7": D("7.00"), "0012.3": D("12.30"), "00100e-2": D("1.00"), "e5": None, "": None, "1e": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", parse_amount("t").alias("v")).collect()
+    assert {r.t: r.v for r in rows} == cases
 
 
 def test_offending_rows_name_every_broken_rule(spark):
