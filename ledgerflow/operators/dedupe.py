@@ -24,17 +24,6 @@ def earliest_per_key(
     )
 
 
-def latest_per_key(
-    df: DataFrame, key: str | list[str], order_by: str, values: list[str]
-) -> DataFrame:
-    """As :func:`earliest_per_key`, from the row with the greatest ``order_by``."""
-    keys = [key] if isinstance(key, str) else list(key)
-    picked = F.max(F.struct(F.col(order_by), *[F.col(v) for v in values])).alias("_pick")
-    return df.groupBy(*keys).agg(picked).select(
-        *keys, F.col(f"_pick.{order_by}").alias(order_by), *[F.col(f"_pick.{v}").alias(v) for v in values]
-    )
-
-
 def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     """Drop repeated rows of a table whose rows with an equal key are copies."""
     keys = [key] if isinstance(key, str) else list(key)

@@ -37,6 +37,7 @@ from ledgerflow.sources.paths import read_parquet_if_present
 VALUE_COLUMNS = ["order_ts", "customer_id", "amount", "status"]
 KEY = "order_id"
 LEDGER = "_ledger"
+LEDGER_SCHEMA = "batch_file string, rows_read bigint, rows_inserted bigint, outcome string"
 
 
 @dataclass
@@ -52,8 +53,10 @@ class AppendTable:
         parts = []
         if self.base:
             parts.append(spark.read.schema(self.schema).parquet(self.base).select(*cols))
-        loaded = read_parquet_if_present(spark, self.loads)
-        if loaded is not None and "load_id" in loaded.columns:
+        loaded, ledger = read_parquet_if_present(spark, self.loads), self.ledger(spark)
+        if loaded is not None and ledger is not None:
+            # A load whose job stopped before its ledger entry was written doesn't count.
+            loaded = loaded.join(ledger.select("load_id").distinct(), "load_id", "left_semi")
             if exclude_load is not None:
                 loaded = loaded.where(F.col("load_id") != exclude_load)
             parts.append(loaded.select(*[F.col(c).cast(self.schema[c].dataType) for c in cols]))
@@ -73,8 +76,13 @@ class AppendTable:
         rows.sortWithinPartitions(KEY).write.mode("overwrite").parquet(f"{self.loads}/load_id={load_id}")
 
     def record(self, entries: DataFrame, load_id: str) -> None:
+        """Write the ledger entries of a load, which makes its rows part of the table."""
         entries.write.mode("overwrite").parquet(f"{self.loads}/{LEDGER}/load_id={load_id}")
 
+    def record_rows(self, spark: SparkSession, load_id: str) -> None:
+        """The ledger entry of a load that isn't decided file by file."""
+        self.record(spark.createDataFrame([(None, None, None, "rows")], LEDGER_SCHEMA), load_id)
+
 
 def create_if_absent(spark: SparkSession, table: AppendTable) -> None:
     """Create the table's loads folder with an empty, typed first load when it does not exist."""
@@ -200,11 +208,20 @@ def load_files(spark: SparkSession, table: AppendTable, pending: DataFrame) -> D
 
 
 def load_pending_files(spark: SparkSession, table: AppendTable, lines: DataFrame) -> DataFrame:
-    """Load the files of ``lines`` that the table's ledger has not seen; returns the ledger entries of this load."""
+    """Load the files of ``lines`` that the table's ledger has not seen.
+
+    Returns one row per file of the table's ledger: those of this load, and earlier ones as
+    they were decided then, with 0 rows inserted.
+    """
+    ledger = table.ledger(spark)
     # Only the files of this load: parsed once, read by the decision passes and the insert.
     pending = pending_lines(spark, table, lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return load_files(spark, table, pending)
+        report = load_files(spark, table, pending)
+        if ledger is None:
+            return report
+        earlier = ledger.where("batch_file IS NOT NULL").withColumn("rows_inserted", F.lit(0).cast("bigint"))
+        return report.unionByName(earlier.select(*report.columns))
     finally:
         pending.unpersist()
 

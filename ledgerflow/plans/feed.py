@@ -23,7 +23,7 @@ from ledgerflow.operators.aggregates import top_k
 from ledgerflow.operators.order_lines import counted_orders, invalid_lines, parse_order_lines, valid_lines
 from ledgerflow.session import run_dir
 from ledgerflow.sources.csv import read_csv_typed, write_csv
-from ledgerflow.sources.tables import read_table, spread
+from ledgerflow.sources.tables import read_table
 
 LATE_AFTER_SECONDS = 3600
 MICROS = 1_000_000
@@ -34,9 +34,8 @@ def feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parsed_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed lines. Parsing is the expensive step, so input with fewer splits than the
-    cluster's parallelism is spread by order id first (a no-op on large inputs)."""
-    return parse_order_lines(spread(feed(spark, base_dir), "order_id"))
+    """Landed lines with typed values and, where a line is invalid, the reason."""
+    return parse_order_lines(feed(spark, base_dir))
 
 
 def orders_of_feed(spark: SparkSession, base_dir: str) -> DataFrame:

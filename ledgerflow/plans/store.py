@@ -42,7 +42,7 @@ from ledgerflow.operators.order_lines import ORDER_COLUMNS, parse_order_lines
 from ledgerflow.operators.quality import RESULT_SCHEMA, verdict
 from ledgerflow.plans import feed as feed_plans
 from ledgerflow.session import run_dir
-from ledgerflow.sources.tables import read_table, spread, table_path
+from ledgerflow.sources.tables import read_table, table_path
 
 # The order table's contract: column names and type families, in order.
 ORDER_CONTRACT = [
@@ -228,13 +228,14 @@ def ingest_rows(spark: SparkSession, table: AppendTable, lines: DataFrame, quara
     inserts, rejected = row_level_inserts(parsed, current)
     rejected.write.mode("overwrite").parquet(f"{quarantine}/load_id={load_id}")
     table.append(inserts, load_id)
+    table.record_rows(spark, load_id)
     return table.read(spark)
 
 
 def ingest_valid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "ingest_valid_rows")
     table = store_table(spark, base_dir, f"{out}/orders")
-    return ingest_rows(spark, table, spread(feed_plans.feed(spark, base_dir), "order_id"), f"{out}/quarantine")
+    return ingest_rows(spark, table, feed_plans.feed(spark, base_dir), f"{out}/quarantine")
 
 
 def upsert_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,7 +249,7 @@ def upsert_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
 def incremental_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file: lines read and orders inserted by the insert-only load, in file-name order."""
     table = store_table(spark, base_dir, f"{run_dir(spark, 'incremental_load')}/orders")
-    lines = parse_order_lines(spread(feed_plans.feed(spark, base_dir), "order_id"))
+    lines = parse_order_lines(feed_plans.feed(spark, base_dir))
     return load_pending_files(spark, table, lines)
 
 
@@ -266,7 +267,7 @@ def run_order_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     from ledgerflow.operators.aggregates import grouped_numeric_profile
 
     table = store_table(spark, base_dir, f"{out_dir}/orders")
-    raw = pending_lines(spark, table, spread(feed_plans.feed(spark, base_dir), "order_id"))
+    raw = pending_lines(spark, table, feed_plans.feed(spark, base_dir))
     pending = parse_order_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         preview = f"{out_dir}/preview"

@@ -10,5 +10,7 @@ def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet dataset at ``path``, or None when the folder is missing or holds no data files."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

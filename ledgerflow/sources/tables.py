@@ -18,25 +18,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` only when its scan yields fewer partitions than
-    the cluster runs tasks at once.
-
-    Large inputs already arrive in many splits and are returned as they are;
-    a small input held in one or two large row groups would otherwise be
-    parsed by one or two tasks. Partitioning by the key a later aggregation
-    groups on lets that aggregation reuse the partitioning.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
-
-
-def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, base_dir, n) for n in names]
-
-
 def register_views(spark: SparkSession, base_dir: str, names: list[str]) -> None:
     """Make each table of ``base_dir`` queryable by name in Spark SQL (session-scoped views)."""
     for name in names:

@@ -22,13 +22,6 @@ def labelled_lines(source: DataFrame, items: list[tuple[str, Column]], start: in
     )
 
 
-def title_line(source_spark_df: DataFrame, text: str, line_no: int) -> DataFrame:
-    """A single fixed line (a title or a section heading) at ``line_no``."""
-    return source_spark_df.sparkSession.range(1).select(
-        F.lit(line_no).cast("bigint").alias("line_no"), F.lit(text).alias("line")
-    )
-
-
 def two_decimals(c: Column) -> Column:
     """A number as text with exactly two decimals (the binary value rounded half to even)."""
     return F.call_function("format_number", c.cast("double"), F.lit("0.00"))

@@ -99,6 +99,7 @@ def start_order_ingest(
         valid = parsed.where(F.col("reason").isNull()).join(present, "order_id", "left_anti")
         inserts = earliest_per_key(valid, "order_id", "batch_file", VALUE_COLUMNS).select("order_id", *VALUE_COLUMNS)
         table.append(inserts, tag)
+        table.record_rows(batch.sparkSession, tag)
         parsed.unpersist()
 
     return _start(feed_stream(spark, landing_dir), load_batch, checkpoint, available_now, processing_time)

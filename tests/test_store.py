@@ -94,8 +94,8 @@ def test_repeated_existing_key_is_filtered_and_rerun_inserts_nothing(spark, tmp_
     r = load_pending_files(spark, table, lines).first()
     assert (r.rows_read, r.rows_inserted, r.outcome) == (3, 1, "loaded")
     assert sorted(x.order_id for x in table.read(spark).collect()) == [1, 2, 3]
-    again = load_pending_files(spark, table, lines)
-    assert again.count() == 0
+    (again,) = load_pending_files(spark, table, lines).collect()
+    assert (again.batch_file, again.rows_read, again.rows_inserted, again.outcome) == ("f1", 3, 0, "loaded")
     assert table.read(spark).count() == 3
 
 
@@ -106,6 +106,26 @@ def test_repeated_new_key_rejects_the_file(spark, tmp_path):
     assert table.read(spark).count() == 2
 
 
+def test_load_that_stopped_before_its_ledger_entry_does_not_count(spark, tmp_path, monkeypatch):
+    """f1 repeats the new id 9 and must stay rejected, although a stopped run had inserted 9 from f2."""
+    first = [("f1", 9), ("f1", 9), ("f2", 9), ("f2", 10)]
+    table = _target(spark, tmp_path, [])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(AppendTable, "record", stop)
+        with pytest.raises(RuntimeError):
+            load_pending_files(spark, table, _lines(spark, first))
+    assert table.read(spark).count() == 0
+    got = load_pending_files(spark, table, _lines(spark, [*first, ("f3", 11)])).collect()
+    assert {r.batch_file: (r.rows_inserted, r.outcome) for r in got} == {
+        "f1": (0, "rejected"), "f2": (2, "loaded"), "f3": (1, "loaded")
+    }
+    assert sorted(r.order_id for r in table.read(spark).collect()) == [9, 10, 11]
+
+
 def test_earlier_load_unblocks_a_later_repeat(spark, tmp_path):
     """f2 repeats id 5, which f1 inserts first, so f2 loads; f3 repeats id 9, new, so it is rejected."""
     table = _target(spark, tmp_path, [])
