@@ -38,31 +38,26 @@ CYRILLIC = "абвгдежзиклмнопрстуфхцчшщэюя"
 DIGITS = "0123456789"
 
 
-def _kind(entity: Column) -> Column:
-    """Which of :data:`KINDS` a found entity is."""
-    checks = [F.when(F.regexp_like(entity, F.lit(f"^(?:{pattern})$")), kind) for kind, pattern in KINDS.items()]
-    return F.coalesce(*checks)
-
-
-def _pass(characters: Column, alphabets: list[str], key: str) -> Column:
+def _pass(characters: Column, alphabets: Column, key: str) -> Column:
     """Shift each character within its alphabet by a keyed hash of the characters before it."""
     start = F.struct(F.array().cast("array<string>").alias("out"), F.xxhash64(F.lit(key)).alias("state"))
 
     def step(done: Column, character: Column) -> Column:
         small = F.lower(character)
-        moved = character
-        for alphabet in alphabets:
-            place = F.instr(F.lit(alphabet), small)
-            shifted = F.substring(F.lit(alphabet), F.pmod(place - 1 + done["state"], F.lit(len(alphabet))).cast("int") + 1, 1)
-            moved = F.when(place > 0, F.when(small == character, shifted).otherwise(F.upper(shifted))).otherwise(moved)
+        moved = F.transform(
+            F.filter(alphabets, lambda a: F.instr(a, small) > 0),
+            lambda a: F.substring(a, F.pmod(F.instr(a, small) - 1 + done["state"], F.length(a)).cast("int") + 1, F.lit(1)),
+        )
+        shifted = F.when(small == character, F.get(moved, 0)).otherwise(F.upper(F.get(moved, 0)))
         return F.struct(
-            F.concat(done["out"], F.array(moved)).alias("out"), F.xxhash64(done["state"], small).alias("state")
+            F.concat(done["out"], F.array(F.coalesce(shifted, character))).alias("out"),
+            F.xxhash64(done["state"], small).alias("state"),
         )
 
     return F.aggregate(characters, start, step)["out"]
 
 
-def _cipher(text: Column, alphabets: list[str], key: str) -> Column:
+def _cipher(text: Column, alphabets: Column, key: str) -> Column:
     forward = _pass(F.split(text, ""), alphabets, key)
     return F.array_join(F.reverse(_pass(F.reverse(forward), alphabets, key + "/back")), "")
 
@@ -80,19 +75,16 @@ def _address(ip: Column, key: str) -> Column:
 
 def surrogate(entity: Column, key: str) -> Column:
     """The replacement for one found entity."""
-    letters = [VOWELS, CONSONANTS, ACCENTED, CYRILLIC]
-    country = F.regexp_extract(entity, r"^(\+[0-9]{1,3})[ .(-]", 1)
-    title = F.regexp_extract(entity, rf"^(?:{'|'.join(TITLES)})\.? ", 0)
-    ending = F.regexp_extract(entity, "[aeiou]$", 0)
-    name = entity.substr(F.length(title) + F.lit(1), F.length(entity) - F.length(title) - F.length(ending))
-    kind = _kind(entity)
-    return (
-        F.when(kind == "email", F.concat(_cipher(entity, [*letters, DIGITS], key), F.lit(".example")))
-        .when(kind == "secret", _cipher(entity, [DIGITS, "abcdef"], key))
-        .when(kind == "ip", _address(entity, key))
-        .when(kind == "name", F.concat(title, _cipher(name, letters, key), ending))
-        .otherwise(F.concat(country, _cipher(entity.substr(F.length(country) + F.lit(1), F.length(entity)), [DIGITS], key)))
-    )
+    # A country code or a title stays in front, and the last vowel of a name at its end.
+    front = F.regexp_extract(entity, rf"^(?:\+[0-9]{{1,3}}(?=[ .(-])|(?:{'|'.join(TITLES)})\.? )", 0)
+    named = F.regexp_like(front, F.lit(" $"))
+    back = F.when(named, F.regexp_extract(entity, "[aeiou]$", 0)).otherwise("")
+    middle = entity.substr(F.length(front) + F.lit(1), F.length(entity) - F.length(front) - F.length(back))
+    hexadecimal = F.regexp_like(entity, F.lit("^[0-9a-fA-F]{32,}$"))
+    words = F.array(*map(F.lit, [DIGITS, VOWELS, CONSONANTS, ACCENTED, CYRILLIC]))
+    alphabets = F.when(hexadecimal, F.array(F.lit(DIGITS), F.lit("abcdef"))).otherwise(words)
+    moved = F.concat(front, _cipher(middle, alphabets, key), back, F.when(entity.contains("@"), ".example").otherwise(""))
+    return F.when(F.regexp_like(entity, F.lit(f"^{KINDS['ip']}$")), _address(entity, key)).otherwise(moved)
 
 
 def find_entities(text: Column) -> Column:
