@@ -89,9 +89,14 @@ class QualityModel:
         """Probability, from 0 to 1, that a text with these statistics is of good quality."""
         if not self.trained:
             return F.lit(self.constant)
-        x = [statistics[i] for i in range(len(STATISTICS))]
-        margin = self.good.log_density(x) - self.bad.log_density(x)
-        return 1.0 / (1.0 + F.exp(-F.greatest(F.least(margin, F.lit(500.0)), F.lit(-500.0))))
+
+        def logistic(values: Column) -> Column:
+            x = [values[i] for i in range(len(STATISTICS))]
+            margin = self.good.log_density(x) - self.bad.log_density(x)
+            return 1.0 / (1.0 + F.exp(-F.greatest(F.least(margin, F.lit(500.0)), F.lit(-500.0))))
+
+        # Inside a lambda the statistics have a name; else the optimiser would copy their expression into every term.
+        return F.transform(F.array(statistics), logistic)[0]
 
 
 def fit_quality(labelled: DataFrame, shrinkage: float = 0.1, diagonal: float = 0.05) -> QualityModel:
