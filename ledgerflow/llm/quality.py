@@ -32,27 +32,33 @@ def _share(part: Column, whole: Column) -> Column:
 def text_statistics(text: Column) -> Column:
     """The vector of :data:`STATISTICS` for a text, as an array of doubles; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    length = F.length(text)
     words = F.split(text, WORD_BREAK)
-    n_words = F.size(words)
 
     def count(kind: str) -> Column:
-        return length - F.length(F.regexp_replace(text, kind, ""))
-
-    letters_lower, letters_upper = count(r"\p{Ll}+"), count(r"\p{Lu}+")
-    digits, space = count("[0-9]+"), count(r"\s+")
-    visible = length - space
-    return F.array(
-        F.log1p(n_words),
-        F.log((visible + 1.0) / (n_words + 1.0)),
-        _share(F.size(F.array_distinct(words)), n_words),
-        _share(letters_lower, visible),
-        _share(letters_upper, visible),
-        _share(visible - letters_lower - letters_upper - digits, visible),
-        _share(digits, visible),
-        F.log((n_words + 1.0) / (F.size(F.split(text, "\n")) + 1.0)),
+        return F.length(text) - F.length(F.regexp_replace(text, kind, ""))
+
+    counts = F.array(
+        F.length(text), count(r"\s+"), count(r"\p{Ll}+"), count(r"\p{Lu}+"), count("[0-9]+"),
+        F.size(words), F.size(F.array_distinct(words)), F.size(F.split(text, "\n")),
     )
 
+    def squash(c: Column) -> Column:
+        length, space, lower, upper, digits, n_words, distinct, lines = (c[i] for i in range(8))
+        visible = length - space
+        return F.array(
+            F.log1p(n_words),
+            F.log((visible + 1.0) / (n_words + 1.0)),
+            _share(distinct, n_words),
+            _share(lower, visible),
+            _share(upper, visible),
+            _share(visible - lower - upper - digits, visible),
+            _share(digits, visible),
+            F.log((n_words + 1.0) / (lines + 1.0)),
+        )
+
+    # Inside a lambda the counts have a name, so that each is taken once.
+    return F.transform(F.array(counts), squash)[0]
+
 
 @dataclass(frozen=True)
 class ClassDensity:
