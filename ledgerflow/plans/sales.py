@@ -1,8 +1,7 @@
 """Sales ETL and reports over shop orders, customers and products.
 
 Orders and customers may hold repeated rows; rows with an equal key are
-copies, so they are dropped by key. Products have a fixed, small size and are
-joined by a broadcast whose bound is checked first. Customers grow with the
+copies, so they are dropped by key. Customers grow with the
 data, so reports that only need a customer's name aggregate orders per
 customer id *before* the join (a map-side combine that also absorbs a customer
 holding a large share of orders) and join the much smaller per-customer
@@ -91,14 +90,20 @@ def enrich_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_csv_typed(spark, out, result.schema)
 
 
-def _per_customer(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("customer_id").agg(
+def order_totals(orders: DataFrame, *keys: str | F.Column) -> DataFrame:
+    """Revenue, number of non-null amounts and orders for each combination of ``keys``."""
+    return orders.groupBy(*keys).agg(
         F.sum("amount").alias("revenue"),
         F.count("amount").alias("amounts"),
         F.count(F.lit(1)).alias("orders"),
     )
 
 
+def _merged(totals: DataFrame, key: str) -> DataFrame:
+    """:func:`order_totals` summed up to the single key ``key``."""
+    return totals.groupBy(key).agg(*[F.sum(c).alias(c) for c in ("revenue", "amounts", "orders")])
+
+
 def _by_name(per_id: DataFrame, names: DataFrame, id_col: str, name_col: str) -> DataFrame:
     """Per-id totals joined to names and merged per non-null name."""
     joined = per_id.join(names.select(id_col, name_col), id_col, "inner").where(F.col(name_col).isNotNull())
@@ -111,21 +116,16 @@ def _by_name(per_id: DataFrame, names: DataFrame, id_col: str, name_col: str) ->
 
 def customer_totals_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer name: revenue, number of non-null amounts and orders."""
-    return _by_name(_per_customer(orders), customers, "customer_id", "name")
+    return _by_name(order_totals(orders, "customer_id"), customers, "customer_id", "name")
 
 
 def product_totals_of(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per product name: revenue, number of non-null amounts and orders."""
-    per_id = orders.groupBy("product_id").agg(
-        F.sum("amount").alias("revenue"),
-        F.count("amount").alias("amounts"),
-        F.count(F.lit(1)).alias("orders"),
-    )
-    return _by_name(per_id, products, "product_id", "product_name")
+    return _by_name(order_totals(orders, "product_id"), products, "product_id", "product_name")
 
 
-def customer_means_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    totals = customer_totals_of(orders, customers)
+def _means(totals: DataFrame) -> DataFrame:
+    """Mean of the non-null amounts per customer name."""
     mean = F.when(F.col("amounts") > 0, F.col("revenue").cast("double") / F.col("amounts"))
     return totals.select("name", mean.alias("mean_amount"))
 
@@ -168,27 +168,34 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def summary_of(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One-row sales summary with the best customer and best-selling product."""
-    totals = orders.agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        money_sum("amount").alias("total_revenue"),
-        (F.sum("amount").cast("double") / F.count("amount")).alias("avg_order_value"),
+def summary_of(totals: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """One-row sales summary with the best customer and best-selling product.
+
+    ``totals`` are :func:`order_totals` by customer and product, or finer; every figure comes from them.
+    """
+    overall = totals.agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
+        money_sum("revenue").alias("total_revenue"),
+        (F.sum("revenue").cast("double") / F.sum("amounts")).alias("avg_order_value"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("product_id").alias("unique_products"),
-        F.count("product_id").alias("total_products"),
+        F.coalesce(F.sum(F.when(F.col("product_id").isNotNull(), F.col("orders"))), F.lit(0)).alias("total_products"),
     )
-    top_c = _top_by(customer_totals_of(orders, customers), "name", "top_customer")
-    top_p = _top_by(product_totals_of(orders, products), "product_name", "top_product")
+    by_customer = _by_name(_merged(totals, "customer_id"), customers, "customer_id", "name")
+    by_product = _by_name(_merged(totals, "product_id"), products, "product_id", "product_name")
+    top_c = _top_by(by_customer, "name", "top_customer")
+    top_p = _top_by(by_product, "product_name", "top_product")
     # Three one-row tables side by side: stack them and take each column's only value.
-    stacked = totals.unionByName(top_c, allowMissingColumns=True).unionByName(top_p, allowMissingColumns=True)
+    stacked = overall.unionByName(top_c, allowMissingColumns=True).unionByName(top_p, allowMissingColumns=True)
     return stacked.agg(*[F.max(c).alias(c) for c in SUMMARY_COLUMNS])
 
 
 def report_lines_of(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Lines ``(report, line_no, line)`` of the summary and detail reports, computed once (checkpointed)."""
+    month = month_text("order_date").alias("order_month")
+    totals = checkpointed(order_totals(orders, "customer_id", "product_id", month))
     head = labelled_lines(
-        summary_of(orders, customers, products),
+        summary_of(totals, customers, products),
         [
             ("Total orders", F.col("total_orders")),
             ("Total revenue", two_decimals(F.col("total_revenue"))),
@@ -207,10 +214,11 @@ def report_lines_of(orders: DataFrame, customers: DataFrame, products: DataFrame
         F.format_string("Top order %d: id %d, %s, %s", "rank", "order_id", F.coalesce("name", F.lit("n/a")),
                         two_decimals(F.col("amount"))).alias("line"),
     )
-    months = monthly_of(orders).select(
+    per_month = _merged(totals.where(F.col("order_month").isNotNull()), "order_month")
+    months = per_month.select(
         F.col("order_month").alias("k"), F.format_string("Orders in %s: %d", "order_month", "orders").alias("line")
     )
-    means = customer_means_of(orders, customers).select(
+    means = _means(_by_name(_merged(totals, "customer_id"), customers, "customer_id", "name")).select(
         F.col("name").alias("k"),
         F.concat(F.lit("Mean order of "), F.col("name"), F.lit(": "),
                  F.coalesce(two_decimals(F.col("mean_amount")), F.lit("n/a"))).alias("line"),
@@ -223,10 +231,9 @@ def report_lines_of(orders: DataFrame, customers: DataFrame, products: DataFrame
     # Number the detail lines by (section, key) with a distributed sort: a
     # range-partitioned sort plus per-partition offsets, no single-task window.
     detail = number_lines(detail, ["section", "k"])
-    return (
+    return checkpointed(
         head.select(F.lit("summary").alias("report"), "line_no", "line")
         .unionByName(detail.select(F.lit("detail").alias("report"), "line_no", "line"))
-        .checkpoint(eager=True)
     )
 
 
@@ -259,7 +266,7 @@ def revenue_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_mean_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean of the non-null amounts per customer name."""
-    return customer_means_of(sales_orders(spark, base_dir), sales_customers(spark, base_dir))
+    return _means(customer_totals(spark, base_dir))
 
 
 def monthly_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -287,7 +294,8 @@ def top_orders(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
 
 def sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row sales summary with the best customer and best-selling product."""
-    return summary_of(*_inputs(spark, base_dir))
+    orders, customers, products = _inputs(spark, base_dir)
+    return summary_of(checkpointed(order_totals(orders, "customer_id", "product_id")), customers, products)
 
 
 def sales_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
