@@ -162,8 +162,9 @@ def start_hourly_revenue(
             F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(22,2)").alias("revenue")
         )
         # Every batch writes a snapshot and batch ids are consecutive, so the previous totals sit
-        # at a known path: no listing of the snapshot folder, however long the stream runs.
-        previous = None if batch_id == 0 else read_parquet_if_present(session, f"{hourly}/batch={_batch_tag(batch_id - 1)}")
+        # at a known path: no listing of the snapshot folder, however long the stream runs. A missing
+        # snapshot fails the batch, as totals would start from zero without it.
+        previous = None if batch_id == 0 else session.read.parquet(f"{hourly}/batch={_batch_tag(batch_id - 1)}")
         merged = delta if previous is None else previous.select(*HOURLY_COLUMNS).unionByName(delta)
         totals = merged.groupBy("hour_start").agg(
             F.sum("orders").cast("bigint").alias("orders"), F.sum("revenue").cast("decimal(22,2)").alias("revenue")

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ledgerflow.operators.loading import AppendTable
 from ledgerflow.plans.store import ORDER_SCHEMA
@@ -81,3 +82,13 @@ def test_hourly_revenue_counts_late_lines_once(spark, tmp_path):
     start_hourly_revenue(spark, landing, out, ck).awaitTermination()
     got = {(r.hour_start, r.orders, r.revenue) for r in read_hourly_revenue(spark, out).collect()}
     assert got == {(dt.datetime(2024, 1, 1, 10), 2, D("2.50")), (dt.datetime(2024, 1, 2, 9), 1, D("2.00"))}
+
+
+def test_hourly_revenue_stops_when_its_last_snapshot_is_missing(spark, tmp_path):
+    landing, out, ck = str(tmp_path / "in"), tmp_path / "out", str(tmp_path / "ck")
+    land(spark, landing, [line(1, "2024-01-01 10:05:00")])
+    start_hourly_revenue(spark, landing, str(out), ck).awaitTermination()
+    (out / "hourly").rename(out / "elsewhere")
+    land(spark, landing, [line(2, "2024-01-01 10:45:00", file="f2")])
+    with pytest.raises(StreamingQueryException, match="PATH_NOT_FOUND"):
+        start_hourly_revenue(spark, landing, str(out), ck).awaitTermination()
