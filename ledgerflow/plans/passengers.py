@@ -22,9 +22,14 @@ PASSENGER_SCHEMA = StructType(
 )
 
 
-def ingest_csv_table(spark: SparkSession, uri: str, table: str, schema: StructType = PASSENGER_SCHEMA) -> DataFrame:
-    """Read a header CSV from any URI Spark can read and replace ``table`` with it, schema included."""
-    rows = read_csv_typed(spark, uri, schema)
+def ingest_csv_table(
+    spark: SparkSession, uri: str, table: str, schema: StructType = PASSENGER_SCHEMA, multi_line: bool = False
+) -> DataFrame:
+    """Read a header CSV from any URI Spark can read and replace ``table`` with it, schema included.
+
+    Files whose quoted values hold line breaks need ``multi_line``; each of them is then read by one task.
+    """
+    rows = read_csv_typed(spark, uri, schema, multi_line=multi_line)
     catalog.replace_table(rows, table)
     return spark.table(table)
 

@@ -27,6 +27,7 @@ from pyspark.sql.types import (
 )
 
 from ledgerflow.operators.loading import (
+    KEY,
     VALUE_COLUMNS,
     AppendTable,
     create_if_absent,
@@ -42,6 +43,7 @@ from ledgerflow.operators.order_lines import ORDER_COLUMNS, parse_order_lines
 from ledgerflow.operators.quality import RESULT_SCHEMA, verdict
 from ledgerflow.plans import feed as feed_plans
 from ledgerflow.session import run_dir
+from ledgerflow.sources.csv import all_text_schema, read_csv_typed
 from ledgerflow.sources.tables import read_table, table_path
 
 # The order table's contract: column names and type families, in order.
@@ -253,6 +255,21 @@ def incremental_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_pending_files(spark, table, lines)
 
 
+def load_order_csv(spark: SparkSession, landing_dir: str, table: AppendTable) -> DataFrame:
+    """Load landed CSV order files into ``table``, in file-name order; one row per file, as in the table's ledger.
+
+    ``landing_dir`` holds one folder ``batch_file=<name>`` for each file, with a header and the
+    columns order_id, order_ts, customer_id, amount, status. Every value is read as text and then typed; one that
+    doesn't fit its column rejects its file, as does a line with too few values. Other files still load.
+    """
+    names = [KEY, *VALUE_COLUMNS, "batch_file"]
+    text = read_csv_typed(spark, landing_dir, all_text_schema(names), strict=False, multi_line=False)
+    ids = {c: F.col(c).try_cast("bigint") for c in (KEY, "customer_id")}
+    lines = parse_order_lines(text.withColumns(ids))
+    unreadable = F.when(F.col(KEY).isNull(), F.lit(KEY)).otherwise(F.col("reason"))
+    return load_pending_files(spark, table, lines.withColumn("reason", unreadable))
+
+
 def run_order_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Create the target if absent, preview the new files, load them in name order, report.
 

@@ -4,7 +4,8 @@ The dialect keeps text exactly: quotes are escaped by doubling them, leading and
 trailing spaces are written as they are, NULL is written as an empty field and
 empty text as ``""``. Reading back uses the same dialect with a null marker that
 never occurs in data, so an unquoted empty field reads as NULL and ``""`` reads
-as empty text. Values may span lines, so reads parse quoted newlines.
+as empty text. Values may span lines, so by default reads parse quoted newlines, which takes one task
+for each file. ``multi_line=False`` splits large files over many tasks, for files without such values.
 
 Outputs are folders of part files written in parallel, one per partition; no
 step gathers rows on one machine.
@@ -57,8 +58,9 @@ def read_csv_typed(
     sep: str = ",",
     encoding: str = "UTF-8",
     strict: bool = True,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read CSV written by :func:`write_csv` back with a known schema.
+    """Read CSV in the dialect of :func:`write_csv` with a known schema.
 
     With ``strict`` a malformed line fails the read (once an action touches
     every column) instead of turning into NULLs.
@@ -67,7 +69,7 @@ def read_csv_typed(
         spark.read.schema(schema)
         .options(**_dialect(sep, encoding))
         .option("nullValue", NULL_MARKER)
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")

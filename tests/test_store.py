@@ -168,3 +168,21 @@ def test_row_level_ingest_is_idempotent(spark, tmp_path):
     first = store.ingest_rows(spark, table, feed.feed(spark, base), str(tmp_path / "q")).count()
     second = store.ingest_rows(spark, table, feed.feed(spark, base), str(tmp_path / "q")).count()
     assert first == second
+
+
+def test_csv_load_rejects_only_the_file_with_a_bad_value(spark, tmp_path):
+    head = "order_id,order_ts,customer_id,amount,status\n"
+    files = {  # made up for the test
+        "a": '1,2024-01-01 10:00:00,7,5.00,NEW\n2,2024-01-01 11:00:00,7,6.00,"PAID, LATE"\n',
+        "b": "3,2024-01-02 10:00:00,7,5.00,NEW\nx4,2024-01-02 11:00:00,7,6.00,NEW\n",
+        "c": "5,2024-01-03 10:00:00\n",
+        "d": "6,2024-01-04 10:00:00,8,1.50,NEW\n",
+    }
+    for name, lines in files.items():
+        folder = tmp_path / "in" / f"batch_file={name}"
+        folder.mkdir(parents=True)
+        (folder / "part.csv").write_text(head + lines)
+    table = AppendTable(loads=str(tmp_path / "loads"), schema=store.ORDER_SCHEMA)
+    got = {r.batch_file: (r.rows_inserted, r.outcome) for r in store.load_order_csv(spark, str(tmp_path / "in"), table).collect()}
+    assert got == {"a": (2, "loaded"), "b": (0, "rejected"), "c": (0, "rejected"), "d": (1, "loaded")}
+    assert {(r.order_id, r.status) for r in table.read(spark).collect()} == {(1, "NEW"), (2, "PAID, LATE"), (6, "NEW")}
