@@ -3,13 +3,13 @@
 Texts become templates: numbers, units and capitalised words turn into typed placeholders,
 and case and punctuation are dropped. Windows of a template are joined by hash
 with those of the benchmark items. The values behind the placeholders must then
-agree: each value of the item has to stand for the same value throughout the
-document, as it does in a question that was given new parameters.
+agree: each value of the item has to stand for the same value throughout one
+occurrence, as it does in a question that was given new parameters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNITS = [
@@ -20,7 +20,7 @@ UNITS = [
 
 
 def _words(text: Column) -> Column:
-    return F.split(text, r"[^\p{L}\p{N}]+")
+    return F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), "")
 
 
 def _slot_type(word: Column) -> Column:
@@ -49,16 +49,30 @@ def template_windows(table: DataFrame, key: str, window: int) -> DataFrame:
     return runs.select(key, F.posexplode_outer("hashes").alias("position", "hash")).where("hash IS NOT NULL")
 
 
+def _occurrences(places: DataFrame, drift: int) -> DataFrame:
+    """Add ``occurrence`` to the places of each document and item; a place belongs to two occurrences.
+
+    Places whose ``position - item_at`` is alike, in steps of up to ``drift`` words, come from one copy of the item:
+    a new value may have more words than the old one. All places together are the second, for an
+    item that stands in the document in scattered parts.
+    """
+    offset = F.col("position") - F.col("item_at")
+    pair = Window.partitionBy("doc_id", "item_id").orderBy("offset")
+    placed = places.withColumn("offset", offset).withColumn("step", F.col("offset") - F.lag("offset").over(pair))
+    copy = F.sum(F.when(F.col("step") > drift, 1).otherwise(0)).over(pair)
+    return placed.withColumn("copy", copy).withColumn("occurrence", F.explode(F.array("copy", F.lit(-1).cast("long"))))
+
+
 def find_benchmark_items(
     documents: DataFrame, benchmark: DataFrame, window: int = 8, min_share: float = 0.3, max_conflicts: float = 0.2
 ) -> DataFrame:
     """The benchmark items that documents contain, one row per ``doc_id`` and ``item_id``.
 
-    An item counts as contained when a document has at least ``min_share`` of
+    An item counts as contained when one occurrence in the document has at least ``min_share`` of
     its windows (column ``share``) and at most a share of ``max_conflicts`` of its
     slot values stand for more than one value there. ``changed_slots`` counts the slot values that
-    differ from the item's. Windows in which placeholders outnumber literal words say too little
-    and don't count. Null and short texts (fewer than ``window`` words) match nothing, and repeated
+    differ from the item's, in the most complete occurrence. Windows in which placeholders outnumber literal words say
+    too little and don't count. Null and short texts (fewer than ``window`` words) match nothing, and repeated
     rows of either table add nothing.
     """
     items = benchmark.where("text IS NOT NULL").select("item_id", F.col("text").alias("item_text")).dropDuplicates(["item_id"])
@@ -74,27 +88,52 @@ def find_benchmark_items(
         template_windows(documents, "doc_id", window)
         .join(windows, "hash")
         .groupBy("doc_id", "item_id")
-        .agg(F.count_distinct("hash").alias("found"), F.collect_set(F.struct("position", "item_at")).alias("places"))
+        .agg(F.collect_set(F.struct("position", "item_at", "hash")).alias("places"))
         .join(totals, "item_id")
-        .withColumn("share", F.col("found") / F.col("windows"))
+        .where(F.size(F.array_distinct("places.hash")) / F.col("windows") >= min_share)
+        .select("doc_id", "item_id", "windows", F.explode("places").alias("place"))
+        .select("doc_id", "item_id", "windows", "place.*")
+    )
+    occurrences = (
+        _occurrences(matched, drift=2)
+        .groupBy("doc_id", "item_id", "occurrence")
+        .agg(
+            (F.count_distinct("hash") / F.first("windows")).alias("share"),
+            F.collect_set(F.struct("position", "item_at")).alias("places"),
+        )
         .where(F.col("share") >= min_share)
+        .groupBy("doc_id", "item_id")
+        .agg(F.collect_list(F.struct("share", "places")).alias("occurrences"))
         .join(items, "item_id")
     )
     # Few documents are left here; only their words are looked at again.
-    both = documents.select("doc_id", "text").join(matched, "doc_id").select(
-        "doc_id", "item_id", "share", "places", _words(F.col("text")).alias("words"), _words(F.col("item_text")).alias("item_words")
+    both = documents.select("doc_id", "text").join(occurrences, "doc_id").select(
+        "doc_id", "item_id", "occurrences", _words(F.col("text")).alias("words"), _words(F.col("item_text")).alias("item_words")
     )
 
     def slots(place: Column) -> Column:
-        pairs = F.zip_with(
-            F.slice("item_words", place["item_at"] + 1, window),
-            F.slice("words", place["position"] + 1, window),
-            lambda ours, theirs: F.struct(ours.alias("item"), theirs.alias("document")),
+        pairs = F.transform(
+            F.sequence(F.lit(0), F.lit(window - 1)),
+            lambda k: F.struct(
+                F.get("item_words", place["item_at"] + k).alias("item"), F.get("words", place["position"] + k).alias("document")
+            ),
         )
         return F.filter(pairs, lambda p: _slot_type(p["item"]).isNotNull())
 
-    compared = both.withColumn("pairs", F.array_distinct(F.flatten(F.transform("places", slots))))
-    values = F.size(F.array_distinct(F.col("pairs.item")))
-    changed = F.size(F.filter("pairs", lambda p: p["item"] != p["document"]))
-    agree = F.size("pairs") - values <= max_conflicts * values
-    return compared.where(agree).select("doc_id", "item_id", "share", changed.alias("changed_slots")).distinct()
+    def compared(found: Column) -> Column:
+        return F.struct(found["share"].alias("share"), F.array_distinct(F.flatten(F.transform(found["places"], slots))).alias("pairs"))
+
+    def judged(found: Column) -> Column:
+        values = F.size(F.array_distinct(found["pairs"]["item"]))
+        changed = F.size(F.filter(found["pairs"], lambda p: p["item"] != p["document"]))
+        agree = F.size(found["pairs"]) - values <= max_conflicts * values
+        return F.when(agree, F.struct(found["share"].alias("share"), (-changed).alias("same")))
+
+    best = F.array_max(F.transform(F.transform("occurrences", compared), judged))
+    return (
+        both.select("doc_id", "item_id", best.alias("best"))
+        .where("best IS NOT NULL")
+        .groupBy("doc_id", "item_id")
+        .agg(F.max("best").alias("best"))
+        .select("doc_id", "item_id", "best.share", (-F.col("best.same")).alias("changed_slots"))
+    )

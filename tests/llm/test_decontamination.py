@@ -31,6 +31,14 @@ def test_verbatim_and_reparameterised_items(spark):
     assert rows[1, 0].changed_slots == 5
 
 
+def test_each_occurrence_is_judged_by_itself(spark):
+    variant = ITEM.replace("Anna", "Boris").replace("120", "450").replace("300", "900").replace("at 7", "at 9").replace("km", "miles")
+    twice = "A train travels 60 km in 2 hours. A train travels 90 km in 3 hours."
+    rows = found(spark, [f"{ITEM} {FILLER} {variant}", f"{FILLER} {twice} {FILLER}"], [ITEM, twice])
+    assert sorted(rows) == [(0, 0), (1, 1)]
+    assert rows[0, 0].changed_slots == 0 and rows[1, 1].changed_slots == 0
+
+
 def test_empty_tables(spark):
     assert found(spark, [], [ITEM]) == {}
     assert found(spark, [ITEM], []) == {}
