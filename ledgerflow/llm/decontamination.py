@@ -2,7 +2,7 @@
 
 Texts become templates: numbers, units and capitalised words turn into typed placeholders,
 and case and punctuation are dropped. Windows of a template are joined by hash
-with those of the benchmark items. The values behind the placeholders must then
+with those of the benchmark items. As a copy in other case shows no names, a second template keeps them as words. The values behind the placeholders must then
 agree: each value of the item has to stand for the same value throughout one
 occurrence, as it does in a question that was given new parameters.
 """
@@ -29,24 +29,61 @@ def _slot_type(word: Column) -> Column:
     return (
         F.when(first.between("0", "9"), 1)
         .when((first != F.lower(first)) & (second != F.upper(second)), 3)
-        .when(word.isin(UNITS), 2)
+        .when(word.isin(UNITS + [u.upper() for u in UNITS]), 2)
         .cast("long")
     )
 
 
-def template_windows(table: DataFrame, key: str, window: int) -> DataFrame:
-    """``key``, ``position`` (from 0) and ``hash`` of each run of ``window`` words (a power of two) in ``text``."""
-    hashed = F.transform(_words(F.col("text")), lambda w: F.coalesce(_slot_type(w), F.xxhash64(F.lower(w))))
-    runs = table.select(key, hashed.alias("hashes"))
+def _templates(table: DataFrame, key: str, window: int) -> DataFrame:
+    """``key`` and the hashes of each run of ``window`` words (a power of two) in ``text``, in order.
+
+    ``named`` has placeholders for capitalised words, and ``plain`` has them as lower-case words.
+    """
+    named = F.transform("words", lambda w: F.coalesce(_slot_type(w), F.xxhash64(F.lower(w))))
+    lowered = lambda w: F.when(F.lower(w).isin(UNITS), 2).otherwise(F.xxhash64(F.lower(w)))
+    plain = F.zip_with("words", "named", lambda w, h: F.when(h == 3, lowered(w)).otherwise(h))
+    runs = table.select(key, _words(F.col("text")).alias("words")).withColumn("named", named)
+    runs = runs.select(key, "named", plain.alias("plain"))
     length = 1
     while length < window:
         # A run's hash comes from two runs of half its length; runs that reach past the end stay null.
-        later = F.slice("hashes", length + 1, F.greatest(F.size("hashes") - length, F.lit(0)))
-        doubled = F.zip_with("hashes", later, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-        runs = runs.withColumn("hashes", doubled)
+        def doubled(hashes: str) -> Column:
+            later = F.slice(hashes, length + 1, F.greatest(F.size(hashes) - length, F.lit(0)))
+            return F.zip_with(hashes, later, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))).alias(hashes)
+
+        runs = runs.select(key, doubled("named"), doubled("plain"))
         length *= 2
+    return runs
+
+
+def document_windows(documents: DataFrame, window: int) -> DataFrame:
+    """``doc_id``, ``position`` (from 0) and ``hash`` of each window, twice where it holds a capitalised word."""
+    others = F.zip_with("named", "plain", lambda a, b: F.when(a != b, b))
+    runs = _templates(documents, "doc_id", window).select("doc_id", F.size("named").alias("n"), F.concat("named", others).alias("hashes"))
     # Not posexplode: the optimiser would add a check for empty arrays and work out all of the above once more for it.
-    return runs.select(key, F.posexplode_outer("hashes").alias("position", "hash")).where("hash IS NOT NULL")
+    exploded = runs.select("doc_id", "n", F.posexplode_outer("hashes").alias("at", "hash")).where("hash IS NOT NULL")
+    return exploded.select("doc_id", (F.col("at") % F.col("n")).alias("position"), "hash")
+
+
+def item_windows(items: DataFrame, window: int) -> DataFrame:
+    """``item_id``, ``item_at``, ``hash``, ``named`` and ``rich`` of the windows that say enough.
+
+    ``named`` is the same for windows of one template. ``rich`` windows have enough literal words besides their names.
+    """
+    words = F.slice(_words(F.col("item_text")), F.col("item_at") + 1, window)
+    slots = lambda *types: F.size(F.filter(words, lambda w: F.coalesce(_slot_type(w).isin(*types), F.lit(False))))
+    units = F.size(F.filter(words, lambda w: (_slot_type(w) == 3) & F.lower(w).isin(UNITS)))
+    return (
+        _templates(items.withColumnRenamed("item_text", "text"), "item_id", window)
+        .select("item_id", F.posexplode(F.arrays_zip("named", "plain")).alias("item_at", "both"))
+        .select("item_id", "item_at", "both.*")
+        .where("named IS NOT NULL")
+        .join(items, "item_id")
+        .withColumn("rich", slots(1, 2, 3) * 2 <= window)
+        .where((slots(1, 2) + units) * 2 <= window)
+        .withColumn("hash", F.explode(F.array_distinct(F.array(F.when(F.col("rich"), F.col("named")).otherwise(F.col("plain")), "plain"))))
+        .select("item_id", "item_at", "hash", "named", "rich")
+    )
 
 
 def _occurrences(places: DataFrame, drift: int) -> DataFrame:
@@ -76,31 +113,35 @@ def find_benchmark_items(
     rows of either table add nothing.
     """
     items = benchmark.where("text IS NOT NULL").select("item_id", F.col("text").alias("item_text")).dropDuplicates(["item_id"])
-    literal = F.size(F.filter(F.slice(_words(F.col("item_text")), F.col("position") + 1, window), lambda w: _slot_type(w).isNull()))
-    windows = (
-        template_windows(items.withColumnRenamed("item_text", "text"), "item_id", window)
-        .join(items, "item_id")
-        .where(literal * 2 >= window)
-        .select("item_id", F.col("position").alias("item_at"), "hash")
+    windows = item_windows(items, window)
+    totals = windows.groupBy("item_id").agg(
+        F.count_distinct("named").alias("windows"), F.count_distinct(F.when(F.col("rich"), F.col("named"))).alias("rich_windows")
     )
-    totals = windows.groupBy("item_id").agg(F.count_distinct("hash").alias("windows"))
+
+    def share(places: Column) -> Column:
+        """Names may be new in a copy, so that windows full of them can be missing: the rich ones count by themselves too."""
+        rich = F.filter(places, lambda p: p["rich"])
+        return F.greatest(
+            F.size(F.array_distinct(places["named"])) / F.col("windows"),
+            F.size(F.array_distinct(rich["named"])) / F.nullif(F.col("rich_windows"), F.lit(0)),
+        )
+
+    place = F.struct("position", "item_at", "named", "rich")
     matched = (
-        template_windows(documents, "doc_id", window)
+        document_windows(documents, window)
         .join(windows, "hash")
         .groupBy("doc_id", "item_id")
-        .agg(F.collect_set(F.struct("position", "item_at", "hash")).alias("places"))
+        .agg(F.collect_set(place).alias("places"))
         .join(totals, "item_id")
-        .where(F.size(F.array_distinct("places.hash")) / F.col("windows") >= min_share)
-        .select("doc_id", "item_id", "windows", F.explode("places").alias("place"))
-        .select("doc_id", "item_id", "windows", "place.*")
+        .where(share(F.col("places")) >= min_share)
+        .select("doc_id", "item_id", "windows", "rich_windows", F.explode("places").alias("place"))
+        .select("doc_id", "item_id", "windows", "rich_windows", "place.*")
     )
     occurrences = (
         _occurrences(matched, drift=2)
-        .groupBy("doc_id", "item_id", "occurrence")
-        .agg(
-            (F.count_distinct("hash") / F.first("windows")).alias("share"),
-            F.collect_set(F.struct("position", "item_at")).alias("places"),
-        )
+        .groupBy("doc_id", "item_id", "occurrence", "windows", "rich_windows")
+        .agg(F.collect_set(place).alias("places"))
+        .withColumn("share", share(F.col("places")))
         .where(F.col("share") >= min_share)
         .groupBy("doc_id", "item_id")
         .agg(F.collect_list(F.struct("share", "places")).alias("occurrences"))
@@ -112,13 +153,16 @@ def find_benchmark_items(
     )
 
     def slots(place: Column) -> Column:
-        pairs = F.transform(
-            F.sequence(F.lit(0), F.lit(window - 1)),
+        typed = F.filter(
+            F.sequence(F.lit(0), F.lit(window - 1)), lambda k: _slot_type(F.get("item_words", place["item_at"] + k)).isNotNull()
+        )
+        return F.transform(
+            typed,
             lambda k: F.struct(
-                F.get("item_words", place["item_at"] + k).alias("item"), F.get("words", place["position"] + k).alias("document")
+                F.lower(F.get("item_words", place["item_at"] + k)).alias("item"),
+                F.lower(F.get("words", place["position"] + k)).alias("document"),
             ),
         )
-        return F.filter(pairs, lambda p: _slot_type(p["item"]).isNotNull())
 
     def compared(found: Column) -> Column:
         return F.struct(found["share"].alias("share"), F.array_distinct(F.flatten(F.transform(found["places"], slots))).alias("pairs"))

@@ -39,6 +39,12 @@ def test_each_occurrence_is_judged_by_itself(spark):
     assert rows[0, 0].changed_slots == 0 and rows[1, 1].changed_slots == 0
 
 
+def test_copies_in_other_case(spark):
+    item = "Anna Berg and Boris Falk meet Carla Dorn near Old Mill Road, then Anna Berg walks 12 km with Carla Dorn to New Hill Farm."
+    rows = found(spark, [item.lower(), item.upper(), item.lower().replace("12", "31"), FILLER], [item])
+    assert {k: r.changed_slots for k, r in rows.items()} == {(0, 0): 0, (1, 0): 0, (2, 0): 1}
+
+
 def test_empty_tables(spark):
     assert found(spark, [], [ITEM]) == {}
     assert found(spark, [ITEM], []) == {}
