@@ -9,6 +9,8 @@ occurrence, as it does in a question that was given new parameters.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,30 +89,64 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
 
 
 def _occurrences(places: DataFrame, drift: int) -> DataFrame:
-    """Add ``occurrence`` to the places of each document and item; a place belongs to two occurrences.
+    """Add ``occurrence`` to the places of each document and item; a place belongs to three occurrences.
 
     Places whose ``position - item_at`` is alike, in steps of up to ``drift`` words, come from one copy of the item:
     a new value may have more words than the old one. All places together are the second, for an
-    item that stands in the document in scattered parts.
+    item that stands in the document in scattered parts. The third is the run of places that follow each other word by word.
     """
     offset = F.col("position") - F.col("item_at")
     pair = Window.partitionBy("doc_id", "item_id").orderBy("offset")
     placed = places.withColumn("offset", offset).withColumn("step", F.col("offset") - F.lag("offset").over(pair))
     copy = F.sum(F.when(F.col("step") > drift, 1).otherwise(0)).over(pair)
-    return placed.withColumn("copy", copy).withColumn("occurrence", F.explode(F.array("copy", F.lit(-1).cast("long"))))
+    before = F.row_number().over(Window.partitionBy("doc_id", "item_id", "offset").orderBy("item_at"))
+    kinds = {"copy": F.col("copy"), "all": F.lit(0), "run": F.col("offset")}
+    labels = [
+        F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number"), (F.col("start") if kind == "run" else F.lit(0)).cast("long").alias("start"))
+        for kind, number in kinds.items()
+    ]
+    return placed.withColumn("copy", copy).withColumn("start", F.col("item_at") - before).withColumn("occurrence", F.explode(F.array(*labels)))
+
+
+def find_exact_items(documents: DataFrame, items: DataFrame, window: int, min_share: float) -> list[DataFrame]:
+    """Items found word by word but for case, by windows of ``window`` words or, where an item is shorter, as a whole.
+
+    One DataFrame for each length of window that ``items`` need, so that the others cost nothing.
+    """
+    words = items.select("item_id", F.col("item_text").alias("text"), F.least(F.size(_words(F.col("item_text"))), F.lit(window)).alias("n"))
+    words = words.where("n > 0")
+
+    def phrases(table: DataFrame, key: str, n: int) -> DataFrame:
+        single = F.transform(_words(F.col("text")), lambda w: F.xxhash64(F.lower(w)))
+        runs = table.select(key, single.alias("single")).select(key, "single", F.col("single").alias("hashes"))
+        for k in range(1, n):
+            later = F.slice("single", k + 1, F.greatest(F.size("single") - k, F.lit(0)))
+            longer = F.zip_with("hashes", later, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+            runs = runs.select(key, "single", longer.alias("hashes"))
+        return runs.select(key, F.explode_outer("hashes").alias("hash")).where("hash IS NOT NULL").distinct()
+
+    found = []
+    for n in sorted(r.n for r in words.select("n").distinct().collect()):
+        wanted = phrases(words.where(F.col("n") == n), "item_id", n)
+        totals = wanted.groupBy("item_id").agg(F.count(F.lit(1)).alias("windows"))
+        same = phrases(documents, "doc_id", n).join(wanted, "hash").groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("found"))
+        share = F.col("found") / F.col("windows")
+        found.append(same.join(totals, "item_id").where(share >= min_share).select("doc_id", "item_id", share.alias("share"), F.lit(0).alias("changed_slots")))
+    return found
 
 
 def find_benchmark_items(
-    documents: DataFrame, benchmark: DataFrame, window: int = 8, min_share: float = 0.3, max_conflicts: float = 0.2
+    documents: DataFrame, benchmark: DataFrame, window: int = 8, min_share: float = 0.3, max_conflicts: float = 0.2,
+    min_run: int = 13,
 ) -> DataFrame:
     """The benchmark items that documents contain, one row per ``doc_id`` and ``item_id``.
 
     An item counts as contained when one occurrence in the document has at least ``min_share`` of
-    its windows (column ``share``) and at most a share of ``max_conflicts`` of its
+    its windows (column ``share``), or ``min_run`` words of it in a row, and at most a share of ``max_conflicts`` of its
     slot values stand for more than one value there. ``changed_slots`` counts the slot values that
     differ from the item's, in the most complete occurrence. Windows in which placeholders outnumber literal words say
-    too little and don't count. Null and short texts (fewer than ``window`` words) match nothing, and repeated
-    rows of either table add nothing.
+    too little and don't count. Items with no other windows, and those of fewer than ``window`` words, are
+    looked for word by word. Null and empty texts match nothing, and repeated rows of either table add nothing.
     """
     items = benchmark.where("text IS NOT NULL").select("item_id", F.col("text").alias("item_text")).dropDuplicates(["item_id"])
     windows = item_windows(items, window)
@@ -126,6 +162,7 @@ def find_benchmark_items(
             F.size(F.array_distinct(rich["named"])) / F.nullif(F.col("rich_windows"), F.lit(0)),
         )
 
+    run_windows = min_run - window + 1
     place = F.struct("position", "item_at", "named", "rich")
     matched = (
         document_windows(documents, window)
@@ -133,7 +170,7 @@ def find_benchmark_items(
         .groupBy("doc_id", "item_id")
         .agg(F.collect_set(place).alias("places"))
         .join(totals, "item_id")
-        .where(share(F.col("places")) >= min_share)
+        .where((share(F.col("places")) >= min_share) | (F.size(F.array_distinct("places.item_at")) >= run_windows))
         .select("doc_id", "item_id", "windows", "rich_windows", F.explode("places").alias("place"))
         .select("doc_id", "item_id", "windows", "rich_windows", "place.*")
     )
@@ -142,7 +179,7 @@ def find_benchmark_items(
         .groupBy("doc_id", "item_id", "occurrence", "windows", "rich_windows")
         .agg(F.collect_set(place).alias("places"))
         .withColumn("share", share(F.col("places")))
-        .where(F.col("share") >= min_share)
+        .where((F.col("share") >= min_share) | ((F.col("occurrence.kind") == "run") & (F.size("places") >= run_windows)))
         .groupBy("doc_id", "item_id")
         .agg(F.collect_list(F.struct("share", "places")).alias("occurrences"))
         .join(items, "item_id")
@@ -174,10 +211,12 @@ def find_benchmark_items(
         return F.when(agree, F.struct(found["share"].alias("share"), (-changed).alias("same")))
 
     best = F.array_max(F.transform(F.transform("occurrences", compared), judged))
-    return (
+    found = (
         both.select("doc_id", "item_id", best.alias("best"))
         .where("best IS NOT NULL")
         .groupBy("doc_id", "item_id")
         .agg(F.max("best").alias("best"))
         .select("doc_id", "item_id", "best.share", (-F.col("best.same")).alias("changed_slots"))
     )
+    exact = find_exact_items(documents, items.join(totals, "item_id", "left_anti"), window, min_share)
+    return reduce(DataFrame.unionByName, exact, found)

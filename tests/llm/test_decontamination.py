@@ -45,6 +45,14 @@ def test_copies_in_other_case(spark):
     assert {k: r.changed_slots for k, r in rows.items()} == {(0, 0): 0, (1, 0): 0, (2, 0): 1}
 
 
+def test_short_items_numbers_and_questions_without_their_passage(spark):
+    passage = " ".join(f"{a}{b}" for a in ["lor", "mip", "tas", "ver", "nol", "qui", "dra", "sep"] for b in ["an", "em", "is", "ok", "ub", "yr", "ax", "el"])
+    question = "which of the seven old bridges did the keeper of the lighthouse cross before the storm came"
+    items = ["What is the capital of France?", "12 + 7 * 3 - 45 + 6 * 18 - 9 + 2 = ?", f"{passage}. {question}?"]
+    texts = [f"{FILLER}. {items[0]} {FILLER}", f"{FILLER}: {items[1]}", f"{FILLER}. {question}? {FILLER}", "What is the capital of Spain? 12 + 8"]
+    assert sorted(found(spark, texts, items)) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_empty_tables(spark):
     assert found(spark, [], [ITEM]) == {}
     assert found(spark, [ITEM], []) == {}
