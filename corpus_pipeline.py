@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before
 it kept, and the folder with the tables ``labels`` and ``benchmark``. All but
 the last return the columns of ``docs``. :func:`run` applies them in turn and
 writes each result as Parquet, so that a lost executor never costs earlier stages.
+
+Rows that repeat a ``doc_id`` are one document. Rows without one are documents of their
+own, told apart by their values, and keep their null id.
 """
 
 from __future__ import annotations
@@ -21,6 +24,23 @@ from ledgerflow.session import run_dir
 from ledgerflow.sources.tables import read_table
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add ``_key``: the ``doc_id`` or, where it is null, a number from the row's values that is above usual ids."""
+    values = F.shiftrightunsigned(F.xxhash64(*docs.columns), 2) + F.lit(1 << 62)
+    return docs.withColumn("_key", F.coalesce("doc_id", values))
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with the key as ``doc_id``."""
+    return with_key(docs).drop("doc_id").withColumnRenamed("_key", "doc_id")
+
+
+def one_row_each(keyed: DataFrame) -> DataFrame:
+    """One row per ``_key``, without it."""
+    columns = [c for c in keyed.columns if c != "_key"]
+    return keyed.groupBy("_key").agg(F.min(F.struct(*columns)).alias("row")).select("row.*")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier scores at 0.7 or more; all, if there are no labels to learn from."""
     model = train_quality(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
@@ -29,14 +49,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near duplicates."""
-    groups = jaccard_join(docs, words=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    groups = jaccard_join(by_key(docs), words=5, percent=80)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    return one_row_each(with_key(docs).join(first, "_key", "left_semi"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    leaks = find_benchmark_items(by_key(docs), read_table(spark, sf_dir, "benchmark"))
+    return with_key(docs).join(leaks.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(*docs.columns)
 
 
 def replace_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +68,9 @@ def replace_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, and in ``mix_copies`` how often."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").alias("mix_copies"))
-    return docs.join(copies, "doc_id")
+    taken = mix_sources(by_key(docs)).where("copies > 0").groupBy(F.col("doc_id").alias("_key"))
+    copies = taken.agg(F.sum("copies").cast("int").alias("mix_copies"))
+    return one_row_each(with_key(docs).join(copies, "_key"))
 
 
 STAGES = [

@@ -30,3 +30,20 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert "mara" not in kept[3][203].text and kept[3][203].n_chars == len(kept[3][203].text)
     mixed = corpus_pipeline.run(spark, base).collect()
     assert {r.doc_id for r in mixed} <= set(kept[3]) and all(1 <= r.mix_copies <= 3 for r in mixed)
+
+
+def test_repeated_rows_and_rows_without_id(spark, tmp_path):
+    rng = random.Random(4)
+    prose = lambda n: " ".join(rng.choice("abcdefghij") + rng.choice(["en", "ora", "ist", "uma"]) * rng.randint(1, 3) for _ in range(n))
+    item, clean, other = prose(40), prose(60), prose(60)
+    rows = [(1, clean, "s0")] * 3 + [(None, other, "s0")] * 2 + [(None, f"{prose(20)} {item}", "s0"), (2, prose(60), "s0")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    listed = lambda table: sorted((r.doc_id or 0, r.text) for r in table.collect())
+    single = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert listed(single) == sorted({(k or 0, t) for k, t, _ in rows})
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, single, str(tmp_path))
+    assert listed(kept) == sorted({(k or 0, t) for k, t, _ in rows if item not in t})
+    mixed = corpus_pipeline.mix(spark, kept, str(tmp_path))
+    assert listed(mixed) == listed(kept) and {r.mix_copies for r in mixed.collect()} == {1}
+    assert sum(r.mix_copies for r in corpus_pipeline.mix(spark, docs, str(tmp_path)).collect()) == len(rows)
