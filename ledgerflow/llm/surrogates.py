@@ -8,17 +8,39 @@ step can be reversed, so that it cannot map two values to one. Case, script,
 punctuation and length stay as they are. Titles stay in front of names, and so do a final
 vowel and with it the usual gender of a name.
 
+Names are found after a title or by a common given name. Each of their words has a surrogate of its
+own, so that a first or last name that stands alone elsewhere in the text gets the same one.
+Names with neither a title nor a listed given name anywhere in their text are not found.
+
 :func:`shared_surrogates` checks the distinctness over a whole corpus.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Señor", "Señora", "Sr", "Sra", "Madame", "Monsieur", "Mme"]
+#: Common given names, without those that are also everyday words.
+GIVEN = """
+    Adam Agnieszka Ahmed Alejandro Alessandro Alexander Alexandra Alice Amelia Ana Andrea Andreas Andrew Andrzej Angela Anita Anna
+    Anne Antoine Antonio Barbara Beatriz Benjamin Bernd Birgit Boris Brian Camille Carla Carlos Carmen Caroline Catherine Charles
+    Christian Christina Christine Christopher Claire Claudia Daniel Daniela David Deborah Dennis Diego Dieter Dimitris Dmitri
+    Dorothy Edward Elena Eleni Elisabeth Elizabeth Emily Emma Eric Eva Fatima Felix Fernando Florian Francesca Francesco Francisco
+    François Frédéric Gabriel George Georgios Gerhard Giovanni Giulia Giuseppe Hannah Hans Heike Heinz Helen Helga Henry Ibrahim
+    Ingrid Isabel Isabella Jacques James Jan Javier Jean Jennifer Jessica Joanna Johann Johannes John Jonas Jorge José Joseph
+    Joshua Juan Julia Julie Jürgen Karen Karin Katarzyna Katharina Kathleen Kevin Klaus Krzysztof Larissa Laura Léa Lena Leon Linda
+    Lisa Louis Lucas Lucía Luis Łukasz Magdalena Małgorzata Manfred Manuel Marco Marcus Margaret María Maria Marie Mario Markus Marta
+    Martin Mateusz Matthew Max Mehmet Michael Michel Miguel Mohamed Mohammed Monika Nancy Natalia Nathalie Nicholas Nicolas Nicole
+    Nikolaos Oliver Olivia Pablo Patricia Patrick Paul Paula Pedro Peter Petra Philippe Pierre Piotr Rachel Rafael Raúl Rebecca
+    Renate Richard Robert Roberto Ryan Sabine Samuel Sandra Sara Sarah Sebastian Sergei Sofia Sophie Stefan Stephanie Stephen
+    Steven Susan Susanne Svetlana Sylvie Teresa Thomas Timothy Tobias Tomasz Ursula Uwe Vladimir Walter William Wolfgang Yusuf
+    Александр Алексей Анастасия Андрей Анна Борис Виктор Владимир Дмитрий Екатерина Елена Иван Игорь Ирина Мария Михаил
+    Наталья Николай Ольга Павел Светлана Сергей Татьяна Юрий Γιώργος Γιάννης Δημήτρης Ελένη Κώστας Μαρία Νίκος
+""".split()
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 END = r"(?![\p{L}\p{N}])"
 #: Pattern of each kind of personal data, from the start of a word. Earlier kinds win where two could start.
@@ -26,15 +48,30 @@ KINDS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     "secret": rf"(?:[0-9a-f]{{32,128}}+|[0-9A-F]{{32,128}}+){END}",
     "ip": rf"(?:{OCTET}\.){{3}}{OCTET}(?!\.?[\p{{L}}\p{{N}}])",
+    "iban": rf"(?=[A-Z]{{2}}[0-9]{{2}}(?:[ A-Z]{{0,10}}[0-9]){{6}})[A-Z]{{2}}[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{2,7}}(?: ?[0-9A-Z]{{1,3}})?{END}",
     "card": rf"[0-9]{{4}}(?<gap>[ -]?)[0-9]{{4}}\k<gap>[0-9]{{4}}\k<gap>[0-9]{{1,7}}{END}",
     "phone": rf"(?:\+[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{2,4}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3,4}}[ .-][0-9]{{3,4}}{END}",
     "long phone": rf"\+[0-9]{{1,3}}(?:[ .-]?[0-9]{{2,4}}){{3,5}}{END}",
+    "social security": rf"[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{END}",
+    "plain phone": rf"(?<![0-9][.,])(?:[2-9][0-9]{{9}}|0[0-9]{{9,10}}){END}",
     "name": rf"(?:{'|'.join(TITLES)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "given name": rf"(?=\p{{Lu}})(?:{'|'.join(GIVEN)}){END}(?: \p{{Lu}}\p{{Ll}}+{END})?",
 }
-ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(KINDS.values())})"
+#: Besides, any other capitalised word, which may be part of a name found elsewhere in the text.
+WORD = r"\p{Lu}\p{Ll}+"
+ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(KINDS.values())}|{WORD}{END})"
+NAME = rf"^(?:(?:{'|'.join(TITLES)})\.? )?{WORD}(?: {WORD})?$"
+
+
+def _letters(first: int, last: int) -> str:
+    """The small letters of a range of code points that have one capital of their own."""
+    letters = map(chr, range(first, last + 1))
+    return "".join(c for c in letters if c.islower() and len(c.upper()) == 1 and c.upper() != c and c.upper().lower() == c)
+
+
 VOWELS, CONSONANTS = "aeiou", "bcdfghjklmnpqrstvwxyz"
-ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûü"
-CYRILLIC = "абвгдежзиклмнопрстуфхцчшщэюя"
+#: Accented Latin, Greek, Cyrillic (Russian and other letters) and Armenian.
+OTHERS = [_letters(0xDF, 0xFE), _letters(0x100, 0x17E), _letters(0x3AC, 0x3CE).replace("ς", ""), _letters(0x430, 0x44F), _letters(0x450, 0x52F), _letters(0x561, 0x586)]
 DIGITS = "0123456789"
 
 
@@ -77,19 +114,44 @@ def surrogate(entity: Column, key: str) -> Column:
     """The replacement for one found entity."""
     # A country code or a title stays in front, and the last vowel of a name at its end.
     front = F.regexp_extract(entity, rf"^(?:\+[0-9]{{1,3}}(?=[ .(-])|(?:{'|'.join(TITLES)})\.? )", 0)
-    named = F.regexp_like(front, F.lit(" $"))
-    back = F.when(named, F.regexp_extract(entity, "[aeiou]$", 0)).otherwise("")
-    middle = entity.substr(F.length(front) + F.lit(1), F.length(entity) - F.length(front) - F.length(back))
+    named = F.regexp_like(entity, F.lit(NAME))
+    rest = entity.substr(F.length(front) + F.lit(1), F.length(entity) - F.length(front))
+    parts = F.when(named, F.split(rest, " ")).otherwise(F.array(rest))
     hexadecimal = F.regexp_like(entity, F.lit("^[0-9a-fA-F]{32,}$"))
-    words = F.array(*map(F.lit, [DIGITS, VOWELS, CONSONANTS, ACCENTED, CYRILLIC]))
+    words = F.array(*map(F.lit, [DIGITS, VOWELS, CONSONANTS, *OTHERS]))
     alphabets = F.when(hexadecimal, F.array(F.lit(DIGITS), F.lit("abcdef"))).otherwise(words)
-    moved = F.concat(front, _cipher(middle, alphabets, key), back, F.when(entity.contains("@"), ".example").otherwise(""))
+
+    def replaced(part: Column) -> Column:
+        back = F.when(named, F.regexp_extract(part, "[aeiou]$", 0)).otherwise("")
+        return F.concat(_cipher(part.substr(F.lit(1), F.length(part) - F.length(back)), alphabets, key), back)
+
+    moved = F.concat(front, F.array_join(F.transform(parts, replaced), " "), F.when(entity.contains("@"), ".example").otherwise(""))
     return F.when(F.regexp_like(entity, F.lit(f"^{KINDS['ip']}$")), _address(entity, key)).otherwise(moved)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` worked out once, also where ``body`` reads it in a loop."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _candidates(text: Column) -> Column:
+    """``value`` and ``private`` of each match of :data:`ENTITY`, in order; null for a null text."""
+    given = F.lit(rf"^(?:{'|'.join(GIVEN)})$")
+    lone = lambda e: F.regexp_like(e, F.lit(f"^{WORD}$")) & ~F.regexp_like(e, given)
+
+    def marked(values: Column) -> Column:
+        names = F.filter(values, lambda e: F.regexp_like(e, F.lit(NAME)) & ~lone(e))
+        untitled = lambda e: F.regexp_replace(e, rf"^(?:{'|'.join(TITLES)})\.? ", "")
+        parts = F.array_distinct(F.flatten(F.transform(names, lambda e: F.split(untitled(e), " "))))
+        private = lambda known, e: F.array_contains(known, e) | ~lone(e)
+        return _let(parts, lambda known: F.transform(values, lambda e: F.struct(e.alias("value"), private(known, e).alias("private"))))
+
+    return _let(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), marked)
+
+
 def find_entities(text: Column) -> Column:
     """All personal data in a text, in order; null for a null text."""
-    return F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
+    return F.transform(F.filter(_candidates(text), lambda c: c["private"]), lambda c: c["value"])
 
 
 def replace_personal_data(documents: DataFrame, key: str, count: str | None = None) -> DataFrame:
@@ -98,13 +160,13 @@ def replace_personal_data(documents: DataFrame, key: str, count: str | None = No
     ``count`` names a column to add, with the number of values replaced (0 for a
     null text). Empty and null texts stay so.
     """
-    found = documents.withColumn("_entities", find_entities(F.col("text")))
-    surrogates = F.transform("_entities", lambda e: surrogate(e, key))
+    found = documents.withColumn("_entities", _candidates(F.col("text")))
+    surrogates = F.transform("_entities", lambda e: F.when(e["private"], surrogate(e["value"], key)).otherwise(e["value"]))
     between = F.split("text", ENTITY)
     pieces = F.flatten(F.zip_with(between, surrogates, lambda a, b: F.array(a, F.coalesce(b, F.lit("")))))
     text = F.when(F.size("_entities") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
     kept = [text.alias(c) if c == "text" else F.col(c) for c in documents.columns]
-    counted = [F.coalesce(F.array_size("_entities"), F.lit(0)).alias(count)] if count else []
+    counted = [F.coalesce(F.array_size(F.filter("_entities", lambda e: e["private"])), F.lit(0)).alias(count)] if count else []
     return found.select(*kept, *counted)
 
 

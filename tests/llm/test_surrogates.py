@@ -42,6 +42,22 @@ def test_same_value_same_surrogate_and_nothing_else_changes(spark):
     assert replaced(spark, texts, "k2")[1][0] != second
 
 
+def test_names_without_title_and_their_later_mentions(spark):
+    texts = ["Today Anna Schmidt came. Later Schmidt left, and Anna stayed.", "Frau Olga Schmidt wrote; Schmidt signed.", "The Schmidt family"]
+    (first, n), (second, m), third = replaced(spark, texts)
+    given, last = re.fullmatch(r"Today (\w+) (\w+) came\. Later \2 left, and \1 stayed\.", first).groups()
+    assert n == 3 and given != "Anna" and last != "Schmidt"
+    assert m == 2 and re.fullmatch(rf"Frau \w+ {last} wrote; {last} signed\.", second)
+    assert third == (texts[2], 0)
+
+
+def test_more_numbers_and_alphabets(spark):
+    values = ["5551234567", "123-45-6789", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "Mr Νίκος", "Mr Łąćż", "Sr Ñuñ"]
+    for before, (after, n) in zip(values, replaced(spark, values)):
+        assert n == 1 and len(after) == len(before)
+        assert all(a != b for a, b in zip(before.split()[-1:], after.split()[-1:]))
+
+
 def test_no_surrogate_is_shared(spark):
     ips = F.concat_ws(".", F.lit("10"), F.lit("0"), F.floor(F.col("id") / 256), F.col("id") % 256)
     phones = F.format_string("+1 (212) 555-%04d", F.col("id") % 10_000)
