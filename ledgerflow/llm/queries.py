@@ -17,6 +17,7 @@ from ledgerflow.llm.quality import score_quality, train_quality
 from ledgerflow.llm.repeated_units import remove_repeated_units
 from ledgerflow.llm.set_join import jaccard_join
 from ledgerflow.llm.surrogates import replace_personal_data
+from ledgerflow.llm.tokens import count_tokens, read_model
 from ledgerflow.sources.tables import read_table
 
 KEY_SETTING = "spark.ledgerflow.surrogateKey"
@@ -78,3 +79,12 @@ def documents_with_surrogates(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items found in documents: ``doc_id, item_id, share, changed_slots``."""
     return find_benchmark_items(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, base_dir: str, limit: int = 4096) -> DataFrame:
+    """Size of every document: ``doc_id, n_bytes, n_tokens`` and ``over_limit``, whether it has more than ``limit`` tokens."""
+    text = F.coalesce("text", F.lit(""))
+    counted = read_table(spark, base_dir, "documents").select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), count_tokens(text, read_model()).alias("n_tokens")
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
