@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm import whitening
 from ledgerflow.llm.decontamination import find_benchmark_items
 from ledgerflow.llm.inner_product import quantise, top_inner_products
 from ledgerflow.llm.language import identify_languages, read_vocabulary, train_languages
@@ -88,3 +89,9 @@ def document_tokens(spark: SparkSession, base_dir: str, limit: int = 4096) -> Da
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), count_tokens(text, read_model()).alias("n_tokens")
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector on the four leading components, with unit variance: see :func:`ledgerflow.llm.whitening.whiten`."""
+    embeddings = read_table(spark, base_dir, "embeddings")
+    return whitening.whiten(embeddings.select("vec_id", whitening.quantise(F.col("embedding")).alias("vector")), count=4)
