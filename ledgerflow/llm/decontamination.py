@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import checkpointed
+
 UNITS = [
     "mm", "cm", "km", "mg", "kg", "ml", "min", "hours", "minutes", "seconds", "days", "meters", "metres", "kilometers",
     "miles", "feet", "inches", "grams", "kilograms", "pounds", "liters", "litres", "dollars", "euros", "cents",
@@ -184,10 +186,10 @@ def find_benchmark_items(
         .agg(F.collect_list(F.struct("share", "places")).alias("occurrences"))
         .join(items, "item_id")
     )
-    # Few documents are left here; only their words are looked at again.
-    both = documents.select("doc_id", "text").join(occurrences, "doc_id").select(
+    # Few documents are left here. Their words are written down, or each comparison below would split the text again.
+    both = checkpointed(documents.select("doc_id", "text").join(occurrences, "doc_id").select(
         "doc_id", "item_id", "occurrences", _words(F.col("text")).alias("words"), _words(F.col("item_text")).alias("item_words")
-    )
+    ))
 
     def slots(place: Column) -> Column:
         typed = F.filter(
