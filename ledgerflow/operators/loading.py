@@ -197,12 +197,15 @@ def pending_lines(spark: SparkSession, table: AppendTable, lines: DataFrame) ->
 
 
 def load_files(spark: SparkSession, table: AppendTable, pending: DataFrame) -> DataFrame:
-    """Load pending parsed lines (see :func:`pending_lines`); returns the ledger entries of this load."""
+    """Load pending parsed lines (see :func:`pending_lines`); returns the ledger entries of this load.
+
+    A table with a column ``source_file`` also keeps the file that each order came from.
+    """
     load_id = set_id(pending.select("batch_file").distinct())
     current = keys_in_range(table.read(spark, exclude_load=load_id), pending)
     report, inserts = insert_only_file_load(pending, current)
     report = report.checkpoint(eager=True)
-    table.append(inserts.select(KEY, *VALUE_COLUMNS), load_id)
+    table.append(inserts.withColumnRenamed("batch_file", "source_file").select(*table.schema.names), load_id)
     table.record(report, load_id)
     return report
 

@@ -273,6 +273,19 @@ def feed_revenue_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def revenue_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each day of order time and each day on which files brought orders of it: what they added, and the revenue known by then.
+
+    An order counts once, from the smallest file where it reads. Files whose name holds no landing time are left out.
+    """
+    named = parsed_feed(spark, base_dir).where(landed_at("batch_file").isNotNull())
+    added = counted_orders(named).groupBy(
+        F.to_date("order_ts").alias("day"), F.to_date(landed_at("batch_file")).alias("landed_day")
+    ).agg(F.count(F.lit(1)).alias("orders_added"), F.sum("amount").cast("decimal(22,2)").alias("revenue_added"))
+    known = F.sum("revenue_added").over(Window.partitionBy("day").orderBy("landed_day").rowsBetween(Window.unboundedPreceding, 0))
+    return added.withColumn("revenue_known", known.cast("decimal(22,2)"))
+
+
 def feed_unknown_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed orders whose customer is missing from the customer master, per customer id.
 
@@ -475,3 +488,10 @@ SELECT batch_file, col AS "column", count(x)::BIGINT AS count, avg(x) AS mean, s
        quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max
 FROM (SELECT *, x - min(x) OVER (PARTITION BY batch_file, col) AS d FROM l) GROUP BY batch_file, col
 """
+
+REVENUE_RESTATEMENTS_SQL = PARSED_FEED_SQL + f""",
+o AS (SELECT DISTINCT ON (order_id) ts::DATE AS day, ({_LANDED_AT_SQL})::DATE AS landed_day, amt FROM v
+      WHERE ts IS NOT NULL AND amt IS NOT NULL AND ({_LANDED_AT_SQL}) IS NOT NULL ORDER BY order_id, batch_file),
+g AS (SELECT day, landed_day, count(*) AS orders_added, sum(amt) AS revenue_added FROM o GROUP BY day, landed_day)
+SELECT *, sum(revenue_added) OVER (PARTITION BY day ORDER BY landed_day) AS revenue_known FROM g
+"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.sources.tables import read_table
+from ledgerflow.session import run_dir
+from ledgerflow.sources.csv import read_csv_typed, write_csv
+from ledgerflow.sources.tables import read_table, run_sql
 
 # Foreign-key relations checked by ``orphan_keys``: (child table, key column, parent table).
 RELATIONS = [
@@ -95,3 +97,23 @@ COURSE_GRADE_COUNTS_SQL = """
 SELECT e.course_id, upper(trim(e.grade)) AS grade, count(*)::BIGINT AS enrollments
 FROM enrollments e WHERE e.course_id IN (SELECT course_id FROM courses) GROUP BY 1, 2
 """
+
+
+# One row per student: different courses, those with a grade, and the credits of the latter. Spark and DuckDB both run it.
+STUDENT_CREDITS_SQL = """
+WITH taken AS (
+  SELECT e.student_id, e.course_id, count(e.grade) > 0 AS graded, max(c.credits) AS credits
+  FROM enrollments e JOIN courses c ON e.course_id = c.course_id GROUP BY e.student_id, e.course_id)
+SELECT s.student_id, s.first_name, s.last_name, count(t.course_id) AS courses,
+       count(CASE WHEN t.graded THEN 1 END) AS graded_courses, CAST(coalesce(sum(CASE WHEN t.graded THEN t.credits END), 0) AS BIGINT) AS credits
+FROM school_students s LEFT JOIN taken t ON s.student_id = t.student_id
+GROUP BY s.student_id, s.first_name, s.last_name
+"""
+SCHOOL_TABLES = ["school_students", "enrollments", "courses"]
+
+
+def school_sql_report(spark: SparkSession, base_dir: str, query: str = STUDENT_CREDITS_SQL, path: str | None = None) -> DataFrame:
+    """Run ``query`` over the school tables, write its rows to ``path`` as CSV with semicolons and a header, and return what was written."""
+    report = run_sql(spark, base_dir, query, SCHOOL_TABLES)
+    written = write_csv(report, path or f"{run_dir(spark, 'school_report')}/csv", sep=";")
+    return read_csv_typed(spark, written, report.schema, sep=";")

@@ -7,6 +7,7 @@ stored snapshot (see :mod:`ledgerflow.operators.loading`).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -42,8 +43,8 @@ from ledgerflow.operators.loading import (
 from ledgerflow.operators.order_lines import ORDER_COLUMNS, parse_order_lines
 from ledgerflow.operators.quality import RESULT_SCHEMA, verdict
 from ledgerflow.plans import feed as feed_plans
-from ledgerflow.session import run_dir
-from ledgerflow.sources.csv import all_text_schema, read_csv_typed
+from ledgerflow.session import checkpointed, run_dir
+from ledgerflow.sources.csv import MALFORMED, read_landed_csv, values_in
 from ledgerflow.sources.tables import read_table, table_path
 
 # The order table's contract: column names and type families, in order.
@@ -255,21 +256,56 @@ def incremental_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_pending_files(spark, table, lines)
 
 
+SOURCED_SCHEMA = StructType([*ORDER_SCHEMA.fields, StructField("source_file", StringType())])
+
+
+def sourced_table(spark: SparkSession, base_dir: str, loads: str) -> AppendTable:
+    """As :func:`store_table`, with the file that each loaded order came from; stored orders have none."""
+    return AppendTable(loads=loads, schema=SOURCED_SCHEMA, base=table_path(base_dir, "order_store"))
+
+
 def load_order_csv(spark: SparkSession, landing_dir: str, table: AppendTable) -> DataFrame:
     """Load landed CSV order files into ``table``, in file-name order; one row per file, as in the table's ledger.
 
     ``landing_dir`` holds one folder ``batch_file=<name>`` for each file, with a header and the
     columns order_id, order_ts, customer_id, amount, status. Every value is read as text and then typed; one that
-    doesn't fit its column rejects its file, as does a line with too few values. Other files still load.
+    doesn't fit its column rejects its file, as does a line with too few or too many values. Other files still load.
     """
-    names = [KEY, *VALUE_COLUMNS, "batch_file"]
-    text = read_csv_typed(spark, landing_dir, all_text_schema(names), strict=False, multi_line=False)
-    ids = {c: F.col(c).try_cast("bigint") for c in (KEY, "customer_id")}
-    lines = parse_order_lines(text.withColumns(ids))
+    text = read_landed_csv(spark, landing_dir, ORDER_COLUMNS)
+    order_id = F.when(F.col(MALFORMED).isNull(), F.col(KEY).try_cast("bigint"))
+    lines = parse_order_lines(text.withColumns({KEY: order_id, "customer_id": F.col("customer_id").try_cast("bigint")}))
     unreadable = F.when(F.col(KEY).isNull(), F.lit(KEY)).otherwise(F.col("reason"))
     return load_pending_files(spark, table, lines.withColumn("reason", unreadable))
 
 
+def loaded_from_csv(spark: SparkSession, landing_dir: str, table: AppendTable) -> DataFrame:
+    """The orders that landed CSV files brought into a :func:`sourced_table`, each with its ``source_file``."""
+    load_order_csv(spark, landing_dir, table)
+    return table.read(spark).where("source_file IS NOT NULL")
+
+
+def load_well_formed_files(spark: SparkSession, landing_dir: str, names: list[str], target: str) -> DataFrame:
+    """Store the lines of landed CSV files as text in ``target``, but none of a file with a malformed line.
+
+    A line is malformed if it hasn't exactly one value for each of ``names``. Returns for each file its ``lines``, the
+    ``long_lines`` and ``short_lines`` among them (too many or too few values) and the ``loaded_lines``.
+    """
+    # Both the decision and the load read the files; they are parsed once.
+    lines = read_landed_csv(spark, landing_dir, names).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        values = values_in(F.col(MALFORMED))
+        files = checkpointed(lines.groupBy("batch_file").agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(values > len(names)).alias("long_lines"),
+            F.count_if(values < len(names)).alias("short_lines"), F.count(MALFORMED).alias("malformed"),
+        ))
+        accepted = lines.join(files.where("malformed = 0"), "batch_file", "left_semi")
+        accepted.select(*names, "batch_file").write.mode("overwrite").parquet(target)
+    finally:
+        lines.unpersist()
+    stored = spark.read.parquet(target).groupBy("batch_file").agg(F.count(F.lit(1)).alias("loaded_lines"))
+    return files.drop("malformed").join(stored, "batch_file", "left").fillna(0, ["loaded_lines"])
+
+
 def run_order_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Create the target if absent, preview the new files, load them in name order, report.
 
@@ -279,8 +315,6 @@ def run_order_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     ``orders/`` (the append-only target with its ledger) and returns the final
     target.
     """
-    from pyspark import StorageLevel
-
     from ledgerflow.operators.aggregates import grouped_numeric_profile
 
     table = store_table(spark, base_dir, f"{out_dir}/orders")

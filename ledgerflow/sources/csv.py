@@ -2,9 +2,9 @@
 
 The dialect keeps text exactly: quotes are escaped by doubling them, leading and
 trailing spaces are written as they are, NULL is written as an empty field and
-empty text as ``""``. Reading back uses the same dialect with a null marker that
-never occurs in data, so an unquoted empty field reads as NULL and ``""`` reads
-as empty text. Values may span lines, so by default reads parse quoted newlines, which takes one task
+empty text as ``""``. Reading back uses the same dialect with a control character as null marker,
+so an unquoted empty field reads as NULL and ``""`` reads as empty text. Text that starts with that
+character is written with one more of it, so that no text is ever the marker. Values may span lines, so by default reads parse quoted newlines, which takes one task
 for each file. ``multi_line=False`` splits large files over many tasks, for files without such values.
 
 Outputs are folders of part files written in parallel, one per partition; no
@@ -13,12 +13,16 @@ step gathers rows on one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Read-side marker for NULL: a control character that text data never holds on its own.
+# What NULL reads as; written text never is this character alone.
 NULL_MARKER = "\u0001"
+# Column with the record of a malformed line.
+MALFORMED = "_malformed"
 
 
 def _dialect(sep: str, encoding: str) -> dict[str, str]:
@@ -33,6 +37,13 @@ def _dialect(sep: str, encoding: str) -> dict[str, str]:
     }
 
 
+def _with_texts(schema: StructType, change: Callable[[Column], Column]) -> list[Column]:
+    """The columns of ``schema``, those of text changed."""
+    return [
+        (change(F.col(f"`{f.name}`")) if f.dataType == StringType() else F.col(f"`{f.name}`")).alias(f.name) for f in schema.fields
+    ]
+
+
 def write_csv(
     df: DataFrame,
     path: str,
@@ -41,8 +52,9 @@ def write_csv(
     mode: str = "overwrite",
 ) -> str:
     """Write ``df`` as CSV with a header into folder ``path`` (replaced by default)."""
+    marked = lambda c: F.when(c.startswith(NULL_MARKER), F.concat(F.lit(NULL_MARKER), c)).otherwise(c)
     (
-        df.write.mode(mode)
+        df.select(*_with_texts(df.schema, marked)).write.mode(mode)
         .options(**_dialect(sep, encoding))
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
@@ -65,7 +77,7 @@ def read_csv_typed(
     With ``strict`` a malformed line fails the read (once an action touches
     every column) instead of turning into NULLs.
     """
-    return (
+    rows = (
         spark.read.schema(schema)
         .options(**_dialect(sep, encoding))
         .option("nullValue", NULL_MARKER)
@@ -75,6 +87,32 @@ def read_csv_typed(
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .csv(path)
     )
+    return rows.select(*_with_texts(rows.schema, lambda c: F.when(c.startswith(NULL_MARKER), F.substring(c, 2, 2**31 - 1)).otherwise(c)))
+
+
+def read_landed_csv(
+    spark: SparkSession, landing_dir: str, names: list[str], file_column: str = "batch_file", multi_line: bool = True
+) -> DataFrame:
+    """Lines of CSV files from elsewhere, as text: columns ``names``, ``_malformed`` and ``file_column``.
+
+    ``landing_dir`` holds one folder ``<file_column>=<file name>`` for each file, with a header. ``_malformed`` is the record of
+    a line that has more or fewer values than ``names``, and null for all others; see :func:`values_in`.
+    Values may span lines unless ``multi_line`` is false, which reads large files in several tasks.
+    """
+    return (
+        spark.read.schema(all_text_schema([*names, MALFORMED, file_column]))
+        .options(**_dialect(",", "UTF-8"))
+        .option("nullValue", NULL_MARKER)
+        .option("multiLine", multi_line)
+        .option("columnNameOfCorruptRecord", MALFORMED)
+        .csv(landing_dir)
+    )
+
+
+def values_in(record: Column) -> Column:
+    """How many values a CSV record has; separators inside quotes don't count."""
+    bare = F.regexp_replace(record, r'(^|,)"(?:[^"]++|"")*+"', "$1")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
 
 
 def read_csv_inferred(

@@ -170,6 +170,33 @@ def test_row_level_ingest_is_idempotent(spark, tmp_path):
     assert first == second
 
 
+def land(folder, files):
+    for name, text in files.items():
+        (folder / f"batch_file={name}").mkdir(parents=True)
+        (folder / f"batch_file={name}" / "part.csv").write_text(text)
+
+
+def test_loaded_orders_name_their_file(spark, tmp_path):
+    head = "order_id,order_ts,customer_id,amount,status\n"
+    line = "{},2024-01-01T10:00:00Z,7,5.005,{}\n".format  # made up for the test
+    land(tmp_path / "in", {"a": head + line(1, "") + line(2, '""'), "b": head + line(2, "NEW") + line(3, '"two\nlines"'), "c": head + line(4, "x") * 2})
+    table = AppendTable(loads=str(tmp_path / "loads"), schema=store.SOURCED_SCHEMA)
+    for _ in range(2):  # a second run changes nothing
+        got = {r.order_id: (r.status, str(r.amount), r.source_file) for r in store.loaded_from_csv(spark, str(tmp_path / "in"), table).collect()}
+        assert got == {1: (None, "5.01", "a"), 2: ("", "5.01", "a"), 3: ("two\nlines", "5.01", "b")}
+
+
+def test_only_lines_with_a_wrong_number_of_values_are_malformed(spark, tmp_path):
+    files = {  # made up for the test
+        "fine": 'a,b,c\n1,"x, ""y"",\nz",\n,,\n"",\'q,"r"\n', "long": 'a,b,c\n1,2,3\n1,"2,2",3,\n1,2,3,4,5\n', "short": 'a,b,c\n1,"2,2,2"\n1\n1,2,3\n',
+    }
+    land(tmp_path / "in", files)
+    got = store.load_well_formed_files(spark, str(tmp_path / "in"), ["a", "b", "c"], str(tmp_path / "out")).collect()
+    assert {tuple(r) for r in got} == {("fine", 3, 0, 0, 3), ("long", 3, 2, 0, 0), ("short", 3, 0, 2, 0)}
+    rows = {(r.a, r.b, r.c) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert rows == {("1", 'x, "y",\nz', None), (None, None, None), ("", "'q", "r")}
+
+
 def test_csv_load_rejects_only_the_file_with_a_bad_value(spark, tmp_path):
     head = "order_id,order_ts,customer_id,amount,status\n"
     files = {  # made up for the test
@@ -177,12 +204,10 @@ def test_csv_load_rejects_only_the_file_with_a_bad_value(spark, tmp_path):
         "b": "3,2024-01-02 10:00:00,7,5.00,NEW\nx4,2024-01-02 11:00:00,7,6.00,NEW\n",
         "c": "5,2024-01-03 10:00:00\n",
         "d": "6,2024-01-04 10:00:00,8,1.50,NEW\n",
+        "e": "7,2024-01-05 10:00:00,8,1,234.50,NEW\n",
     }
-    for name, lines in files.items():
-        folder = tmp_path / "in" / f"batch_file={name}"
-        folder.mkdir(parents=True)
-        (folder / "part.csv").write_text(head + lines)
+    land(tmp_path / "in", {name: head + lines for name, lines in files.items()})
     table = AppendTable(loads=str(tmp_path / "loads"), schema=store.ORDER_SCHEMA)
     got = {r.batch_file: (r.rows_inserted, r.outcome) for r in store.load_order_csv(spark, str(tmp_path / "in"), table).collect()}
-    assert got == {"a": (2, "loaded"), "b": (0, "rejected"), "c": (0, "rejected"), "d": (1, "loaded")}
+    assert got == {"a": (2, "loaded"), "b": (0, "rejected"), "c": (0, "rejected"), "d": (1, "loaded"), "e": (0, "rejected")}
     assert {(r.order_id, r.status) for r in table.read(spark).collect()} == {(1, "NEW"), (2, "PAID, LATE"), (6, "NEW")}
