@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 # Java regular expressions; \z anchors at the true end of the text.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?([+]00:00|Z)?\z"
-ZONE_SUFFIX = r"([+]00:00|Z)\z"
 NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 BATCH_FILE_NAME = r"^orders_([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})[.]csv\z"
 
@@ -34,10 +33,9 @@ def _col(c: Column | str) -> Column:
 def lenient_timestamp(c: Column | str) -> Column:
     """Text to ``timestamp_ntz``; text that is not a timestamp gives NULL."""
     c = _col(c)
-    return F.when(
-        c.rlike(TIMESTAMP_TEXT),
-        F.regexp_replace(c, ZONE_SUFFIX, "").try_cast("timestamp_ntz"),
-    )
+    up_to = lambda suffix: c.substr(F.lit(1), F.length(c) - len(suffix))
+    wall = F.when(c.endswith("+00:00"), up_to("+00:00")).when(c.endswith("Z"), up_to("Z")).otherwise(c)
+    return F.when(c.rlike(TIMESTAMP_TEXT), wall.try_cast("timestamp_ntz"))
 
 
 def _without_exponent(c: Column) -> Column:
@@ -64,8 +62,9 @@ def parse_amount(c: Column | str, money_type: str = MONEY) -> Column:
     Only the third decimal decides the rounding, so further ones are cut off, not rounded first.
     """
     c = _col(c)
-    plain = F.when(c.rlike("[eE]"), _without_exponent(c)).otherwise(c)
-    three_decimals = F.regexp_replace(plain, r"([.][0-9]{3})[0-9]+\z", "$1")
+    point = F.instr(c, ".")
+    cut = F.when((point > 0) & (F.length(c) > point + 3), c.substr(F.lit(1), point + 3)).otherwise(c)
+    three_decimals = F.when(c.contains("e") | c.contains("E"), _without_exponent(c)).otherwise(cut)
     return F.when(c.rlike(NUMBER_TEXT), F.round(three_decimals.try_cast("decimal(38,3)"), 2).try_cast(money_type))
 
 

@@ -19,21 +19,22 @@ RULE_ORDER = ("order_ts", "customer_id", "amount", "status")
 ORDER_COLUMNS = ["order_id", "order_ts", "customer_id", "amount", "status"]
 
 
-def parse_order_lines(feed: DataFrame) -> DataFrame:
+def parse_order_lines(feed: DataFrame, filtered: bool = False) -> DataFrame:
     """Typed order lines plus ``reason``, the first rule a line breaks (NULL when valid).
 
     Output: order_id, order_ts (timestamp_ntz), customer_id, amount (decimal(12,2)),
     status (as given), batch_file, reason.
+
+    Spark moves a filter on the result below the parsing, which then happens twice. With ``filtered`` each line is
+    parsed exactly once; without it, values that nobody reads are not parsed at all.
     """
-    typed = feed.select(
-        "order_id",
-        lenient_timestamp("order_ts").alias("order_ts"),
-        "customer_id",
-        parse_amount("amount").alias("amount"),
-        "status",
-        "batch_file",
-    )
-    return typed.withColumn("reason", first_broken_rule())
+    parsed = F.struct(lenient_timestamp("order_ts").alias("order_ts"), parse_amount("amount").alias("amount"))
+    if filtered:
+        # The rows of a generator have their values already when a filter sees them.
+        typed = feed.select("order_id", "customer_id", "status", "batch_file", F.inline_outer(F.array(parsed)))
+    else:
+        typed = feed.withColumns({"order_ts": lenient_timestamp("order_ts"), "amount": parse_amount("amount")})
+    return typed.select(*ORDER_COLUMNS, "batch_file").withColumn("reason", first_broken_rule())
 
 
 def first_broken_rule() -> Column:

@@ -33,9 +33,9 @@ def feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "order_feed")
 
 
-def parsed_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed lines with typed values and, where a line is invalid, the reason."""
-    return parse_order_lines(feed(spark, base_dir))
+def parsed_feed(spark: SparkSession, base_dir: str, filtered: bool = False) -> DataFrame:
+    """Landed lines with typed values and, where a line is invalid, the reason (see :func:`parse_order_lines`)."""
+    return parse_order_lines(feed(spark, base_dir), filtered)
 
 
 def orders_of_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,13 +171,13 @@ def strict_batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_feed_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid line in the order table's types, with its file."""
-    return valid_lines(parsed_feed(spark, base_dir)).select(
+    return valid_lines(parsed_feed(spark, base_dir, filtered=True)).select(
         "order_id", "order_ts", "customer_id", "amount", "status", "batch_file"
     )
 
 
 def quarantined_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return invalid_lines(parsed_feed(spark, base_dir)).select("order_id", "batch_file", "reason")
+    return invalid_lines(parsed_feed(spark, base_dir, filtered=True)).select("order_id", "batch_file", "reason")
 
 
 def quarantine_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:

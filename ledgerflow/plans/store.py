@@ -243,7 +243,7 @@ def ingest_valid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge landed orders into the order table, written as one new table version."""
-    merged = upsert(order_store(spark, base_dir), feed_plans.parsed_feed(spark, base_dir))
+    merged = upsert(order_store(spark, base_dir), feed_plans.parsed_feed(spark, base_dir, filtered=True))
     path = f"{run_dir(spark, 'upsert')}/orders"
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
