@@ -8,7 +8,11 @@ id derived from the set of files it processes. A rerun after a crash
 recomputes the same pending set and the same id, reads the target without that
 id's rows, and overwrites that one sub-folder, so nothing is inserted twice;
 files already in the ledger are skipped, so a repeated run inserts nothing.
-One writer per table is assumed.
+One writer per table is assumed, besides one that merges small loads.
+
+A merge writes the rows of many small loads as one load with few files. Its ledger entry is a single
+file that also names the loads it replaces, so that readers see the old loads until it appears and the new one from
+then on. Replaced folders stay for readers that have started; a merge that stopped has no entry and is done again.
 
 File-level loads follow the order of file names: a file is rejected whole if
 one of its lines is invalid, or if an order id that is not yet in the target
@@ -24,7 +28,9 @@ repeated ids, and the admitted set is checkpointed between passes.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +38,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.operators.dedupe import earliest_per_key
-from ledgerflow.sources.paths import read_parquet_if_present
+from ledgerflow.sources.paths import parquet_files
 
 VALUE_COLUMNS = ["order_ts", "customer_id", "amount", "status"]
 KEY = "order_id"
 LEDGER = "_ledger"
+MERGED = "merged-"  # how the ids of merged loads begin
+REPLACED = "replaced"  # outcome of the entries that name the loads a merge replaced
 LEDGER_SCHEMA = "batch_file string, rows_read bigint, rows_inserted bigint, outcome string"
 
 
@@ -48,28 +56,67 @@ class AppendTable:
     schema: StructType
     base: str | None = None
 
+    def live_loads(self, spark: SparkSession) -> tuple[list[str], list[str]]:
+        """Ids of the loads that make up the table now, and of those that merged ones replaced.
+
+        The ledger is listed, not read: only the entry of the latest merge is opened.
+        """
+        found = {re.search("load_id=([^/]+)/", path)[1] for path, _ in parquet_files(spark, f"{self.loads}/{LEDGER}")}
+        merges = sorted(i for i in found if i.startswith(MERGED))
+        if not merges:
+            return sorted(found), []
+        entry = spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.loads}/{LEDGER}/load_id={merges[-1]}")
+        replaced = [r.batch_file for r in entry.where(F.col("outcome") == REPLACED).select("batch_file").collect()]
+        return sorted(found - set(replaced)), replaced
+
+    def rows_of(self, spark: SparkSession, loads: list[str]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*[f"{self.loads}/load_id={i}" for i in loads])
+
     def read(self, spark: SparkSession, exclude_load: str | None = None) -> DataFrame:
-        cols = [f.name for f in self.schema.fields]
-        parts = []
-        if self.base:
-            parts.append(spark.read.schema(self.schema).parquet(self.base).select(*cols))
-        loaded, ledger = read_parquet_if_present(spark, self.loads), self.ledger(spark)
-        if loaded is not None and ledger is not None:
-            # A load whose job stopped before its ledger entry was written doesn't count.
-            loaded = loaded.join(ledger.select("load_id").distinct(), "load_id", "left_semi")
-            if exclude_load is not None:
-                loaded = loaded.where(F.col("load_id") != exclude_load)
-            parts.append(loaded.select(*[F.col(c).cast(self.schema[c].dataType) for c in cols]))
-        if not parts:
-            return spark.createDataFrame([], self.schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """The table's rows. A load whose job stopped before its ledger entry was written doesn't count."""
+        # The ledger comes first: loads that it names are complete, and stay when a merge replaces them meanwhile.
+        live = [i for i in self.live_loads(spark)[0] if i != exclude_load]
+        parts = [spark.read.schema(self.schema).parquet(self.base)] if self.base else []
+        if live:
+            parts.append(self.rows_of(spark, live))
+        return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], self.schema)
 
     def ledger(self, spark: SparkSession) -> DataFrame | None:
-        path = f"{self.loads}/{LEDGER}"
-        return read_parquet_if_present(spark, path)
+        """The files loaded so far, or None before the first load."""
+        live = self.live_loads(spark)[0]
+        return self.entries_of(spark, live) if live else None
+
+    def entries_of(self, spark: SparkSession, loads: list[str]) -> DataFrame:
+        entries = spark.read.schema(LEDGER_SCHEMA).parquet(*[f"{self.loads}/{LEDGER}/load_id={i}" for i in loads])
+        return entries.where(F.col("outcome") != REPLACED)
+
+    def append_each(self, rows: DataFrame, load: str) -> None:
+        """Append ``rows`` as one load for each value of the column ``load``, all in one job."""
+        named = rows.withColumn("load_id", F.col(load)).repartition("load_id").sortWithinPartitions("load_id", KEY)
+        named.write.mode("append").partitionBy("load_id").parquet(self.loads)
+        counts = rows.groupBy(F.col(load).alias("load_id")).agg(F.count(F.lit(1)).alias("rows_read"))
+        entries = counts.select("load_id", F.col("load_id").alias("batch_file"), "rows_read", F.col("rows_read").alias("rows_inserted"), F.lit("loaded").alias("outcome"))
+        entries.repartition("load_id").write.mode("append").partitionBy("load_id").parquet(f"{self.loads}/{LEDGER}")
+
+    def merge_small_loads(self, spark: SparkSession, file_bytes: int = 128 * 1024 * 1024) -> str | None:
+        """Replace the loads with files under half of ``file_bytes`` by one with files of about that size; returns its id.
+
+        Does nothing where that would not leave fewer files. Loads that arrive meanwhile are kept.
+        """
+        live, replaced = self.live_loads(spark)
+        sizes: dict[str, list[int]] = {}
+        for path, size in parquet_files(spark, *[f"{self.loads}/load_id={i}" for i in live]) if live else []:
+            sizes.setdefault(re.search("load_id=([^/]+)/", path)[1], []).append(size)
+        small = [i for i in live if min(sizes.get(i, [0])) * 2 < file_bytes]
+        files = max(1, -(-sum(sum(sizes.get(i, [])) for i in small) // file_bytes))
+        if sum(len(sizes.get(i, [])) for i in small) <= files:
+            return None
+        # Ids grow with what was replaced before, so that a merge that stopped is written over by the next one.
+        merged = f"{MERGED}{len(replaced):09d}"
+        self.append(self.rows_of(spark, small).repartitionByRange(files, KEY), merged)
+        gone = spark.createDataFrame([(i, None, None, REPLACED) for i in [*replaced, *small]], LEDGER_SCHEMA)
+        self.record(self.entries_of(spark, small).unionByName(gone).coalesce(1), merged)
+        return merged
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         # Sorted by key within each file, so Parquet row-group statistics bound each group's keys.

@@ -8,6 +8,7 @@ stored snapshot (see :mod:`ledgerflow.operators.loading`).
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -138,8 +139,10 @@ def duplicated_ids(orders: DataFrame) -> DataFrame:
 def _readable(spark: SparkSession, path: str) -> StructType | None:
     try:
         return spark.read.parquet(path).schema
-    except Exception:  # a missing or unreadable table fails the first check
-        return None
+    except AnalysisException as error:  # without access, or on a broken file, the audit itself fails
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def audit_order_table(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
@@ -306,6 +309,26 @@ def load_well_formed_files(spark: SparkSession, landing_dir: str, names: list[st
     return files.drop("malformed").join(stored, "batch_file", "left").fillna(0, ["loaded_lines"])
 
 
+FEED_SCHEMA = StructType(
+    [
+        StructField("order_id", LongType()),
+        StructField("order_ts", StringType()),
+        StructField("customer_id", LongType()),
+        StructField("amount", StringType()),
+        StructField("status", StringType()),
+        StructField("batch_file", StringType()),
+    ]
+)
+
+
+def compact_order_loads(spark: SparkSession, base_dir: str, file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """A table that received each landed file as a load of its own, after its small files were merged."""
+    table = AppendTable(loads=f"{run_dir(spark, 'compact_loads')}/lines", schema=FEED_SCHEMA)
+    table.append_each(feed_plans.feed(spark, base_dir).select(*FEED_SCHEMA.names), "batch_file")
+    table.merge_small_loads(spark, file_bytes)
+    return table.read(spark)
+
+
 def run_order_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Create the target if absent, preview the new files, load them in name order, report.
 

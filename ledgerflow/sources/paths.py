@@ -1,4 +1,4 @@
-"""Reading folders that may not exist yet, through the public reader API only."""
+"""Reading and listing folders that may not exist yet, through the public reader API only."""
 
 from __future__ import annotations
 
@@ -14,3 +14,14 @@ def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
+
+
+def parquet_files(spark: SparkSession, *folders: str) -> list[tuple[str, int]]:
+    """Path and size in bytes of each Parquet file below ``folders``; none when a folder is missing. No file is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    try:
+        return [tuple(r) for r in reader.load(list(folders)).select("path", "length").collect()]
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise

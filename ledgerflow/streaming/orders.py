@@ -85,8 +85,12 @@ def start_order_ingest(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    merge_every: int = 50,
 ) -> StreamingQuery:
-    """Continuously load landed files into ``table``; invalid lines go to ``quarantine_dir``."""
+    """Continuously load landed files into ``table``; invalid lines go to ``quarantine_dir``.
+
+    After every ``merge_every`` batches their small files are merged, so that a batch reads few of them however long the stream runs.
+    """
     create_if_absent(spark, table)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
@@ -101,6 +105,8 @@ def start_order_ingest(
         table.append(inserts, tag)
         table.record_rows(batch.sparkSession, tag)
         parsed.unpersist()
+        if batch_id % merge_every == merge_every - 1:
+            table.merge_small_loads(batch.sparkSession)
 
     return _start(feed_stream(spark, landing_dir), load_batch, checkpoint, available_now, processing_time)
 
