@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.session import checkpointed
+
 
 def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     """Keys holding at least ``share`` of the rows of ``df`` (non-null keys only).
@@ -43,7 +45,7 @@ def skew_split_left_join(
     raw rows before de-duplication); the result is exact for any choice of hot
     keys, only the balance of the work depends on it.
     """
-    hot = F.broadcast(hot_keys(left if hot_from is None else hot_from, key, share).persist())
+    hot = F.broadcast(checkpointed(hot_keys(left if hot_from is None else hot_from, key, share)))
     side = right.select(key, *columns)
     hot_side = F.broadcast(side.join(hot, key, "left_semi"))
     hot_rows = left.join(hot, key, "left_semi").join(hot_side, key, "left")

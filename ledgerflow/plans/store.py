@@ -7,6 +7,8 @@ stored snapshot (see :mod:`ledgerflow.operators.loading`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +46,9 @@ from ledgerflow.operators.loading import (
 from ledgerflow.operators.order_lines import ORDER_COLUMNS, parse_order_lines
 from ledgerflow.operators.quality import RESULT_SCHEMA, verdict
 from ledgerflow.plans import feed as feed_plans
+from ledgerflow.plans.generate import batch_file_name
 from ledgerflow.session import checkpointed, run_dir
-from ledgerflow.sources.csv import MALFORMED, read_landed_csv, values_in
+from ledgerflow.sources.csv import MALFORMED, read_csv_typed, read_landed_csv, values_in, write_csv
 from ledgerflow.sources.tables import read_table, table_path
 
 # The order table's contract: column names and type families, in order.
@@ -309,6 +312,21 @@ def load_well_formed_files(spark: SparkSession, landing_dir: str, names: list[st
     return files.drop("malformed").join(stored, "batch_file", "left").fillna(0, ["loaded_lines"])
 
 
+def order_export(spark: SparkSession, base_dir: str, run_time: dt.datetime | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the stored orders of the day before a run as CSV, in a folder named by the run's time, and return them with that name.
+
+    By default the run is at midnight after the latest order. Each run has an output of its own; a repeated one replaces it.
+    """
+    orders = order_store(spark, base_dir)
+    latest = orders.agg(F.max("order_ts")).first()[0] or dt.datetime(1970, 1, 1)
+    run_time = run_time or dt.datetime.combine(latest.date() + dt.timedelta(1), dt.time())
+    end = dt.datetime.combine(run_time.date(), dt.time())
+    day = orders.where((F.col("order_ts") >= F.lit(end - dt.timedelta(1)).cast("timestamp_ntz")) & (F.col("order_ts") < F.lit(end).cast("timestamp_ntz")))
+    name = batch_file_name(run_time)
+    path = write_csv(day, f"{out_dir or run_dir(spark, 'order_exports')}/{name}")
+    return read_csv_typed(spark, path, day.schema).withColumn("exported_file", F.lit(name))
+
+
 FEED_SCHEMA = StructType(
     [
         StructField("order_id", LongType()),
@@ -362,6 +380,11 @@ def order_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- the same results stated in SQL (DuckDB, over the input tables as views) ---------------------
 
+ORDER_EXPORT_SQL = """
+WITH d AS (SELECT max(order_ts)::DATE AS day FROM order_store)
+SELECT order_store.*, strftime(day + 1, 'orders_%Y%m%d_000000.csv') AS exported_file FROM order_store, d WHERE order_ts::DATE = day
+"""
+
 BAD_AMOUNTS_SQL = "SELECT * FROM order_store WHERE amount < 0.01"
 
 SCHEMA_DIFF_SQL = """

@@ -6,6 +6,8 @@ import datetime as dt
 from decimal import Decimal as D
 
 
+from support import data_dir
+
 from ledgerflow.functions.parsing import landed_at, lenient_timestamp, parse_amount
 from ledgerflow.operators.aggregates import exact_quantiles, numeric_profile
 from ledgerflow.operators.keys import insert_absent
@@ -90,7 +92,7 @@ def test_conflicting_lines_are_quarantined_and_upsert_leaves_them(spark):
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, " lead and trail "), (4, 'say "hi", then; go'), (5, "line\nbreak"),
-            (6, "Кириллица ёж"), (7, "+7 (900) 123-45-67"), (8, "   ")]
+            (6, "Кириллица ёж"), (7, "+7 (900) 123-45-67"), (8, "   "), (9, "\u0001"), (10, "\u0001\u0001"), (11, "\u0001a")]
     df = spark.createDataFrame(rows, "id bigint, s string")
     for sep in (",", ";"):
         path = write_csv(df, str(tmp_path / f"csv{ord(sep)}"), sep=sep)
@@ -186,3 +188,19 @@ def test_offending_rows_name_every_broken_rule(spark):
     got = {r.id: sorted(r.broken_rules) for r in offending_rows(df, rules).collect()}
     assert got == {2: ["age_in_range", "name_not_null"], 3: ["age_in_range"], 4: ["name_not_null"]}
     assert [r.id for r in passing_rows(df, rules).collect()] == [1]
+
+
+def test_written_reports_read_back_in_order(spark, tmp_path):
+    from ledgerflow.plans import sales, staff
+    from ledgerflow.sources.text import write_report
+
+    lines = [(k, f"line {k}; ё \"quoted\"" if k % 7 else "") for k in range(1, 3001)]
+    reports = {"made": spark.createDataFrame(lines, "line_no bigint, line string").repartition(5)}
+    base = data_dir("sf0.001")
+    reports |= {"staff": staff.employee_report_lines(spark, base)}
+    reports |= {r: sales.sales_report_lines(spark, base).where(f"report = '{r}'") for r in ("summary", "detail")}
+    for name, report in reports.items():
+        expected = [r.line for r in report.orderBy("line_no").collect()]
+        write_report(report, str(tmp_path / name))
+        parts = sorted((tmp_path / name).glob("part-*"))
+        assert expected and "".join(p.read_text() for p in parts) == "".join(line + "\n" for line in expected)

@@ -16,6 +16,7 @@ CASES = [
     (store.bad_amounts, store.BAD_AMOUNTS_SQL),
     (store.schema_diff, store.SCHEMA_DIFF_SQL),
     (store.order_audit, store.ORDER_AUDIT_SQL),
+    (store.order_export, store.ORDER_EXPORT_SQL),
     (store.store_feed_mismatches, store.STORE_FEED_MISMATCHES_SQL),
     (store.ingest_valid_rows, store.INGEST_VALID_ROWS_SQL),
     (store.upsert_order_status, store.UPSERT_ORDER_STATUS_SQL),
@@ -157,6 +158,22 @@ def test_audit_of_empty_table(spark, tmp_path):
     }
 
 
+def test_audit_finds_a_repeated_id(spark, tmp_path):
+    rows = [(k, dt.datetime(2024, 1, 1), 1, D("5.00"), None) for k in (1, 2, 2, 3, 3, 3)]
+    spark.createDataFrame(rows, store.ORDER_SCHEMA).write.parquet(str(tmp_path / "orders"))
+    got = {r.check: (r.status, r.violations) for r in store.audit_order_table(spark, str(tmp_path / "orders"), str(tmp_path / "out")).collect()}
+    assert got["no_duplicate_ids"] == ("failed", 2) and got["amount_at_least_cent"] == ("passed", 0) and got["summary"] == ("failed", 1)
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "out" / "duplicate_ids")).collect())) == [(2, 2), (3, 3)]
+
+
+def test_export_is_named_by_its_run(spark, tmp_path):
+    run = dt.datetime(2024, 1, 3, 4, 5, 6)
+    got = store.order_export(spark, data_dir("odd"), run, str(tmp_path))
+    stored = store.order_store(spark, data_dir("odd")).where("date(order_ts) = date'2024-01-02'")
+    assert (tmp_path / "orders_20240103_040506.csv").is_dir()
+    assert sorted(map(str, got.drop("exported_file").collect())) == sorted(map(str, stored.collect()))
+
+
 def test_audit_of_missing_table(spark, tmp_path):
     got = {r.check: r.status for r in store.audit_order_table(spark, str(tmp_path / "nope"), str(tmp_path / "o")).collect()}
     assert got["table_exists"] == "failed" and got["schema"] == "skipped" and got["summary"] == "failed"
