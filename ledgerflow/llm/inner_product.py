@@ -101,12 +101,12 @@ def top_inner_products(
     the largest inner products: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     Components are whole numbers (see :func:`quantise`), small enough for scores below 2 ** 53.
-    Equal scores rank by ``vec_id``. Null vectors take no part; shorter vectors count as ending in zeros.
+    Equal scores rank by ``vec_id``. Null vectors and ids take no part, rows that repeat a ``vec_id`` are copies and count once; shorter vectors count as ending in zeros.
     A task holds ``block_rows`` vectors and ``query_rows`` queries, about.
     """
     result = "query_id long, vec_id long, score long"
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    rows = checkpointed(vectors.where("vector IS NOT NULL").select("vec_id", "vector", length.alias("length")))
+    rows = checkpointed(vectors.where("vector IS NOT NULL AND vec_id IS NOT NULL").dropDuplicates(["vec_id"]).select("vec_id", "vector", length.alias("length")))
     width = rows.agg(F.max(F.size("vector"))).first()[0] or 1
     turn = rotation(rows, width)
     leaders = rows.orderBy(F.col("length").desc(), "vec_id").limit(LEADERS).toPandas()

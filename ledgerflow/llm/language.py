@@ -9,7 +9,6 @@ counts, and only vocabulary times languages numbers reach the driver.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +18,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.tokens import read_model
+
 WORD = re.compile(r"[^\W\d_]{1,32}")  # longer runs of letters are scored in parts, which keeps sums within range
+GAP = re.compile(r"[\W\d_]")
 PRIME = np.uint64(0x100000001B3)
 FLOOR = 1e-7  # probability of a single letter that is no piece
 SLICE = 1_000_000  # characters of a text that are split into words at a time
@@ -28,11 +30,12 @@ SLICE = 1_000_000  # characters of a text that are split into words at a time
 def read_vocabulary(path: str | None = None) -> list[str]:
     """Lower-case letter pieces of a SentencePiece model; those that start a word begin with ``▁``.
 
-    ``path`` defaults to ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    ``path`` defaults to ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names, a vocabulary of 32,000
+    pieces for many languages under the Apache License 2.0.
     """
     from sentencepiece import SentencePieceProcessor
 
-    model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model = SentencePieceProcessor(model_proto=read_model(path))
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
     return sorted(p for p in pieces if p.removeprefix("▁").isalpha())
 
@@ -102,9 +105,15 @@ def expected_counts(lengths: np.ndarray, lattice: list, probability: np.ndarray,
 
 
 def split_words(text: str) -> Iterator[str]:
-    """The lower-case words of a text, which is read in slices."""
-    for start in range(0, len(text), SLICE):
-        yield from WORD.findall(text[start : start + SLICE].lower())
+    """The lower-case words of a text, which is read in slices that end with a word."""
+    start = 0
+    while start < len(text):
+        gap = GAP.search(text, start + SLICE)
+        end = gap.start() if gap else len(text)
+        for word in WORD.findall(text[start:end].lower()):
+            # Signs such as a half or a small two are no digits to the pattern, but no letters either.
+            yield from [word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split()
+        start = end
 
 
 @dataclass

@@ -6,6 +6,8 @@ Classifiers learn from a fixed part of the labelled rows and mark the rest as ``
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,13 @@ KEY_SETTING = "spark.ledgerflow.surrogateKey"
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that surrogates depend on, from :data:`KEY_SETTING`; a fixed word where none is set."""
-    return spark.conf.get(KEY_SETTING, "corpus")
+    """The secret that surrogates depend on, from :data:`KEY_SETTING`.
+
+    Where none is set, the session gets a random one. Its surrogates agree with each other, and nobody can turn them back.
+    """
+    if spark.conf.get(KEY_SETTING, None) is None:
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def _fold(parts: int, held: int) -> Column:

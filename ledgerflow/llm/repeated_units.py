@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import checkpointed
 
-UNIT = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)[^\S\n]*|\n|$)")
+# A run of marks is looked at once, from its first one, or long runs of dots would take quadratic time.
+UNIT = re.compile(r"[^\n]*?(?:(?<![.!?])[.!?]++(?=\s)[^\S\n]*|\n|$)")
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")  # scripts without spaces between words
 
 
 def units(text: str) -> Iterator[tuple[int, int, str]]:
@@ -28,44 +30,52 @@ def units(text: str) -> Iterator[tuple[int, int, str]]:
             yield match.start(), match.end(), " ".join(match[0].lower().split())
 
 
+def length_in_words(plain: str) -> int:
+    """Words of a normalised unit; in scripts without spaces two characters count as one."""
+    words = plain.count(" ") + 1
+    return words if plain.isascii() else words + len(UNSPACED.findall(plain)) // 2
+
+
 def find_units(documents: DataFrame, min_words: int) -> DataFrame:
-    """``digest``, ``doc_id``, ``start`` and ``length`` of the units with at least ``min_words`` words."""
+    """``digest``, ``doc_id``, ``version`` (of its text), ``start`` and ``length`` of the units with at least ``min_words`` words."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["digest", "doc_id", "start", "length"]
+        columns = ["digest", "doc_id", "version", "start", "length"]
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.iloc[at : at + 500]
                 found = [
-                    (hashlib.blake2b(plain.encode(), digest_size=16).digest(), doc, start, end - start)
-                    for doc, text in zip(rows["doc_id"], rows["text"])
+                    (hashlib.blake2b(plain.encode(), digest_size=16).digest(), doc, version, start, end - start)
+                    for doc, version, text in zip(rows["doc_id"], rows["version"], rows["text"])
                     for start, end, plain in units(text or "")
-                    if plain.count(" ") + 1 >= min_words
+                    if length_in_words(plain) >= min_words
                 ]
                 yield pd.DataFrame(found, columns=columns)
 
-    return documents.select("doc_id", "text").mapInPandas(cut, "digest binary, doc_id long, start long, length long")
+    return documents.select("doc_id", "version", "text").mapInPandas(cut, "digest binary, doc_id long, version long, start long, length long")
 
 
 def remove_repeated_units(documents: DataFrame, min_words: int = 8) -> DataFrame:
     """``doc_id``, the remaining ``text`` and the ``removed`` spans of each document.
 
     ``removed`` lists ``start`` (from 0, in characters of the original) and ``length``, in order. Units with fewer than
-    ``min_words`` words always stay. Null texts stay null. Rows that repeat a ``doc_id`` count as one document.
+    ``min_words`` words always stay. Null texts stay null. Equal rows are one document;
+    rows with the same ``doc_id`` and different texts are documents of their own. Texts without ``doc_id`` stay as they are.
     """
-    found = checkpointed(find_units(documents, min_words))
+    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    found = checkpointed(find_units(documents.where("doc_id IS NOT NULL"), min_words))
     first = (
         found.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min(F.struct("doc_id", "version", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
     )
     later = (
         found.join(first.select("digest", "first"), "digest")
-        .where(F.struct("doc_id", "start") > F.col("first"))
-        .groupBy("doc_id")
+        .where(F.struct("doc_id", "version", "start") > F.col("first"))
+        .groupBy("doc_id", "version")
         .agg(F.array_sort(F.collect_set(F.struct("start", "length"))).alias("removed"))
     )
-    joined = documents.select("doc_id", "text").join(later, "doc_id", "left")
+    joined = documents.join(later, ["doc_id", "version"], "left")
     # Each removed span ends a piece of what stays; the last piece runs to the end of the text.
     starts = F.concat(F.array(F.lit(0).cast("long")), F.transform("removed", lambda r: r["start"] + r["length"]))
     ends = F.concat(F.col("removed.start"), F.array(F.length("text").cast("long")))

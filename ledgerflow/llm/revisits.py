@@ -42,7 +42,10 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     ``status`` is ``resolved``; ``no response`` if none is earlier; or ``changed`` if an
     entity tag, or else a modification date, is known on both sides and differs. Only resolved
     records get a payload and merged headers. Captures at the same time come by ``record_id``. Revisits without URL or time have no response.
+    Rows that repeat a ``record_id`` are copies of one capture and count once; other columns are left out.
     """
+    columns = ["record_id", "url", "captured_at", "type", "headers", "payload"]
+    captures = captures.select(*columns)
     order = F.struct("captured_at", "record_id")
     full = F.col("type") == "response"
     light = captures.where("type IN ('response', 'revisit')").select(
@@ -58,13 +61,16 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         known.withColumn("latest", F.max("response").over(within))
         .where("type = 'revisit'")
         .join(carried, ["page", "day"])
-        .select("record_id", F.coalesce("latest", "carried")["record_id"].alias("refers_to"))
+        .groupBy("record_id")
+        .agg(F.max(F.coalesce("latest", "carried"))["record_id"].alias("refers_to"))
     )
-    sources = captures.where(full).select(
+    # The joins below need both sides by this key anyway.
+    once = captures.dropDuplicates(["record_id"])
+    sources = once.where(full).select(
         F.col("record_id").alias("refers_to"), F.col("headers").alias("stored"), F.col("payload").alias("content")
     )
     joined = (
-        captures.where("type = 'revisit'").drop("payload").join(matched, "record_id", "left").join(sources, "refers_to", "left")
+        once.where("type = 'revisit'").drop("payload").join(matched, "record_id", "left").join(sources, "refers_to", "left")
     )
     headers = F.coalesce("headers", F.create_map().cast("map<string,string>"))
     stored = F.coalesce("stored", F.create_map().cast("map<string,string>"))

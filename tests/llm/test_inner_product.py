@@ -24,7 +24,7 @@ def test_same_as_all_products(spark, rows, spread, block, queries):
     x[rows // 2 :: 3] = x[0]  # many equal vectors, so that scores tie
     table = [(k, [float(v) for v in row]) for k, row in enumerate(x)]
     odd = [(90_001, None), (90_005, [1.0, None]), (90_010, [float("nan")] * 24), (90_015, [float("-inf")])]
-    given = spark.createDataFrame(table + odd, "vec_id long, embedding array<float>")
+    given = spark.createDataFrame(table + table[::5] + table[:3] + odd, "vec_id long, embedding array<float>")
     vectors = given.select("vec_id", quantise(F.col("embedding")).alias("vector"))
     found = top_inner_products(vectors, F.col("vec_id") % 5 == 0, 20, block, queries)
     whole = {k: np.floor(64 * row.astype(np.float32).astype(np.float64)) for k, row in enumerate(x)}

@@ -41,9 +41,9 @@ TEXTS = {
 def test_languages_of_other_sentences(spark):
     rows = [(k, t, lang) for lang, texts in TEXTS.items() for k, t in enumerate(texts)] + [(9, None, "en"), (10, "x", None)]
     model = train_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), read_vocabulary())
-    asked = [(1, "THE DOG and the children"), (2, "die Kinder und das Haus"), (3, "les enfants sur la maison"), (4, None), (5, ""), (6, "12 34 !?"), (7, "und das " * 300_000)]
+    asked = [(1, "THE DOG and the children"), (2, "die Kinder und das Haus"), (3, "les enfants sur la maison"), (4, None), (5, ""), (6, "12 34 !?"), (7, "und das " * 300_000), (8, "½ ² ① 7"), (9, "½und²das①Haus")]
     got = {r.doc_id: r for r in identify_languages(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
-    assert [got[k].lang_pred for k in range(1, 8)] == ["en", "de", "fr", "und", "und", "und", "de"]
+    assert [got[k].lang_pred for k in range(1, 10)] == ["en", "de", "fr", "und", "und", "und", "de", "und", "de"]
     assert all(0 <= r.score <= 1 for r in got.values()) and got[4].score == 0
 
 

@@ -36,3 +36,17 @@ def test_same_as_a_loop(spark):
     got = {r.doc_id: (r.text, [tuple(s) for s in r.removed]) for r in remove_repeated_units(table.repartition(5), 4).collect()}
     assert got == looped(texts, 4)
     assert remove_repeated_units(table.limit(0)).collect() == []
+
+
+def test_rows_with_one_id_and_different_texts_stay_apart(spark):
+    passage = "one two three four five six seven eight."
+    rows = [(1, passage + " and then"), (1, "Nothing of that kind stands in this other text at all. Short."), (2, passage), (2, passage), (None, passage)]
+    got = remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted([(0, passage), (1, rows[0][1]), (1, rows[1][1]), (2, ""), (2, "")])
+
+
+def test_text_without_spaces_and_long_runs_of_marks(spark):
+    line = "人人生而自由在尊严和权利上一律平等"
+    rows = [(1, line), (2, f"前言\n{line}"), (3, "." * 400_000 + "x"), (4, "?!" * 200_000 + " x")]
+    got = {r.doc_id: r.text for r in remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(rows) | {2: "前言\n"}

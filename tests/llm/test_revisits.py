@@ -41,9 +41,11 @@ def test_same_as_a_search(spark):
         for name in rng.sample(["etag", "last-modified"], rng.randrange(3)):
             del headers[name]
         rows.append((i, rng.choice(["a.org/1", "a.org/2", "b.org", None]), rng.choice([at] * 9 + [None]), rng.choice(["response", "revisit", "revisit", "request", None]), rng.choice([headers] * 9 + [None]), f"text {i}"))
-    table = spark.createDataFrame(rows, SCHEMA)
-    got = {r.record_id: (r.refers_to, r.status, r.headers, r.payload) for r in resolve_revisits(table.repartition(4)).collect()}
-    assert got == searched(rows)
+    # Some rows are given twice, and two columns have names that the result uses.
+    table = spark.createDataFrame(rows + rows[::7], SCHEMA).withColumns({"refers_to": F.lit(1), "status": F.lit("x")})
+    found = resolve_revisits(table.repartition(4)).collect()
+    got = {r.record_id: (r.refers_to, r.status, r.headers, r.payload) for r in found}
+    assert got == searched(rows) and len(found) == len(got)
     assert resolve_revisits(table.limit(0)).collect() == []
 
 
