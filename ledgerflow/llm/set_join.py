@@ -28,8 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.shingles import MULTIPLIER, shingle_set
+from ledgerflow.operators.components import linked_groups
 from ledgerflow.session import checkpointed
 
 MISS = 1e-10
@@ -99,7 +99,7 @@ def _families(postings: DataFrame) -> DataFrame:
     """``(id, component)`` of the sets that share a band with another set."""
     shared = postings.groupBy("band").agg(F.min("family").alias("a"), F.max("family").alias("b")).where("a <> b")
     met = postings.join(shared.select("band", "a"), "band").select("a", F.col("family").alias("b"))
-    return connected_components(met)
+    return linked_groups(met).withColumnRenamed("group", "component")
 
 
 def overlap_counts(sets: list[np.ndarray], related: float = 0.5) -> Iterator[tuple[int, np.ndarray]]:
@@ -196,7 +196,7 @@ def jaccard_join(
     linked = checkpointed(
         texts.groupBy("component", "i", "j").applyInPandas(_link_family(words, percent), "a long, b long, links long")
     )
-    reached = connected_components(linked)
+    reached = linked_groups(linked).withColumnRenamed("group", "component")
     links = linked.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
     sets = (
         distinct.join(links, "first", "left")

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from ledgerflow.llm.components import connected_components
+from ledgerflow.operators.components import linked_groups
 from ledgerflow.llm.set_join import jaccard_join
 
 
@@ -66,5 +66,5 @@ def test_empty_table(spark):
 
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(10, 60)] + [(100, k) for k in range(101, 120)] + [(7, 7), (None, 3)]
-    found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
+    found = dict(linked_groups(spark.createDataFrame(edges, "a long, b long")).collect())
     assert found == {k: 10 for k in range(10, 61)} | {k: 100 for k in range(100, 120)}
