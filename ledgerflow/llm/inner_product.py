@@ -25,6 +25,8 @@ from ledgerflow.session import checkpointed
 HEAD = 16  # rotated coordinates in the partial sums
 LEADERS = 1000  # longest vectors, which every query is compared with first
 CHUNK = 1024
+#: Whether a class of vectors can hold an answer of a query.
+HOPEFUL = "longest * length * (1 + 1e-9D) >= reached"
 
 
 def quantise(embedding: Column, scale: int = 64) -> Column:
@@ -94,6 +96,15 @@ def best_in_block(
     return row, name, score
 
 
+def classes_needed(asked: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(class, part)``: the parts of the queries that have to see a class of vectors.
+
+    ``asked`` has ``part, length, reached`` of each query, ``classes`` has ``class, longest``.
+    Vectors of other classes are never sent to a part.
+    """
+    return asked.join(F.broadcast(classes), F.expr(HOPEFUL)).select("class", "part").distinct()
+
+
 def top_inner_products(
     vectors: DataFrame, is_query: Column, k: int = 20, block_rows: int = 50_000, query_rows: int = 5_000
 ) -> DataFrame:
@@ -130,17 +141,17 @@ def top_inner_products(
         F.max("length").alias("longest"), F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks")
     )
     part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-    hopeful = F.col("longest") * F.col("length") * (1 + 1e-9) >= F.col("reached")
     left = (
         asked.withColumn("part", part)
-        .join(F.broadcast(blocks), hopeful)
+        .join(F.broadcast(blocks), F.expr(HOPEFUL))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(F.col("class").alias("asked_class"), "block", "part", "vec_id", "vector", "reached")
     )
+    needed = classes_needed(asked.withColumn("part", part), blocks)
     right = (
         classed.join(F.broadcast(blocks), "class")
         .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        .join(needed, "class")
         .select("class", "block", "part", "vec_id", "vector")
     )
 

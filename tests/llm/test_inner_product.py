@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.inner_product import quantise, top_inner_products
+from ledgerflow.llm.inner_product import classes_needed, quantise, top_inner_products
 
 
 def all_products(vectors: dict[int, np.ndarray], k: int) -> list[tuple]:
@@ -34,3 +34,9 @@ def test_same_as_all_products(spark, rows, spread, block, queries):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "vec_id long, vector array<double>")
     assert top_inner_products(none, F.lit(True)).collect() == []
+
+
+def test_parts_get_no_class_that_cannot_hold_an_answer(spark):
+    asked = spark.createDataFrame([(0, 2.0, 30.0), (0, 1.0, 30.0), (1, 1.0, 4.0), (2, 1.0, 99.0)], "part int, length double, reached double")
+    classes = spark.createDataFrame([(1, 4.0), (2, 15.0), (3, 20.0)], "class int, longest double")
+    assert sorted(map(tuple, classes_needed(asked, classes).collect())) == [(1, 1), (2, 0), (2, 1), (3, 0), (3, 1)]
