@@ -19,7 +19,7 @@ from ledgerflow.llm.mixing import mix_sources
 from ledgerflow.llm.quality import score_quality, train_quality
 from ledgerflow.llm.repeated_units import remove_repeated_units
 from ledgerflow.llm.set_join import jaccard_join
-from ledgerflow.llm.surrogates import replace_personal_data
+from ledgerflow.llm.surrogates import replace_distinctly
 from ledgerflow.llm.tokens import count_tokens, read_model
 from ledgerflow.sources.tables import read_table
 
@@ -81,7 +81,7 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with surrogates for its personal data: ``doc_id, text, replaced``."""
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return replace_personal_data(documents, surrogate_key(spark), "replaced")
+    return replace_distinctly(documents, surrogate_key(spark), "replaced")
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,3 +47,18 @@ def test_repeated_rows_and_rows_without_id(spark, tmp_path):
     mixed = corpus_pipeline.mix(spark, kept, str(tmp_path))
     assert listed(mixed) == listed(kept) and {r.mix_copies for r in mixed.collect()} == {1}
     assert sum(r.mix_copies for r in corpus_pipeline.mix(spark, docs, str(tmp_path)).collect()) == len(rows)
+
+
+def test_extra_columns_with_any_name_and_empty_tables(spark, tmp_path):
+    row = (1, "some words that stay as they are", "s0", 7, 8, "x", {"a": 1})
+    schema = "doc_id long, text string, source string, n_chars long, mix_copies int, _key string, key map<string,int>"
+    spark.createDataFrame([(1, "what is the name of the river that runs here")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    given = spark.createDataFrame([row, row, (None, None, None, None, None, None, None)], schema)
+    for docs, left in [(given, 2), (given.limit(0), 0)]:
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, str(tmp_path))
+            assert docs.columns == given.columns
+        assert docs.count() == left
+        mixed = corpus_pipeline.mix(spark, docs, str(tmp_path)).collect()
+        assert [(r["mix_copies"], r["_key"], r["key"]) for r in mixed] == [(1, "x", {"a": 1})][:left]

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.surrogates import find_entities, replace_personal_data, shared_surrogates
+from ledgerflow.llm.surrogates import find_entities, replace_distinctly, replace_personal_data, shared_surrogates
 
 SAMPLES = [
     "mara.12@mail7.example.com", "+1 (017) 555-7713", "97.51.17.173", "9807915762804490", "4111-1111-1111-1111",
@@ -63,4 +63,45 @@ def test_no_surrogate_is_shared(spark):
     phones = F.format_string("+1 (212) 555-%04d", F.col("id") % 10_000)
     table = spark.range(4000).select(F.concat_ws(" ; ", ips, phones, F.format_string("a%d@b.org", "id")).alias("text"))
     assert table.select(F.sum(F.size(find_entities(F.col("text"))))).first()[0] == 12_000
-    assert shared_surrogates(table, "k").collect() == []
+    pairs = replace_personal_data(table, "k", pairs="pairs").select(F.inline("pairs"))
+    assert pairs.count() == 12_000 and pairs.where("value = surrogate").isEmpty()
+    assert shared_surrogates(pairs).collect() == []
+    assert replace_distinctly(table, "k", "n").agg(F.sum("n")).first()[0] == 12_000
+
+
+def test_shared_surrogates_are_reported(spark):
+    pairs = spark.createDataFrame([("Ann", "Eva"), ("ANN", "EVA"), ("Bob", "Tim"), ("Rob", "Tim")], "value string, surrogate string")
+    assert [r.surrogate for r in shared_surrogates(pairs).collect()] == ["tim"]
+
+
+def test_short_names_never_stand_for_themselves(spark):
+    names = ["Li", "Wu", "Ma", "Jo", "Ng", "Io"]
+    for key in ["corpus", "a", "b", "c", "d", "e"]:
+        for name, (after, n) in zip(names, replaced(spark, [f"Dr. {name}" for name in names], key)):
+            assert n == 1 and len(after) == len(name) + 4 and after[4:] != name
+
+
+def test_every_part_of_a_name_is_replaced(spark):
+    names = [
+        "Anna Maria Schmidt", "Mr McDonald", "John F. Kennedy", "Dr. O'Brien", "Frau Schmidt-Meier", "Sarah Jones-Brown", "ANNA SCHMIDT",
+        "Peter van der Berg", "MR SMITH", "Jean-Luc Moreau",
+    ]
+    kept = {"Mr", "Dr", "Frau", "MR", "van", "der"}
+    for name, (after, n) in zip(names, replaced(spark, [f"so {name}, then" for name in names])):
+        before, now = (re.findall(r"\w+", t) for t in (name, after[3:-6]))
+        assert n == 1 and len(before) == len(now)
+        assert all((a == b) == (a in kept) for a, b in zip(before, now)), (name, after)
+    (text, n), = replaced(spark, ["ANNA SCHMIDT spoke. Schmidt-Meier and Schmidt left Von Anna."])
+    assert n == 4 and "schmidt" not in text.lower() and "Von" in text
+
+
+def test_order_numbers_are_no_phone_numbers(spark):
+    texts = ["Order 2345678901 came", "order number 2345678901", "Invoice no. 2345678901", "IBM and NASA Met Today"]
+    assert replaced(spark, texts) == [(t, 0) for t in texts]
+
+
+def test_extra_columns_with_any_name(spark):
+    table = spark.createDataFrame([("x", "Dr. Li", 5, {"a": 1})], "_found string, text string, n int, _ map<string,int>")
+    row, = replace_distinctly(table, "k", "n").collect()
+    assert (row["_found"], row["n"], row["_"]) == ("x", 1, {"a": 1}) and row["text"] != "Dr. Li"
+    assert replace_distinctly(table.limit(0), "k").collect() == []
