@@ -56,7 +56,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unrepeated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document without the lines and sentences that occur before it: ``doc_id, text, removed``."""
+    """Every document without the passages that occur before it: ``doc_id, text, removed``."""
     return remove_repeated_units(read_table(spark, base_dir, "documents"))
 
 
