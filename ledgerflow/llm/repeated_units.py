@@ -39,7 +39,8 @@ def length_in_words(plain: str) -> int:
 
 
 def _digest(data: bytes) -> bytes:
-    return hashlib.blake2b(data, digest_size=16).digest()
+    """96 bits, in which even 10 trillion passages are unlikely to collide once."""
+    return hashlib.blake2b(data, digest_size=12).digest()
 
 
 def passages(text: str, min_words: int) -> Iterator[tuple[bytes, int, int]]:
@@ -102,14 +103,17 @@ def remove_repeated_units(documents: DataFrame, min_words: int = 25) -> DataFram
     documents of their own. Texts without ``doc_id`` stay as they are.
     """
     documents = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    found = checkpointed(find_passages(documents.where("doc_id IS NOT NULL"), min_words))
-    first = (
+    # Passages take more room than the texts. They are found twice, once to group and once to join them, rather than written down.
+    found = find_passages(documents.where("doc_id IS NOT NULL"), min_words)
+    # Written down, the first places are joined by plain shuffles, which Spark can split for a very common passage.
+    first = checkpointed(
         found.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "version", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
+        .select("digest", "first")
     )
     later = (
-        found.join(first.select("digest", "first"), "digest")
+        found.join(first, "digest")
         .where(F.struct("doc_id", "version", "start") > F.col("first"))
         .groupBy("doc_id", "version")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
