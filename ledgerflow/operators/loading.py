@@ -10,6 +10,7 @@ id's rows, and overwrites that one sub-folder, so nothing is inserted twice;
 files already in the ledger are skipped, so a repeated run inserts nothing.
 One writer per table is assumed, besides one that merges small loads.
 
+Many loads appended at once keep a folder each and share one ledger entry that names them all.
 A merge writes the rows of many small loads as one load with few files. Its ledger entry is a single
 file that also names the loads it replaces, so that readers see the old loads until it appears and the new one from
 then on. Replaced folders stay for readers that have started; a merge that stopped has no entry and is done again.
@@ -29,25 +30,32 @@ repeated ids, and the admitted set is checkpointed between passes.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.operators.dedupe import earliest_per_key
-from ledgerflow.sources.paths import parquet_files
+from ledgerflow.sources.paths import few_listing_tasks, parquet_files
 
 VALUE_COLUMNS = ["order_ts", "customer_id", "amount", "status"]
 KEY = "order_id"
 LEDGER = "_ledger"
 MERGED = "merged-"  # how the ids of merged loads begin
+SEVERAL = "several-"  # how the ids of ledger entries that name several loads begin
 REPLACED = "replaced"  # outcome of the entries that name the loads a merge replaced
 LEDGER_SCHEMA = "batch_file string, rows_read bigint, rows_inserted bigint, outcome string"
 
 
+def load_name(value: Column) -> Column:
+    """``value`` as the id of a load: no two values share one, and folder names hold it as it is."""
+    return F.translate(F.url_encode(value), "%*", "~!")
+
+
 @dataclass
 class AppendTable:
     """An append-only Parquet table: ``base`` snapshot (may be None) plus ``loads`` folder."""
@@ -56,21 +64,33 @@ class AppendTable:
     schema: StructType
     base: str | None = None
 
+    def entry_ids(self, spark: SparkSession) -> set[str]:
+        """Ids of all ledger entries. They are listed, not read."""
+        return {re.search("load_id=([^/]+)/", path)[1] for path, _ in parquet_files(spark, f"{self.loads}/{LEDGER}")}
+
+    def read_entries(self, spark: SparkSession, ids: list[str]) -> DataFrame:
+        return spark.read.schema(LEDGER_SCHEMA).parquet(*[f"{self.loads}/{LEDGER}/load_id={i}" for i in ids])
+
     def live_loads(self, spark: SparkSession) -> tuple[list[str], list[str]]:
         """Ids of the loads that make up the table now, and of those that merged ones replaced.
 
-        The ledger is listed, not read: only the entry of the latest merge is opened.
+        Only the entries that name several loads and that of the latest merge are opened.
         """
-        found = {re.search("load_id=([^/]+)/", path)[1] for path, _ in parquet_files(spark, f"{self.loads}/{LEDGER}")}
+        found = self.entry_ids(spark)
+        several = {i for i in found if i.startswith(SEVERAL)}
+        loads = found - several
+        if several:
+            loads |= {r.id for r in self.read_entries(spark, sorted(several)).select(load_name(F.col("batch_file")).alias("id")).collect()}
         merges = sorted(i for i in found if i.startswith(MERGED))
         if not merges:
-            return sorted(found), []
-        entry = spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.loads}/{LEDGER}/load_id={merges[-1]}")
+            return sorted(loads), []
+        entry = self.read_entries(spark, merges[-1:])
         replaced = [r.batch_file for r in entry.where(F.col("outcome") == REPLACED).select("batch_file").collect()]
-        return sorted(found - set(replaced)), replaced
+        return sorted(loads - set(replaced)), replaced
 
     def rows_of(self, spark: SparkSession, loads: list[str]) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*[f"{self.loads}/load_id={i}" for i in loads])
+        with few_listing_tasks(spark):
+            return spark.read.schema(self.schema).parquet(*[f"{self.loads}/load_id={i}" for i in loads])
 
     def read(self, spark: SparkSession, exclude_load: str | None = None) -> DataFrame:
         """The table's rows. A load whose job stopped before its ledger entry was written doesn't count."""
@@ -87,16 +107,23 @@ class AppendTable:
         return self.entries_of(spark, live) if live else None
 
     def entries_of(self, spark: SparkSession, loads: list[str]) -> DataFrame:
-        entries = spark.read.schema(LEDGER_SCHEMA).parquet(*[f"{self.loads}/{LEDGER}/load_id={i}" for i in loads])
-        return entries.where(F.col("outcome") != REPLACED)
+        found = self.entry_ids(spark)
+        own, shared = [i for i in loads if i in found], [(i,) for i in loads if i not in found]
+        parts = [self.read_entries(spark, own)] if own else []
+        if shared:
+            several = self.read_entries(spark, sorted(i for i in found if i.startswith(SEVERAL)))
+            names = spark.createDataFrame(shared, "id string")
+            parts.append(several.join(names, load_name(F.col("batch_file")) == names.id, "left_semi"))
+        return reduce(DataFrame.unionByName, parts).where(F.col("outcome") != REPLACED)
 
     def append_each(self, rows: DataFrame, load: str) -> None:
         """Append ``rows`` as one load for each value of the column ``load``, all in one job."""
-        named = rows.withColumn("load_id", F.col(load)).repartition("load_id").sortWithinPartitions("load_id", KEY)
+        # Opening a file costs more than its few rows, so the loads are dealt out by number and not by size.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        named = rows.withColumn("load_id", load_name(F.col(load))).repartition(tasks, "load_id").sortWithinPartitions("load_id", KEY)
         named.write.mode("append").partitionBy("load_id").parquet(self.loads)
-        counts = rows.groupBy(F.col(load).alias("load_id")).agg(F.count(F.lit(1)).alias("rows_read"))
-        entries = counts.select("load_id", F.col("load_id").alias("batch_file"), "rows_read", F.col("rows_read").alias("rows_inserted"), F.lit("loaded").alias("outcome"))
-        entries.repartition("load_id").write.mode("append").partitionBy("load_id").parquet(f"{self.loads}/{LEDGER}")
+        counts = rows.groupBy(F.col(load).alias("batch_file")).agg(F.count(F.lit(1)).alias("rows_read"))
+        self.record(counts.select("batch_file", "rows_read", F.col("rows_read").alias("rows_inserted"), F.lit("loaded").alias("outcome")), f"{SEVERAL}{uuid.uuid4().hex}")
 
     def merge_small_loads(self, spark: SparkSession, file_bytes: int = 128 * 1024 * 1024) -> str | None:
         """Replace the loads with files under half of ``file_bytes`` by one with files of about that size; returns its id.

@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Readers made inside list their folders in a few tasks for each core, not in a task for each of up to 10,000 folders."""
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
+
+
 def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet dataset at ``path``, or None when the folder is missing or holds no data files."""
     try:
@@ -20,7 +37,9 @@ def parquet_files(spark: SparkSession, *folders: str) -> list[tuple[str, int]]:
     """Path and size in bytes of each Parquet file below ``folders``; none when a folder is missing. No file is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
     try:
-        return [tuple(r) for r in reader.load(list(folders)).select("path", "length").collect()]
+        with few_listing_tasks(spark):
+            files = reader.load(list(folders))
+        return [tuple(r) for r in files.select("path", "length").collect()]
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return []

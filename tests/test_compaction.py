@@ -65,3 +65,13 @@ def test_large_files_are_left_alone(spark, tmp_path):
     assert table.merge_small_loads(spark, file_bytes=1000) is None
     assert table.merge_small_loads(spark, file_bytes=6000) and 1 < live_files(spark, table) < 6
     assert table.read(spark).count() == 24
+
+
+def test_loads_appended_at_once_share_one_ledger_entry(spark, tmp_path):
+    table = AppendTable(loads=str(tmp_path / "loads"), schema=store.FEED_SCHEMA)
+    rows = lines(spark, 30).replace({"f001": "a b%/*ж", "f002": "a b%2F*ж"}, subset=["batch_file"])
+    table.append_each(rows, "batch_file")
+    assert len(table.live_loads(spark)[0]) == live_files(spark, table) == table.ledger(spark).count() == 30
+    assert len(parquet_files(spark, f"{table.loads}/_ledger")) < 10, "opening a ledger file for each load takes longer than the load"
+    assert content(table.read(spark)) == content(rows)
+    assert table.merge_small_loads(spark) and table.ledger(spark).count() == 30 and content(table.read(spark)) == content(rows)
