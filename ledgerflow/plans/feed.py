@@ -21,7 +21,7 @@ from ledgerflow.operators.aggregates import approx_numeric_profile as approx_pro
 from ledgerflow.operators.aggregates import numeric_profile as exact_profile
 from ledgerflow.operators.aggregates import top_k
 from ledgerflow.operators.order_lines import counted_orders, invalid_lines, parse_order_lines, valid_lines
-from ledgerflow.session import run_dir
+from ledgerflow.session import dealt_out, run_dir
 from ledgerflow.sources.csv import read_csv_typed, write_csv
 from ledgerflow.sources.tables import read_table
 
@@ -83,8 +83,8 @@ def late_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _per_order_file(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines per (order, file): the first, partially combined step of the per-order reports."""
-    return feed(spark, base_dir).groupBy("order_id", "batch_file").agg(F.count(F.lit(1)).alias("n"))
+    """Lines per (order, file), all files of an order in one task: the first step of the per-order reports."""
+    return dealt_out(feed(spark, base_dir).select("order_id", "batch_file"), "order_id").groupBy("order_id", "batch_file").agg(F.count(F.lit(1)).alias("n"))
 
 
 def resent_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -92,6 +92,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def dealt_out(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` to as many tasks as a shuffle has, so that what a task holds stays a small share of the rows.
+
+    A grouping by these keys then needs no further shuffle, and no table of all keys that a reading task meets. That pays where most
+    keys are rare; where few keys have many rows, leave it out, so that rows are combined before the shuffle.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the shared checkpoint folder, its lineage cut.
 
