@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import MAX_STATUS_LENGTH, lenient_timestamp, parse_amount
+from ledgerflow.session import dealt_out
 
 # Rules of the order table, in the order a line is checked against them.
 RULE_ORDER = ("order_ts", "customer_id", "amount", "status")
@@ -71,7 +72,7 @@ def counted_orders(parsed: DataFrame) -> DataFrame:
     pick = F.min(
         F.struct(unreadable, "batch_file", "order_ts", "amount", "customer_id", "status")
     ).alias("_pick")
-    first = parsed.groupBy("order_id").agg(pick).where(~F.col("_pick._unreadable"))
+    first = dealt_out(parsed, "order_id").groupBy("order_id").agg(pick).where(~F.col("_pick._unreadable"))
     return first.select(
         "order_id",
         *[F.col(f"_pick.{c}").alias(c) for c in ("batch_file", "order_ts", "amount", "customer_id", "status")],

@@ -16,3 +16,8 @@ def plan(df, capsys):
 
 def test_resent_rows_are_shuffled_once(spark, capsys):
     assert plan(feed.resent_rows_report(spark, data_dir("sf0.001")), capsys).count("Exchange") == 1
+
+
+def test_orders_are_not_gathered_before_the_shuffle(spark, capsys):
+    below = plan(feed.approx_amount_quantiles(spark, data_dir("sf0.001")), capsys).rpartition("Exchange")[2]
+    assert "Scan" in below and "Aggregate" not in below
