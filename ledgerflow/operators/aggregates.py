@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import dealt_out
+
 PROFILE_COLUMNS = ["column", "count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -126,26 +128,23 @@ def grouped_numeric_profile(df: DataFrame, group: str, columns: list[str]) -> Da
     the group's distinct values; use it where each group has a bounded size,
     such as the lines of one file. Output: ``group``, then the profile columns.
     """
-    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
-    stacked = df.select(group, F.inline(entries))
+    values = [f"_v{i}" for i in range(len(columns))]
+    rows = dealt_out(df.select(group, *[F.col(c).cast("double").alias(v) for c, v in zip(columns, values)]), group)
     # Moments of large values with a small spread (ids near 1e12) lose digits in double precision;
     # they are taken on values shifted by the group's minimum, which the window computes in the
-    # same partitioning the aggregation then reuses.
-    shift = F.min("value").over(Window.partitionBy(group, "column"))
-    shifted = stacked.withColumn("_shift", shift).withColumn("_d", F.col("value") - F.col("_shift"))
-    v = F.col("value")
-    prof = shifted.groupBy(group, "column").agg(
-        F.count(v).alias("count"),
-        (F.first("_shift", ignorenulls=True) + F.avg("_d")).alias("mean"),
-        F.stddev_samp("_d").alias("std"),
-        F.min(v).alias("min"),
-        F.percentile(v, list(QUARTILES)).alias("_q"),
-        F.max(v).alias("max"),
-    )
-    return prof.select(
-        group, "column", "count", "mean", "std", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
-    )
+    # same partitioning and order that the aggregation then reuses.
+    within = Window.partitionBy(group)
+    shifted = rows.select("*", *[F.min(v).over(within).alias(f"{v}_min") for v in values])
+    profiles = []
+    for c, v in zip(columns, values):
+        low, value = F.first(f"{v}_min"), F.col(v)
+        shift = value - F.col(f"{v}_min")
+        quartiles = F.percentile(value, list(QUARTILES))
+        profiles.append(F.struct(
+            F.lit(c).alias("column"), F.count(value).alias("count"), (low + F.avg(shift)).alias("mean"), F.stddev_samp(shift).alias("std"),
+            low.alias("min"), *[quartiles[i].alias(q) for i, q in enumerate(("q25", "q50", "q75"))], F.max(value).alias("max"),
+        ))
+    return shifted.groupBy(group).agg(F.array(*profiles).alias("_profiles")).select(group, F.inline("_profiles"))
 
 
 def approx_numeric_profile(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:

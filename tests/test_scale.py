@@ -21,3 +21,8 @@ def test_resent_rows_are_shuffled_once(spark, capsys):
 def test_orders_are_not_gathered_before_the_shuffle(spark, capsys):
     below = plan(feed.approx_amount_quantiles(spark, data_dir("sf0.001")), capsys).rpartition("Exchange")[2]
     assert "Scan" in below and "Aggregate" not in below
+
+
+def test_file_profiles_sort_each_line_once_and_not_each_value(spark, capsys):
+    text = plan(feed.file_numeric_profile(spark, data_dir("sf0.001")), capsys)
+    assert text.index("Generate") < text.index("Exchange"), "values are stacked after the aggregation"
