@@ -26,3 +26,7 @@ def test_orders_are_not_gathered_before_the_shuffle(spark, capsys):
 def test_file_profiles_sort_each_line_once_and_not_each_value(spark, capsys):
     text = plan(feed.file_numeric_profile(spark, data_dir("sf0.001")), capsys)
     assert text.index("Generate") < text.index("Exchange"), "values are stacked after the aggregation"
+
+
+def test_duplicate_keys_are_shuffled_once(spark, capsys):
+    assert plan(feed.duplicate_keys(spark, data_dir("sf0.001")), capsys).count("Exchange") == 1
