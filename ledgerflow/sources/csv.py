@@ -50,12 +50,17 @@ def write_csv(
     sep: str = ",",
     encoding: str = "UTF-8",
     mode: str = "overwrite",
+    file_rows: int = 250_000,
 ) -> str:
-    """Write ``df`` as CSV with a header into folder ``path`` (replaced by default)."""
+    """Write ``df`` as CSV with a header into folder ``path`` (replaced by default).
+
+    Files have at most ``file_rows`` rows, as a file whose values may span lines is read by one task.
+    """
     marked = lambda c: F.when(c.startswith(NULL_MARKER), F.concat(F.lit(NULL_MARKER), c)).otherwise(c)
     (
         df.select(*_with_texts(df.schema, marked)).write.mode(mode)
         .options(**_dialect(sep, encoding))
+        .option("maxRecordsPerFile", file_rows)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)

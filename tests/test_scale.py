@@ -5,6 +5,7 @@ from __future__ import annotations
 from support import data_dir
 
 from ledgerflow.plans import feed
+from ledgerflow.sources.csv import write_csv
 
 
 def plan(df, capsys):
@@ -30,3 +31,8 @@ def test_file_profiles_sort_each_line_once_and_not_each_value(spark, capsys):
 
 def test_duplicate_keys_are_shuffled_once(spark, capsys):
     assert plan(feed.duplicate_keys(spark, data_dir("sf0.001")), capsys).count("Exchange") == 1
+
+
+def test_csv_is_written_in_files_of_bounded_size(spark, tmp_path):
+    write_csv(spark.range(600_000).coalesce(1), str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
