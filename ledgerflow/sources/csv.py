@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerflow.sources.paths import few_listing_tasks
+
 # What NULL reads as; written text never is this character alone.
 NULL_MARKER = "\u0001"
 # Column with the record of a malformed line.
@@ -104,14 +106,15 @@ def read_landed_csv(
     a line that has more or fewer values than ``names``, and null for all others; see :func:`values_in`.
     Values may span lines unless ``multi_line`` is false, which reads large files in several tasks.
     """
-    return (
+    reader = (
         spark.read.schema(all_text_schema([*names, MALFORMED, file_column]))
         .options(**_dialect(",", "UTF-8"))
         .option("nullValue", NULL_MARKER)
         .option("multiLine", multi_line)
         .option("columnNameOfCorruptRecord", MALFORMED)
-        .csv(landing_dir)
     )
+    with few_listing_tasks(spark):
+        return reader.csv(landing_dir)
 
 
 def values_in(record: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from support import data_dir
 
 from ledgerflow.plans import feed
-from ledgerflow.sources.csv import write_csv
+from ledgerflow.sources.csv import read_landed_csv, write_csv
 
 
 def plan(df, capsys):
@@ -36,3 +36,17 @@ def test_duplicate_keys_are_shuffled_once(spark, capsys):
 def test_csv_is_written_in_files_of_bounded_size(spark, tmp_path):
     write_csv(spark.range(600_000).coalesce(1), str(tmp_path / "csv"))
     assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
+
+
+def test_many_landed_files_are_listed_in_few_tasks(spark, tmp_path):
+    for k in range(90):
+        (tmp_path / f"batch_file=f{k}").mkdir()
+        (tmp_path / f"batch_file=f{k}" / "part.csv").write_text("a,b\n1,2\n")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "")
+    lines = read_landed_csv(spark, str(tmp_path), ["a", "b"])
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * context.defaultParallelism < 90
+    assert lines.count() == 90
