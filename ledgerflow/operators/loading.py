@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.operators.dedupe import earliest_per_key
+from ledgerflow.session import dealt_out
 from ledgerflow.sources.paths import few_listing_tasks, parquet_files
 
 VALUE_COLUMNS = ["order_ts", "customer_id", "amount", "status"]
@@ -291,8 +292,8 @@ def load_pending_files(spark: SparkSession, table: AppendTable, lines: DataFrame
     they were decided then, with 0 rows inserted.
     """
     ledger = table.ledger(spark)
-    # Only the files of this load: parsed once, read by the decision passes and the insert.
-    pending = pending_lines(spark, table, lines).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only the files of this load: parsed once and dealt out by key once, read by the decision passes and the insert.
+    pending = dealt_out(pending_lines(spark, table, lines), KEY).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = load_files(spark, table, pending)
         if ledger is None:

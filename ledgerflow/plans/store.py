@@ -47,7 +47,7 @@ from ledgerflow.operators.order_lines import ORDER_COLUMNS, parse_order_lines
 from ledgerflow.operators.quality import RESULT_SCHEMA, verdict
 from ledgerflow.plans import feed as feed_plans
 from ledgerflow.plans.generate import batch_file_name
-from ledgerflow.session import checkpointed, run_dir
+from ledgerflow.session import checkpointed, dealt_out, run_dir
 from ledgerflow.sources.csv import MALFORMED, read_csv_typed, read_landed_csv, values_in, write_csv
 from ledgerflow.sources.tables import read_table, table_path
 
@@ -360,7 +360,7 @@ def run_order_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
 
     table = store_table(spark, base_dir, f"{out_dir}/orders")
     raw = pending_lines(spark, table, feed_plans.feed(spark, base_dir))
-    pending = parse_order_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    pending = dealt_out(parse_order_lines(raw), KEY).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         preview = f"{out_dir}/preview"
         feed_plans.first_lines(raw).write.mode("overwrite").parquet(f"{preview}/first_lines")
