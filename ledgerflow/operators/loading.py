@@ -237,23 +237,20 @@ def admit_files(lines: DataFrame, target_ids: DataFrame) -> DataFrame:
     )
 
 
-def insert_only_file_load(lines: DataFrame, target_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-file outcome and the rows to insert for a set of pending files.
-
-    Returns ``(report, inserts)``: report has batch_file, rows_read,
-    rows_inserted, outcome ('loaded' / 'rejected'); inserts has the order
-    table's columns.
-    """
-    decided = admit_files(lines, target_ids)
-    admitted = decided.where("admitted").select("batch_file")
+def first_inserts(lines: DataFrame, target_ids: DataFrame, decided: DataFrame) -> DataFrame:
+    """The rows that admitted files bring (see :func:`admit_files`): each new id once, from the first of them, with its ``batch_file``."""
     candidates = (
         lines.where(F.col("reason").isNull())
         .join(target_ids, KEY, "left_anti")
-        .join(admitted, "batch_file", "left_semi")
+        .join(decided.where("admitted").select("batch_file"), "batch_file", "left_semi")
     )
-    inserts = earliest_per_key(candidates, KEY, "batch_file", VALUE_COLUMNS)
-    per_file = inserts.groupBy("batch_file").agg(F.count(F.lit(1)).alias("rows_inserted"))
-    report = decided.join(per_file, "batch_file", "left").select(
+    return earliest_per_key(candidates, KEY, "batch_file", VALUE_COLUMNS)
+
+
+def load_report(decided: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Per file: batch_file, rows_read, rows_inserted and outcome ('loaded' / 'rejected'); ``inserted`` has a ``batch_file`` for each row."""
+    per_file = inserted.groupBy("batch_file").agg(F.count(F.lit(1)).alias("rows_inserted"))
+    return decided.join(per_file, "batch_file", "left").select(
         "batch_file",
         "rows_read",
         F.when(F.col("admitted"), F.coalesce("rows_inserted", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias(
@@ -261,7 +258,6 @@ def insert_only_file_load(lines: DataFrame, target_ids: DataFrame) -> tuple[Data
         ),
         F.when(F.col("admitted"), F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"),
     )
-    return report, inserts.select(KEY, *VALUE_COLUMNS, "batch_file")
 
 
 def pending_lines(spark: SparkSession, table: AppendTable, lines: DataFrame) -> DataFrame:
@@ -274,13 +270,16 @@ def pending_lines(spark: SparkSession, table: AppendTable, lines: DataFrame) ->
 def load_files(spark: SparkSession, table: AppendTable, pending: DataFrame) -> DataFrame:
     """Load pending parsed lines (see :func:`pending_lines`); returns the ledger entries of this load.
 
-    A table with a column ``source_file`` also keeps the file that each order came from.
+    The rows are written with the file that each order came from, which a table with a column ``source_file`` also returns.
     """
     load_id = set_id(pending.select("batch_file").distinct())
     current = keys_in_range(table.read(spark, exclude_load=load_id), pending)
-    report, inserts = insert_only_file_load(pending, current)
-    report = report.checkpoint(eager=True)
-    table.append(inserts.withColumnRenamed("batch_file", "source_file").select(*table.schema.names), load_id)
+    decided = admit_files(pending, current)
+    inserts = first_inserts(pending, current, decided).withColumnRenamed("batch_file", "source_file")
+    table.append(inserts.select(KEY, *VALUE_COLUMNS, "source_file"), load_id)
+    # The report counts the rows as written, so that they are picked only once.
+    written = spark.read.schema("source_file string").parquet(f"{table.loads}/load_id={load_id}")
+    report = load_report(decided, written.withColumnRenamed("source_file", "batch_file")).checkpoint(eager=True)
     table.record(report, load_id)
     return report
 

@@ -279,7 +279,7 @@ def load_order_csv(spark: SparkSession, landing_dir: str, table: AppendTable) ->
     """
     text = read_landed_csv(spark, landing_dir, ORDER_COLUMNS)
     order_id = F.when(F.col(MALFORMED).isNull(), F.col(KEY).try_cast("bigint"))
-    lines = parse_order_lines(text.withColumns({KEY: order_id, "customer_id": F.col("customer_id").try_cast("bigint")}))
+    lines = parse_order_lines(text.withColumns({KEY: order_id, "customer_id": F.col("customer_id").try_cast("bigint")}), filtered=True)
     unreadable = F.when(F.col(KEY).isNull(), F.lit(KEY)).otherwise(F.col("reason"))
     return load_pending_files(spark, table, lines.withColumn("reason", unreadable))
 

@@ -100,6 +100,15 @@ def test_repeated_existing_key_is_filtered_and_rerun_inserts_nothing(spark, tmp_
     assert table.read(spark).count() == 3
 
 
+def test_report_counts_the_rows_as_written(spark, tmp_path):
+    table = _target(spark, tmp_path, [1])
+    lines = _lines(spark, [("f1", 21), ("f1", 22), ("f2", 22), ("f2", 23)])
+    report = {r.batch_file: r.rows_inserted for r in load_pending_files(spark, table, lines).collect()}
+    written = spark.read.schema("order_id bigint, source_file string").parquet(table.loads).where("order_id IS NOT NULL")
+    assert sorted(map(tuple, written.select("order_id", "source_file").collect())) == [(21, "f1"), (22, "f1"), (23, "f2")]
+    assert report == {"f1": 2, "f2": 1} and "source_file" not in table.read(spark).columns
+
+
 def test_repeated_new_key_rejects_the_file(spark, tmp_path):
     table = _target(spark, tmp_path, [1, 2])
     r = load_pending_files(spark, table, _lines(spark, [("f1", 3), ("f1", 3)])).first()
