@@ -82,14 +82,19 @@ def late_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _per_order_file(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines per (order, file), all files of an order in one task: the first step of the per-order reports."""
-    return dealt_out(feed(spark, base_dir).select("order_id", "batch_file"), "order_id").groupBy("order_id", "batch_file").agg(F.count(F.lit(1)).alias("n"))
+def _repeated_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines per (order, file) of orders on two or more lines, all files of an order in one task.
+
+    Most orders have a single line. They are dropped after one sort by order id, so that no table of all orders has to fit a task's memory.
+    """
+    lines = dealt_out(feed(spark, base_dir).select("order_id", "batch_file"), "order_id")
+    counted = lines.withColumn("lines", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
+    return counted.where(F.col("lines") >= 2).groupBy("order_id", "batch_file").agg(F.count(F.lit(1)).alias("n"))
 
 
 def resent_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders landed in two or more files, with the first and last file by name."""
-    per = _per_order_file(spark, base_dir).groupBy("order_id").agg(
+    per = _repeated_per_file(spark, base_dir).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("files"), F.min("batch_file").alias("first_file"), F.max("batch_file").alias("last_file")
     )
     return per.where(F.col("files") >= 2)
@@ -97,10 +102,9 @@ def resent_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order ids on two or more landed lines, with line and distinct-file counts."""
-    per = _per_order_file(spark, base_dir).groupBy("order_id").agg(
+    return _repeated_per_file(spark, base_dir).groupBy("order_id").agg(
         F.sum("n").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("files")
     )
-    return per.where(F.col("lines") >= 2)
 
 
 def first_lines(lines: DataFrame, rows: int = 5) -> DataFrame:

@@ -33,6 +33,12 @@ def test_duplicate_keys_are_shuffled_once(spark, capsys):
     assert plan(feed.duplicate_keys(spark, data_dir("sf0.001")), capsys).count("Exchange") == 1
 
 
+def test_orders_on_one_line_are_dropped_before_the_grouping(spark, capsys):
+    for report in (feed.duplicate_keys, feed.resent_rows_report):
+        grouped, _, below = plan(report(spark, data_dir("sf0.001")), capsys).partition("Window")
+        assert "Aggregate" in grouped and "Filter" in grouped and "Aggregate" not in below
+
+
 def test_csv_is_written_in_files_of_bounded_size(spark, tmp_path):
     write_csv(spark.range(600_000).coalesce(1), str(tmp_path / "csv"))
     assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
