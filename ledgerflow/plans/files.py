@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import lenient_timestamp
@@ -18,6 +18,21 @@ TYPE_BITS = {"integer": 1, "number": 2, "timestamp": 4}
 CHECKED = ["order_ts", "customer_id", "amount", "status"]
 
 
+def fitting_types(value: Column, missing: tuple[str, ...]) -> Column:
+    """The types that a text fits, as bits; null where the value is missing.
+
+    A whole number is a number too, and neither reads as a time, so the first pattern that fits settles a value.
+    """
+    integer, number, timestamp = TYPE_BITS.values()
+    return (
+        F.when(value.isin(*missing), None)
+        .when(value.rlike(r"^[+-]?[0-9]+\z"), F.when(value.try_cast("bigint").isNotNull(), integer | number).otherwise(number))
+        .when(value.rlike(r"^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?\z"), number)
+        .when(lenient_timestamp(value).isNotNull(), timestamp)
+        .when(value.isNotNull(), 0)
+    )
+
+
 def file_column_types(spark: SparkSession, landing_dir: str, names: list[str], missing: tuple[str, ...] = MISSING) -> DataFrame:
     """The type that all values of a column allow, for each landed CSV file and column.
 
@@ -26,23 +41,15 @@ def file_column_types(spark: SparkSession, landing_dir: str, names: list[str], m
     and the column's set is what all of them share, so one pass with partial aggregation reads every value.
     """
     lines = read_landed_csv(spark, landing_dir, names)
-    entries = []
-    for position, name in enumerate(names, 1):
-        value = F.when(~F.col(name).isin(*missing), F.col(name))
-        fits = {
-            "integer": value.rlike(r"^[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull(),
-            "number": value.rlike(r"^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?\z"),
-            "timestamp": lenient_timestamp(value).isNotNull(),
-        }
-        bits = sum((F.when(fits[t], bit).otherwise(0) for t, bit in TYPE_BITS.items()), F.lit(0))
-        entries.append((position, name, F.count(value), F.bit_and(F.when(value.isNotNull(), bits))))
-    counted = lines.groupBy("batch_file").agg(*[c.alias(f"{kind}{p}") for p, _, n, b in entries for kind, c in (("n", n), ("b", b))])
+    # Both aggregates of a column read its bits, which are worked out once for each value before the grouping.
+    bits = lines.select("batch_file", *[fitting_types(F.col(name), missing).alias(f"b{p}") for p, name in enumerate(names, 1)])
+    shared = [c for p in range(1, len(names) + 1) for c in (F.count(f"b{p}").alias(f"n{p}"), F.bit_and(f"b{p}").alias(f"b{p}"))]
     rows = [
         F.struct(F.lit(p).alias("position"), F.lit(name).alias("column"), F.col(f"n{p}").alias("present"), F.col(f"b{p}").alias("bits"))
-        for p, name, _, _ in entries
+        for p, name in enumerate(names, 1)
     ]
     inferred = F.coalesce(*[F.when(F.col("bits").bitwiseAND(bit) > 0, t) for t, bit in TYPE_BITS.items()], F.when(F.col("present") > 0, "text"))
-    return counted.select("batch_file", F.inline(F.array(*rows))).select(
+    return bits.groupBy("batch_file").agg(*shared).select("batch_file", F.inline(F.array(*rows))).select(
         "batch_file", "position", "column", "present", inferred.alias("inferred_type")
     )
 

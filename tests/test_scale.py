@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from support import data_dir
 
-from ledgerflow.plans import feed
+from ledgerflow.plans import feed, files
 from ledgerflow.sources.csv import read_landed_csv, write_csv
 
 
@@ -56,3 +56,30 @@ def test_many_landed_files_are_listed_in_few_tasks(spark, tmp_path):
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
     assert stages and max(s.numTasks for s in stages) <= 4 * context.defaultParallelism < 90
     assert lines.count() == 90
+
+
+def test_each_csv_value_is_matched_once_against_each_type(spark, tmp_path, capsys):
+    (tmp_path / "batch_file=f").mkdir()
+    (tmp_path / "batch_file=f" / "part.csv").write_text("a,b\n1,2\n")
+    text = plan(files.file_column_types(spark, str(tmp_path), ["a", "b"]), capsys)
+    assert text.count("RLIKE") == 2 * len(files.TYPE_BITS)
+
+
+def test_column_types_of_unlike_values(spark, tmp_path):
+    values = {
+        "integer": ["1", "-7", "+9223372036854775807", "NA", ""],
+        "number": ["1", "2.50", "-1e5", "9223372036854775808"],
+        "timestamp": ["2024-02-29 10:00:00", "2024-01-01T00:00:00.5Z", "null"],
+        "text": ["2023-02-29 10:00:00", "1", "2."],
+        "mixed": ["2024-02-29 10:00:00", "1"],
+        "spaced": [" 12"],
+        "empty": ["", "None"],
+    }
+    for name, column in values.items():
+        (tmp_path / f"batch_file={name}").mkdir()
+        (tmp_path / f"batch_file={name}" / "part.csv").write_text("k,a\n" + "".join(f"x,{v}\n" for v in column))
+    got = files.file_column_types(spark, str(tmp_path), ["k", "a"]).where("position = 2").collect()
+    assert {r.batch_file: (r.present, r.inferred_type) for r in got} == {
+        "integer": (3, "integer"), "number": (4, "number"), "timestamp": (2, "timestamp"), "text": (3, "text"),
+        "mixed": (2, "text"), "spaced": (1, "text"), "empty": (0, None),
+    }
